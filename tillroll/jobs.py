@@ -8,9 +8,10 @@ cluster's ``spark.checkpoint.dir``) and return the written table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import dashboard, marts
-from tillroll.plans.star import Star
+from tillroll.plans import dashboard, forecast, marts, quality, staging, timeseries
+from tillroll.plans.star import Star, star_rows
 from tillroll.session import new_run_dir
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw
@@ -211,3 +212,128 @@ def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.cohort_monthly_revenue(_star(spark, source_dir))
+
+
+# --- calendar series -----------------------------------------------------------------------------
+
+def monthly_revenue_gapfilled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.monthly_revenue_gapfilled(_star(spark, source_dir))
+
+
+def daily_sales_gapfilled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.daily_sales_gapfilled(_star(spark, source_dir))
+
+
+def signups_gapfilled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.signups_gapfilled(_star(spark, source_dir))
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeseries.dim_date(load_raw(spark, source_dir).orders)
+
+
+def dedup_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = run_store(spark, "stg_customers")
+    store.publish("stg_customers", staging.dedup_customers(load_raw(spark, source_dir).customers))
+    return store.read("stg_customers")
+
+
+# --- quality -------------------------------------------------------------------------------------
+
+def run_data_tests(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Write the data-test report; with ``raise_on_failure`` a failing test raises afterwards."""
+    store = run_store(spark, "data_tests")
+    store.publish("data_tests", quality.data_tests(load_raw(spark, source_dir)))
+    report = store.read("data_tests")
+    if raise_on_failure:
+        failing = quality.failing_tests(report)
+        if failing:
+            raise quality.DataTestsFailed(failing)
+    return report
+
+
+def domain_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.domain_check(load_raw(spark, source_dir))
+
+
+def orders_after_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orders_after_signup(load_raw(spark, source_dir))
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = run_store(spark, "quarantine")
+    store.publish("orphan_order_lines", quality.orphan_order_lines(load_raw(spark, source_dir)))
+    return store.read("orphan_order_lines")
+
+
+def unit_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unit_price_check(load_raw(spark, source_dir))
+
+
+def line_total_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.line_total_recompute(load_raw(spark, source_dir))
+
+
+def fact_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return quality.fact_reconcile(marts.fact_orders(raw.order_items, raw.orders), raw.order_items)
+
+
+def fact_column_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    store = run_store(spark, "fact_orders")
+    marts.write_fact(store, marts.fact_orders(raw.order_items, raw.orders))
+    return quality.fact_column_check(spark, marts.read_fact(store))
+
+
+def net_sales_rule_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return quality.net_sales_rule_gap(marts.fact_orders(raw.order_items, raw.orders))
+
+
+def summary_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    summary = build_sales_summary(spark, source_dir)
+    return summary.select("sales_month", "net_revenue").orderBy(F.col("sales_month").asc_nulls_last())
+
+
+# --- forecast ------------------------------------------------------------------------------------
+
+def _history(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    summary = marts.sales_summary(marts.fact_orders(raw.order_items, raw.orders))
+    return forecast.history_from_summary(summary).cache()
+
+
+def forecast_monthly_revenue(spark: SparkSession, source_dir: str, periods: int = forecast.FORECAST_PERIODS,
+                             out_dir: str | None = None) -> DataFrame:
+    """Fit the trend, write history and forecast CSVs, return the forecast."""
+    history = _history(spark, source_dir)
+    predicted = forecast.forecast(forecast.fit_trend(history), periods).cache()
+    out = out_dir or new_run_dir(spark, "forecasts")
+    forecast.write_csv(history.orderBy("month"), f"{out}/monthly_revenue", ["MONTH", "revenue"])
+    forecast.write_csv(predicted.orderBy("month"), f"{out}/revenue_forecast", ["MONTH", "predicted_revenue"])
+    return predicted
+
+
+def fit_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.fit_trend(_history(spark, source_dir)).select("slope", "intercept", "n_months", "last_index")
+
+
+def forecast_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = _history(spark, source_dir)
+    return forecast.growth(history, forecast.forecast(forecast.fit_trend(history)))
+
+
+def training_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.training_period(_history(spark, source_dir))
+
+
+def actual_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = _history(spark, source_dir)
+    return forecast.actual_vs_forecast(history, forecast.forecast(forecast.fit_trend(history)))
+
+
+def forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = forecast.category_history(star_rows(_star(spark, source_dir)))
+    fit = forecast.fit_trend(history, group="category")
+    return forecast.forecast(fit, group="category")
