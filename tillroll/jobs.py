@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import changes, merge, scd2
 from tillroll.plans import dashboard, forecast, marts, quality, staging, timeseries
 from tillroll.plans.star import Star, star_rows
 from tillroll.session import new_run_dir
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import load_raw
+from tillroll.sources.tables import load_raw, read_table
+from tillroll.streaming import refresh
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -337,3 +339,50 @@ def forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     history = forecast.category_history(star_rows(_star(spark, source_dir)))
     fit = forecast.fit_trend(history, group="category")
     return forecast.forecast(fit, group="category")
+
+
+# --- change feeds --------------------------------------------------------------------------------
+
+def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "order_item_changes")
+
+
+def capture_item_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.capture_item_changes(_changes(spark, source_dir))
+
+
+def _initial_fact(spark: SparkSession, source_dir: str, label: str) -> TableStore:
+    raw = load_raw(spark, source_dir)
+    store = run_store(spark, label)
+    marts.write_fact(store, marts.fact_orders(raw.order_items, raw.orders), meta={"source": "build_fact_orders"})
+    return store
+
+
+def merge_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the fact, then upsert the latest inserted/updated lines of the change feed into it."""
+    store = _initial_fact(spark, source_dir, "merge_fact_orders")
+    refresh.refresh_tick(store, _changes(spark, source_dir), load_raw(spark, source_dir).orders)
+    return marts.read_fact(store)
+
+
+def scheduled_refresh_fact(spark: SparkSession, source_dir: str, ticks: int = 2) -> DataFrame:
+    """Run the scheduled upsert as a catch-up: ``ticks`` consecutive ticks against the current inputs."""
+    store = _initial_fact(spark, source_dir, "scheduled_refresh_fact")
+    raw = load_raw(spark, source_dir)
+    for _ in range(ticks):
+        refresh.refresh_tick(store, _changes(spark, source_dir), raw.orders)
+    return marts.read_fact(store)
+
+
+def incremental_append_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _initial_fact(spark, source_dir, "incremental_append_fact")
+    inserted = _changes(spark, source_dir).where(F.col("op") == "I").dropDuplicates(["change_seq"])
+    merge.append_after_latest(store, inserted, load_raw(spark, source_dir).orders,
+                              meta={"source": "order_item_changes"})
+    return marts.read_fact(store)
+
+
+def snapshot_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = run_store(spark, "customer_history")
+    store.publish("customer_history", scd2.version_history(read_table(spark, source_dir, "customer_updates")))
+    return store.read("customer_history")

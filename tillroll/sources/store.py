@@ -2,8 +2,8 @@
 
 A table lives in one folder::
 
-    <table>/version=<n>/[<partition>=<value>/]part-*.parquet   data written by version n
-    <table>/_commits/<n>/part-*.txt                             one JSON commit record
+    <table>/tillroll_version=<n>/[<partition>=<value>/]part-*.parquet   data written by version n
+    <table>/tillroll_log/<n>/part-*.txt                             one JSON commit record
 
 A version becomes visible only when its commit record exists, and a commit
 record is written only after the data of that version is complete (Spark's
@@ -65,19 +65,19 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _commit_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/_commits/{version:0{_VERSION_WIDTH}d}"
+        return f"{self.table_dir(name)}/tillroll_log/{version:0{_VERSION_WIDTH}d}"
 
     def _data_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/version={version}"
+        return f"{self.table_dir(name)}/tillroll_version={version}"
 
     # -- reading -----------------------------------------------------------------------
     def commits(self, name: str) -> list[Commit]:
         """All committed versions of a table, oldest first (small metadata read)."""
-        commit_root = f"{self.table_dir(name)}/_commits"
+        commit_root = f"{self.table_dir(name)}/tillroll_log"
         if not _may_exist(commit_root):
             return []
         try:
-            lines = (self.spark.read.text(f"{commit_root}/*")
+            lines = (self.spark.read.option("recursiveFileLookup", "true").text(commit_root)
                      .select("value").collect())
         except AnalysisException:
             return []
@@ -116,17 +116,19 @@ class TableStore:
     def _file_schema(commit: Commit) -> T.StructType:
         fields = [f for f in commit.schema.fields if f.name not in commit.partition_by]
         parts = [f for f in commit.schema.fields if f.name in commit.partition_by]
-        return T.StructType(fields + [T.StructField("version", T.LongType())] + parts)
+        return T.StructType(fields + [T.StructField("tillroll_version", T.LongType())] + parts)
 
     # -- writing -----------------------------------------------------------------------
     def publish(self, name: str, df: DataFrame, *, partition_by: list[str] | None = None,
-                replace_partitions: DataFrame | None = None, meta: dict | None = None) -> int:
+                replace_partitions: DataFrame | None = None, append: bool = False,
+                meta: dict | None = None) -> int:
         """Write ``df`` as the next version and commit it.
 
         Without ``replace_partitions`` the new version replaces the whole table.
         With it (a DataFrame of partition values, e.g. the months a batch
         touched), ``df`` holds the new content of exactly those partitions and
-        every other partition is carried over from the previous version.
+        every other partition is carried over from the previous version. With
+        ``append`` every file of the previous version is kept and ``df`` is added.
         """
         partition_by = list(partition_by or [])
         previous = self.latest(name)
@@ -138,7 +140,9 @@ class TableStore:
         writer.parquet(data_dir)
         written = self.spark.read.parquet(data_dir).inputFiles() if self._has_files(data_dir) else []
         files = sorted(written)
-        if replace_partitions is not None and previous is not None:
+        if append and previous is not None:
+            files = sorted(previous.files + files)
+        elif replace_partitions is not None and previous is not None:
             if previous.partition_by != partition_by:
                 raise ValueError("partition layout differs from the previous version")
             replaced = {self._partition_key(partition_by, r.asDict())
