@@ -14,6 +14,7 @@ from tillroll.operators import changes, merge, scd2
 from tillroll.plans import dashboard, forecast, marts, quality, staging, timeseries
 from tillroll.plans.star import Star, star_rows
 from tillroll.session import new_run_dir
+from tillroll.sources import landing
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw, read_table
 from tillroll.streaming import refresh
@@ -386,3 +387,33 @@ def snapshot_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     store = run_store(spark, "customer_history")
     store.publish("customer_history", scd2.version_history(read_table(spark, source_dir, "customer_updates")))
     return store.read("customer_history")
+
+
+# --- landing loads -------------------------------------------------------------------------------
+
+def _load(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    result = landing.load_dataset(read_table(spark, source_dir, "landing_lines"), dataset)
+    store = run_store(spark, f"raw_{dataset}")
+    store.publish(f"raw_{dataset}", result.rows)
+    store.publish("rejected_files", result.rejected)
+    return store.read(f"raw_{dataset}")
+
+
+def load_raw_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, "products")
+
+
+def load_raw_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, "customers")
+
+
+def load_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, "orders")
+
+
+def load_raw_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, "order_items")
+
+
+def load_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.load_validation(read_table(spark, source_dir, "landing_lines"))
