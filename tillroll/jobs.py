@@ -16,8 +16,8 @@ from tillroll.plans.star import Star, star_rows
 from tillroll.session import new_run_dir
 from tillroll.sources import landing
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import load_raw, read_table
-from tillroll.streaming import refresh
+from tillroll.sources.tables import load_raw, read_table, table_path
+from tillroll.streaming import common, customer_history, daily_revenue, fact_upsert, ingest, refresh
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -417,3 +417,58 @@ def load_raw_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.load_validation(read_table(spark, source_dir, "landing_lines"))
+
+
+# --- streams -------------------------------------------------------------------------------------
+
+def _checkpoint(store: TableStore, name: str) -> str:
+    return f"{store.root}/checkpoints/{name}"
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+
+
+def stream_upsert_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start from the built fact, then apply the order-line change feed as a stream until it is consumed."""
+    raw = load_raw(spark, source_dir)
+    store = run_store(spark, "stream_upsert_fact")
+    fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
+    _run_to_end(fact_upsert.start(store, table_path(source_dir, "order_item_changes"), lambda: raw.orders,
+                                  _checkpoint(store, "fact_upsert")))
+    return marts.read_fact(store)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = run_store(spark, "stream_daily_revenue")
+    _run_to_end(daily_revenue.start(store, table_path(source_dir, "order_item_changes"),
+                                    _checkpoint(store, "daily_revenue")))
+    if not store.exists(daily_revenue.DAILY):
+        return spark.createDataFrame([], "change_day date, new_lines bigint, new_orders bigint, new_revenue double")
+    return store.read(daily_revenue.DAILY)
+
+
+def stream_snapshot_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = run_store(spark, "stream_snapshot_customers")
+    _run_to_end(customer_history.start(store, table_path(source_dir, "customer_updates"),
+                                       _checkpoint(store, "customer_history")))
+    return customer_history.read_history(store)
+
+
+def stream_ingest_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = run_store(spark, "stream_ingest_order_items")
+    _run_to_end(ingest.start(store, table_path(source_dir, "landing_lines"), _checkpoint(store, "ingest")))
+    ingest.drain(store)
+    return ingest.read_raw(store)
+
+
+def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run both change-feed streams into one lake and return their audit rows."""
+    raw = load_raw(spark, source_dir)
+    store = run_store(spark, "load_audit_log")
+    fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
+    _run_to_end(fact_upsert.start(store, table_path(source_dir, "order_item_changes"), lambda: raw.orders,
+                                  _checkpoint(store, "fact_upsert")))
+    _run_to_end(customer_history.start(store, table_path(source_dir, "customer_updates"),
+                                       _checkpoint(store, "customer_history")))
+    return store.read(common.AUDIT_TABLE)

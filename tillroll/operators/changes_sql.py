@@ -85,3 +85,27 @@ SELECT customer_id, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY updated
        CAST(updated_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS valid_from,
        CAST(next_change AT TIME ZONE 'UTC' AS TIMESTAMP) AS valid_to, next_change IS NULL AS is_current
 FROM c WHERE opens"""
+
+STREAM_SNAPSHOT_CUSTOMERS_SQL = SNAPSHOT_CUSTOMERS_SQL
+
+STREAM_DAILY_REVENUE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_item_changes WHERE op = 'I')
+SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS change_day, COUNT(DISTINCT change_seq) AS new_lines,
+       COUNT(DISTINCT order_id) AS new_orders, CAST(SUM(line_total) AS DOUBLE) AS new_revenue
+FROM d GROUP BY 1"""
+
+STREAM_UPSERT_FACT_SQL = f"""WITH {STAR_CTE},
+w AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_item_id ORDER BY change_seq DESC) AS rn
+                     FROM order_item_changes) WHERE rn = 1),
+o AS (SELECT DISTINCT ON (order_id) order_id, order_date, customer_id, status, payment_method
+      FROM shop_orders WHERE order_id IS NOT NULL),
+built AS (
+  SELECT w.order_item_id, o.order_id, o.order_date, o.customer_id, w.product_id, w.quantity, w.unit_price,
+         w.discount_percent, w.line_total, o.status, o.payment_method, w.quantity * w.unit_price AS gross_sales,
+         w.line_total AS net_sales
+  FROM w JOIN o ON w.order_id = o.order_id WHERE w.op IN ('I', 'U')),
+decided AS (SELECT order_item_id FROM w WHERE op = 'D' UNION SELECT order_item_id FROM built)
+SELECT f.* FROM fact f WHERE f.order_item_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM decided d WHERE d.order_item_id = f.order_item_id)
+UNION ALL
+SELECT * FROM built"""
