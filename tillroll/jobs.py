@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes, merge, scd2
-from tillroll.plans import dashboard, forecast, marts, quality, staging, timeseries
+from tillroll.plans import dashboard, elt, forecast, marts, quality, staging, timeseries
 from tillroll.plans.star import Star, star_rows
 from tillroll.session import new_run_dir
 from tillroll.sources import landing
@@ -472,3 +472,8 @@ def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     _run_to_end(customer_history.start(store, table_path(source_dir, "customer_updates"),
                                        _checkpoint(store, "customer_history")))
     return store.read(common.AUDIT_TABLE)
+
+
+def run_batch_elt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the nightly batch; raises DataTestsFailed (after writing the report) when a data test fails."""
+    return elt.run_batch(run_store(spark, "batch_elt"), load_raw(spark, source_dir))

@@ -29,13 +29,16 @@ _MERGE_SOURCE = f"""WITH {STAR_CTE},
 l AS (
   SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_item_id ORDER BY change_seq DESC) AS rn
                  FROM order_item_changes) WHERE rn = 1 AND op IN ('I', 'U')),
-src AS (
+src0 AS (
   SELECT DISTINCT l.order_item_id, o.order_id, o.order_date, o.customer_id, l.product_id, l.quantity,
          l.unit_price, l.discount_percent, l.line_total, o.status, o.payment_method,
          l.quantity * l.unit_price AS gross_sales,
          CAST(ROUND(l.quantity * l.unit_price - l.quantity * l.unit_price * l.discount_percent * 0.01, 2)
               AS DECIMAL(10,2)) AS net_sales
-  FROM l JOIN shop_orders o ON l.order_id = o.order_id)"""
+  FROM l JOIN shop_orders o ON l.order_id = o.order_id),
+src AS (
+  SELECT * EXCLUDE (n) FROM (SELECT *, COUNT(*) OVER (PARTITION BY order_item_id) AS n FROM src0)
+  WHERE CASE WHEN n > 1 THEN error('ambiguous upsert source') ELSE TRUE END)"""
 
 MERGE_FACT_ORDERS_SQL = f"""{_MERGE_SOURCE}
 SELECT t.order_item_id, t.order_id, t.order_date, t.customer_id, t.product_id,

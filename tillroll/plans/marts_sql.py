@@ -60,3 +60,12 @@ SELECT DISTINCT ON (customer_id) customer_id, first_name, last_name, email, phon
 FROM s
 ORDER BY customer_id, signup_date DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,
          email DESC NULLS LAST, phone DESC NULLS LAST, city DESC NULLS LAST, country DESC NULLS LAST"""
+
+FACT_COLUMN_CHECK_SQL = f"""WITH {STAR_CTE},
+cols AS (SELECT lower(column_name) AS c FROM (DESCRIBE SELECT order_item_id, order_id, order_date, customer_id,
+         product_id, quantity, unit_price, discount_percent, line_total, status, payment_method, gross_sales,
+         net_sales FROM fact))
+SELECT e.name AS column_name, e.name IN (SELECT c FROM cols) AS present
+FROM (VALUES ('order_item_id'), ('order_id'), ('order_date'), ('customer_id'), ('product_id'), ('quantity'),
+             ('unit_price'), ('discount_percent'), ('line_total'), ('status'), ('payment_method'),
+             ('gross_sales'), ('net_sales')) e(name)"""
