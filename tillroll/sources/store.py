@@ -59,6 +59,18 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit records seen by this instance. A store instance reads a table's
+        # log once and then extends it with its own commits; call refresh() to
+        # pick up versions published by other writers. A writer working from a
+        # stale view cannot overwrite anything: its version folder already
+        # exists and the write fails.
+        self._commit_cache: dict[str, list[Commit]] = {}
+
+    def refresh(self, name: str | None = None) -> None:
+        if name is None:
+            self._commit_cache.clear()
+        else:
+            self._commit_cache.pop(name, None)
 
     # -- paths -------------------------------------------------------------------------
     def table_dir(self, name: str) -> str:
@@ -73,6 +85,11 @@ class TableStore:
     # -- reading -----------------------------------------------------------------------
     def commits(self, name: str) -> list[Commit]:
         """All committed versions of a table, oldest first (small metadata read)."""
+        if name not in self._commit_cache:
+            self._commit_cache[name] = self._read_commits(name)
+        return list(self._commit_cache[name])
+
+    def _read_commits(self, name: str) -> list[Commit]:
         commit_root = f"{self.table_dir(name)}/tillroll_log"
         if not _may_exist(commit_root):
             return []
@@ -134,11 +151,16 @@ class TableStore:
         previous = self.latest(name)
         version = 1 if previous is None else previous.version + 1
         data_dir = self._data_dir(name, version)
+        if partition_by:
+            # Rebalance on the partition columns: AQE merges small shuffle blocks and
+            # splits large ones (spark.sql.adaptive.advisoryPartitionSizeInBytes), so a
+            # partition folder gets a few well-sized files instead of one per task.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data_dir)
-        written = self.spark.read.parquet(data_dir).inputFiles() if self._has_files(data_dir) else []
+        written = self._list_files(data_dir, df.schema)
         files = sorted(written)
         if append and previous is not None:
             files = sorted(previous.files + files)
@@ -159,15 +181,18 @@ class TableStore:
         }
         (self.spark.createDataFrame([(json.dumps(record),)], "value string")
          .coalesce(1).write.mode("errorifexists").text(self._commit_dir(name, version)))
+        self._commit_cache.setdefault(name, []).append(
+            Commit(version=version, files=files, schema=df.schema, partition_by=partition_by, meta=record["meta"]))
         return version
 
-    def _has_files(self, data_dir: str) -> bool:
+    def _list_files(self, data_dir: str, schema: T.StructType) -> list[str]:
+        """Data files of a freshly written folder (a listing; no file is opened)."""
         if not _may_exist(data_dir):
-            return False
+            return []
         try:
-            return bool(self.spark.read.parquet(data_dir).inputFiles())
+            return list(self.spark.read.schema(schema).parquet(data_dir).inputFiles())
         except AnalysisException:
-            return False
+            return []
 
     @staticmethod
     def _partition_key(partition_by: list[str], values: dict) -> tuple:

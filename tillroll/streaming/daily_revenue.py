@@ -2,10 +2,12 @@
 
 Distinct counts cannot be merged from partial aggregates, and late rows must
 update the day they belong to however late they arrive, so the stream keeps
-the deduplicated insert rows partitioned by change day. A micro-batch
-rewrites only the day partitions it touches (deduplicating on the change
-sequence, since copies of a change share day and sequence) and recomputes
-those days' totals exactly. Replays rewrite the same content.
+the deduplicated insert rows partitioned by change month. A micro-batch
+rewrites only the month partitions it touches (deduplicating on the change
+sequence, since copies of a change share their instant and sequence) and
+recomputes those months' daily totals exactly. Late rows are days, not
+months, late, so a steady-state batch touches one or two months. Replays
+rewrite the same content.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ STREAM = "item_changes_to_daily"
 INSERTS = "item_inserts_by_day"
 DAILY = "daily_new_lines"
 DAY = "change_day"
+MONTH = "change_month"
 
 
 def daily_totals(inserts: DataFrame) -> DataFrame:
@@ -34,25 +37,27 @@ def daily_totals(inserts: DataFrame) -> DataFrame:
 def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     spark = store.spark
     ins = (batch.where(F.col("op") == "I")
-           .select("change_seq", F.to_date("changed_at").alias(DAY), "order_id", "line_total").persist())
+           .select("change_seq", F.to_date("changed_at").alias(DAY), "order_id", "line_total")
+           .withColumn(MONTH, F.trunc(DAY, "month")).persist())
     try:
         rows_read, _, max_seq = batch_stats(ins, "change_seq", "change_seq")
         if rows_read == 0:
             return
-        days = [r[0] for r in ins.select(DAY).distinct().collect()]
-        days_df = spark.createDataFrame([(d,) for d in days], f"{DAY} date")
-        in_days = F.col(DAY).isin(*days)
-        existing = store.read(INSERTS).where(in_days) if store.exists(INSERTS) else None
+        months = [r[0] for r in ins.select(MONTH).distinct().collect()]
+        months_df = spark.createDataFrame([(m,) for m in months], f"{MONTH} date")
+        in_months = F.col(MONTH).isin(*months)
+        existing = store.read(INSERTS).where(in_months) if store.exists(INSERTS) else None
         content = ins if existing is None else existing.select(*ins.columns).unionByName(ins)
         content = content.dropDuplicates(["change_seq"])
-        store.publish(INSERTS, content, partition_by=[DAY], replace_partitions=days_df,
+        store.publish(INSERTS, content, partition_by=[MONTH], replace_partitions=months_df,
                       meta={"stream": STREAM, "batch_id": batch_id})
-        fresh = daily_totals(store.read(INSERTS).where(in_days))
-        kept = store.read(DAILY).where(~in_days) if store.exists(DAILY) else None
+        fresh = daily_totals(store.read(INSERTS).where(in_months))
+        kept = (store.read(DAILY).where(~F.trunc(DAY, "month").isin(*months))
+                if store.exists(DAILY) else None)
         store.publish(DAILY, fresh if kept is None else kept.unionByName(fresh),
                       meta={"stream": STREAM, "batch_id": batch_id})
         audit(store, source="order_item_changes", target=DAILY, batch_id=batch_id, rows_read=rows_read,
-              rows_applied=len(days), max_change_seq=max_seq)
+              rows_applied=len(months), max_change_seq=max_seq)
     finally:
         ins.unpersist()
 
