@@ -183,3 +183,15 @@ def test_data_tests_find_planted_defects(spark, tmp_path):
 def test_orphans_listed_per_missing_parent(spark, shop):
     got = sorted((r.order_item_id, r.missing) for r in quality.orphan_order_lines(load_raw(spark, shop)).collect())
     assert got == [(1004, "product"), (1005, "order")]
+
+
+def test_materialised_star_rows_give_same_answers(spark, star, tmp_path):
+    from tillroll.plans.star import read_star, write_star_rows
+    from tillroll.sources.store import TableStore
+    store = TableStore(spark, str(tmp_path))
+    write_star_rows(store, star)
+    stored = read_star(store, star)
+    f = Filters(start_date="2024-02-01", countries=["Italy", "Norway", "Peru"])
+    for fn in (dashboard.kpi_overview, dashboard.monthly_revenue, dashboard.top_customers,
+               dashboard.category_revenue, dashboard.customers_by_country):
+        assert sorted(map(tuple, fn(stored, f).collect()), key=str) == sorted(map(tuple, fn(star, f).collect()), key=str)

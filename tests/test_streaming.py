@@ -45,9 +45,12 @@ def test_upsert_stream_split_and_restart(spark, sf001, scratch):
     files = split_feed(spark, table_path(sf001, "order_item_changes"), 4, scratch)
     inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
     arrive(files[:2], inbox)
-    fact_upsert.start(store, inbox, lambda: raw.orders, ckpt, max_files_per_trigger=1).awaitTermination()
+    fact_upsert.start(store, inbox, lambda: raw.orders, ckpt, max_files_per_trigger=1,
+                      compact_every=2).awaitTermination()
     arrive(files[2:], inbox)  # restart on the same checkpoint after more files landed
-    fact_upsert.start(store, inbox, lambda: raw.orders, ckpt, max_files_per_trigger=1).awaitTermination()
+    fact_upsert.start(store, inbox, lambda: raw.orders, ckpt, max_files_per_trigger=1,
+                      compact_every=2).awaitTermination()
+    assert any(c.meta.get("stream", "").endswith(":compact") for c in store.commits(fact_upsert.CHANGE_LOG))
     batches = [c.meta.get("batch_id") for c in store.commits("fact_orders") if "batch_id" in c.meta]
     assert batches == [0, 1, 2, 3]
     assert_same(marts.read_fact(store), sf001, changes_sql.STREAM_UPSERT_FACT_SQL)

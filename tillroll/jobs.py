@@ -54,8 +54,7 @@ def build_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
     store = run_store(spark, "sales_summary")
-    marts.write_fact(store, marts.fact_orders(raw.order_items, raw.orders))
-    store.publish("sales_summary", marts.sales_summary(marts.read_fact(store)))
+    store.publish("sales_summary", marts.sales_summary(marts.fact_orders(raw.order_items, raw.orders)))
     return store.read("sales_summary")
 
 

@@ -31,17 +31,27 @@ STAR_COLUMNS = (
 
 @dataclass(frozen=True)
 class Star:
-    """The fact and its two dimensions (lazy DataFrames)."""
+    """The fact and its two dimensions (lazy DataFrames).
+
+    ``rows`` optionally holds the already joined star rows, e.g. a reporting
+    table written once per load by :func:`write_star_rows`. Dashboard answers
+    then scan it (pruning order months for date filters) instead of joining the
+    fact to both dimensions for every question.
+    """
 
     fact: DataFrame
     products: DataFrame
     customers: DataFrame
+    rows: DataFrame | None = None
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "Star":
         return cls(fact=marts.fact_orders(raw.order_items, raw.orders),
                    products=raw.products, customers=raw.customers)
 
+    def with_rows(self, rows: DataFrame) -> "Star":
+        return Star(self.fact, self.products, self.customers, rows)
+
 
 def product_side(products: DataFrame) -> DataFrame:
     return products.select(
@@ -63,11 +73,14 @@ def star_rows(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     turns the left join into an inner join when a dimension attribute is
     filtered.
     """
-    p = product_side(star.products)
-    c = customer_side(star.customers)
-    rows = (star.fact
-            .join(p, star.fact["product_id"] == p["dim_product_id"], "left")
-            .join(c, F.col("customer_id") == c["dim_customer_id"], "left"))
+    if star.rows is not None:
+        rows = star.rows.select(*STAR_COLUMNS)
+    else:
+        p = product_side(star.products)
+        c = customer_side(star.customers)
+        rows = (star.fact
+                .join(p, star.fact["product_id"] == p["dim_product_id"], "left")
+                .join(c, F.col("customer_id") == c["dim_customer_id"], "left"))
     pred = filters.predicate()
     if pred is not None:
         rows = rows.where(pred)
@@ -90,3 +103,18 @@ def product_rows(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     if pred is not None:
         rows = rows.where(pred)
     return rows
+
+
+STAR_TABLE = "star_rows"
+
+
+def write_star_rows(store, star: Star, *, meta: dict | None = None) -> int:
+    """Publish the joined star rows as a reporting table partitioned by order month."""
+    from tillroll.functions.calendar import month_start
+    rows = star_rows(star).select(*STAR_COLUMNS).withColumn(marts.FACT_PARTITION, month_start("order_date"))
+    return store.publish(STAR_TABLE, rows, partition_by=[marts.FACT_PARTITION], meta=meta)
+
+
+def read_star(store, star: Star) -> Star:
+    """``star`` answering from the written star rows (date filters prune month folders)."""
+    return star.with_rows(store.read(STAR_TABLE))
