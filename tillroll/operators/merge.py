@@ -55,21 +55,22 @@ def merge_source(latest_images: DataFrame, orders: DataFrame) -> DataFrame:
 def merge_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     """Matched target rows take the source quantity, line total and net sales; unmatched source rows are added.
 
-    One full outer join on the key: matched pairs update, target-only rows stay
-    as they are, source-only rows are inserted whole. NULL keys never match.
+    Planned as target LEFT JOIN source (the source holds one row per key, so a
+    key repeated in the target never multiplies, and AQE can split a skewed
+    target key) plus the source rows whose key is absent from the target (an
+    anti join against the target's distinct keys). A full outer join would give
+    the same rows but cannot be split for skew. NULL keys never match.
     """
     s = source.select(*[F.col(c).alias(f"_s_{c}") for c in FACT_COLUMNS])
-    target = target.select(*FACT_COLUMNS, F.lit(True).alias("_t_present"))
-    joined = target.join(s, target["order_item_id"] == s["_s_order_item_id"], "full_outer")
-    in_target = F.col("_t_present").isNotNull()
-    matched = in_target & F.col("_s_order_item_id").isNotNull()
-    cols = []
-    for c in FACT_COLUMNS:
-        if c in UPDATED_ON_MATCH:
-            cols.append(F.when(matched, F.col(f"_s_{c}")).when(in_target, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
-        else:
-            cols.append(F.when(in_target, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
-    return joined.select(*cols)
+    t = target.select(*FACT_COLUMNS)
+    joined = t.join(s, t["order_item_id"] == s["_s_order_item_id"], "left")
+    matched = F.col("_s_order_item_id").isNotNull()
+    updated = joined.select(*[
+        (F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)) if c in UPDATED_ON_MATCH else F.col(c)).alias(c)
+        for c in FACT_COLUMNS])
+    target_keys = t.select(F.col("order_item_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    inserted = source.join(target_keys, source["order_item_id"] == target_keys["_k"], "left_anti")
+    return updated.unionByName(inserted.select(*FACT_COLUMNS))
 
 
 def touched_months(target: DataFrame, source: DataFrame) -> list:

@@ -8,10 +8,11 @@ Fields are comma separated, a double-quoted field may contain commas and
 field count differs from the header's or a value does not convert strictly to
 its column type, and a file with any bad line contributes no rows at all.
 
-Parsing uses Spark's CSV parser (``from_csv``) column-side; a file's header
-and its verdict reach every line through windows partitioned by file path, so
-the whole load is one shuffle keyed by file and no file is ever gathered on
-the driver.
+Parsing uses Spark's CSV parser (``from_csv``) column-side. A file's header
+(one row per file) and its verdict (the first bad line, a grouped ``min``
+combined map-side) are joined back to the file's lines; no file is gathered in
+one task's memory or on the driver, and a very large file is split across
+tasks by AQE's skew-join handling.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,7 @@ from tillroll import schemas
 # so it is bad unless its header is as wide.
 MAX_FIELDS = 64
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1024",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Landing dataset name -> typed raw schema it loads into.
@@ -79,13 +80,12 @@ class LoadResult:
 def _checked_lines(lines: DataFrame, dataset: str, schema: T.StructType) -> DataFrame:
     """Every line of the dataset's files with typed values and bad-line flags."""
     ds = lines.where(F.col("dataset") == dataset).select("file_path", "dataset", "line_number", "line")
-    by_file = Window.partitionBy("file_path")
     header_names = F.transform(split_fields(F.col("line")), lambda x: F.lower(F.trim(x)))
-    with_header = ds.select(
-        "*",
-        F.max(F.when(F.col("line_number") == 1, header_names)).over(by_file).alias("_names"),
-        F.max(F.when(F.col("line_number") == 1, field_count(F.col("line")))).over(by_file).alias("_header_n"))
-    data = with_header.where((F.col("line_number") > 1) & (F.col("line") != ""))
+    headers = ds.where(F.col("line_number") == 1).select(
+        F.col("file_path").alias("_hfile"), header_names.alias("_names"),
+        field_count(F.col("line")).alias("_header_n"))
+    data = (ds.where((F.col("line_number") > 1) & (F.col("line") != ""))
+            .join(headers, F.col("file_path") == F.col("_hfile"), "left").drop("_hfile"))
     fields = split_fields(F.col("line"))
     data = data.select("*", fields.alias("_fields"), field_count(F.col("line")).alias("_n"))
     typed, bad_flags = [], []
@@ -104,10 +104,14 @@ def _checked_lines(lines: DataFrame, dataset: str, schema: T.StructType) -> Data
 def load_dataset(lines: DataFrame, dataset: str) -> LoadResult:
     schema = DATASET_SCHEMAS[dataset]
     checked = _checked_lines(lines, dataset, schema)
-    by_file = Window.partitionBy("file_path")
-    judged = checked.withColumn("_first_bad", F.min(F.when(F.col("_bad"), F.col("line_number"))).over(by_file))
-    rows = judged.where(F.col("_first_bad").isNull()).select(*[f.name for f in schema.fields])
-    rejected = (judged.where(F.col("line_number") == F.col("_first_bad"))
+    # The verdict is an aggregate over the flag, never a filter on it: a filter on
+    # a derived column would be pushed below the parse and repeat it per column.
+    bad_files = (checked.groupBy("file_path")
+                 .agg(F.min(F.when(F.col("_bad"), F.col("line_number"))).alias("_first_bad"))
+                 .where(F.col("_first_bad").isNotNull()))
+    rows = checked.join(bad_files, "file_path", "left_anti").select(*[f.name for f in schema.fields])
+    rejected = (checked.join(bad_files, "file_path", "inner")
+                .where(F.col("line_number") == F.col("_first_bad"))
                 .select("file_path", "dataset", F.col("line_number").alias("first_bad_line"),
                         F.col("line").alias("bad_line")))
     return LoadResult(rows=rows, rejected=rejected, files=validate_files(lines, dataset))
