@@ -7,13 +7,16 @@ cluster's ``spark.checkpoint.dir``) and return the written table read back.
 
 from __future__ import annotations
 
+import functools
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes, merge, scd2
 from tillroll.plans import dashboard, elt, forecast, marts, quality, staging, timeseries
 from tillroll.plans.star import Star, star_rows
-from tillroll.session import new_run_dir
+from tillroll.session import configure, new_run_dir
 from tillroll.sources import landing
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw, read_table, table_path
@@ -476,3 +479,18 @@ def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_batch_elt(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the nightly batch; raises DataTestsFailed (after writing the report) when a data test fails."""
     return elt.run_batch(run_store(spark, "batch_elt"), load_raw(spark, source_dir))
+
+
+def _with_session_settings(fn):
+    @functools.wraps(fn)
+    def run(spark: SparkSession, source_dir: str, *args, **kwargs):
+        configure(spark)
+        return fn(spark, source_dir, *args, **kwargs)
+    return run
+
+
+# Every public job applies the session settings it relies on before planning.
+for _name, _fn in list(globals().items()):
+    if (inspect.isfunction(_fn) and _fn.__module__ == __name__ and not _name.startswith("_")
+            and _name != "run_store"):
+        globals()[_name] = _with_session_settings(_fn)

@@ -56,3 +56,20 @@ def dedup_customers(customers: DataFrame) -> DataFrame:
     best = (std.groupBy("customer_id")
             .agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias("_row")))
     return best.select("customer_id", *[F.col(f"_row.{c}").alias(c) for c in CUSTOMER_COLUMNS[1:]])
+
+
+def register_views(raw, prefix: str = "") -> list[str]:
+    """Register the raw tables and their staging projections as temporary SQL views.
+
+    Views stay lazy (nothing is computed or stored), so Spark SQL over
+    ``stg_orders`` and friends is planned together with whatever reads them.
+    """
+    views = {
+        "customers": raw.customers, "products": raw.products, "shop_orders": raw.orders,
+        "order_items": raw.order_items,
+        "stg_customers": stg_customers(raw.customers), "stg_products": stg_products(raw.products),
+        "stg_orders": stg_orders(raw.orders), "stg_order_items": stg_order_items(raw.order_items),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in views]

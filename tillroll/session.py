@@ -31,9 +31,19 @@ def build_session(master: str | None = None, app_name: str = "tillroll", **extra
         builder = builder.master(master)
     for key, value in {**SESSION_SETTINGS, **extra}.items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
-        spark.conf.set(key, SESSION_SETTINGS[key])
+    return configure(builder.getOrCreate())
+
+
+# Settings a job needs whatever session it is handed: calendar days and month
+# boundaries are UTC, and arithmetic errors raise instead of yielding NULL.
+JOB_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.ansi.enabled": "true"}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the runtime settings the jobs rely on to an existing session."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -136,3 +136,18 @@ def validate_files(lines: DataFrame, dataset: str) -> DataFrame:
 def load_validation(lines: DataFrame) -> DataFrame:
     """Validation summary of every uploaded file, whatever its dataset."""
     return reduce(DataFrame.unionByName, [validate_files(lines, ds) for ds in DATASET_SCHEMAS])
+
+
+def full_refresh(store, lines: DataFrame) -> dict[str, int]:
+    """Replace all four raw tables from the landing lines; returns the version published per table.
+
+    Each raw table is replaced as a whole (a new version), so re-running the
+    load is idempotent; rejected files of every dataset go to ``rejected_files``.
+    """
+    versions, rejected = {}, []
+    for dataset in DATASET_SCHEMAS:
+        result = load_dataset(lines, dataset)
+        versions[f"raw_{dataset}"] = store.publish(f"raw_{dataset}", result.rows)
+        rejected.append(result.rejected)
+    versions["rejected_files"] = store.publish("rejected_files", reduce(DataFrame.unionByName, rejected))
+    return versions
