@@ -18,11 +18,14 @@ from tillroll.sources.tables import load_raw, read_table, table_path
 from tillroll.streaming import customer_history, daily_revenue, fact_upsert, ingest
 
 
-def split_feed(spark, path: str, parts: int, folder: str) -> list[str]:
-    """Write a table as ``parts`` files in random row order, one folder per file (arrival units)."""
-    df = spark.read.parquet(path).withColumn("_r", F.rand(7))
+def split_feed(spark, path: str, parts: int, folder: str, by: str | None = None) -> list[str]:
+    """Write a table as ``parts`` files: random rows per file, or ranges of column ``by`` in order."""
+    df = spark.read.parquet(path)
     staged = f"{folder}/staged"
-    df.repartition(parts, "_r").drop("_r").write.parquet(staged)
+    if by is None:
+        df.withColumn("_r", F.rand(7)).repartition(parts, "_r").drop("_r").write.parquet(staged)
+    else:
+        df.repartitionByRange(parts, by).sortWithinPartitions(by).write.parquet(staged)
     files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
     return [f"{staged}/{f}" for f in files]
 
@@ -130,3 +133,29 @@ def test_history_matches_brute_force(spark, data_root):
     expected = brute_history(updates.collect())
     got = scd2.version_history(updates).collect()
     assert bag(got) == bag(expected)
+
+
+MONTHLY_NEW_REVENUE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_item_changes WHERE op = 'I'),
+o AS (SELECT DISTINCT ON (order_id) order_id, order_date FROM shop_orders WHERE order_id IS NOT NULL)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(SUM(line_total) AS DOUBLE) AS new_revenue,
+       COUNT(DISTINCT d.order_id) AS orders, COUNT(*) AS new_lines
+FROM d JOIN o USING (order_id) GROUP BY 1"""
+
+
+def test_monthly_stream_split(spark, sf001, scratch):
+    from duck import run_sql
+    from tillroll.streaming import monthly_revenue
+    raw = load_raw(spark, sf001)
+    store = TableStore(spark, f"{scratch}/lake")
+    files = split_feed(spark, table_path(sf001, "order_item_changes"), 3, scratch, by="change_seq")
+    arrive(files, f"{scratch}/inbox")
+    monthly_revenue.start(store, f"{scratch}/inbox", raw.orders, f"{scratch}/ckpt",
+                          max_files_per_trigger=1).awaitTermination()
+    got = {r.month: r for r in store.read(monthly_revenue.TABLE).collect()}
+    _, expected = run_sql(sf001, MONTHLY_NEW_REVENUE_SQL)
+    assert set(got) == {e[0] for e in expected}
+    for month, revenue, orders, lines in expected:
+        assert got[month].new_revenue == pytest.approx(revenue)
+        assert got[month].new_lines == lines
+        assert abs(got[month].orders_estimate - orders) <= max(1, 0.03 * orders)

@@ -21,6 +21,7 @@ from tillroll.sources import landing
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw, read_table, table_path
 from tillroll.streaming import common, customer_history, daily_revenue, fact_upsert, ingest, refresh
+from tillroll.streaming import monthly_revenue as monthly_revenue_stream
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -481,6 +482,17 @@ def run_batch_elt(spark: SparkSession, source_dir: str) -> DataFrame:
     return elt.run_batch(run_store(spark, "batch_elt"), load_raw(spark, source_dir))
 
 
+def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming revenue of newly inserted lines per order month (stateful aggregation)."""
+    raw = load_raw(spark, source_dir)
+    store = run_store(spark, "stream_monthly_revenue")
+    _run_to_end(monthly_revenue_stream.start(store, table_path(source_dir, "order_item_changes"), raw.orders,
+                                             _checkpoint(store, "monthly_revenue")))
+    if not store.exists(monthly_revenue_stream.TABLE):
+        return spark.createDataFrame([], "month date, new_revenue double, orders_estimate bigint, new_lines bigint")
+    return store.read(monthly_revenue_stream.TABLE)
+
+
 def _with_session_settings(fn):
     @functools.wraps(fn)
     def run(spark: SparkSession, source_dir: str, *args, **kwargs):
