@@ -26,9 +26,10 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 
-# Widest line the parser keeps; a line with more fields still counts them all,
-# so it is bad unless its header is as wide.
-MAX_FIELDS = 64
+# Fields the parser keeps per line (three times the widest dataset header).
+# Field counts come from a separate scan of the line, so a wider line is still
+# measured exactly and rejected; the cap keeps the generated parse code small.
+MAX_FIELDS = 32
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1024",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -119,11 +120,15 @@ def load_dataset(lines: DataFrame, dataset: str) -> LoadResult:
 
 def validate_files(lines: DataFrame, dataset: str) -> DataFrame:
     """Per file of the dataset: data lines, rows the load takes, and loaded/rejected."""
-    checked = _checked_lines(lines, dataset, DATASET_SCHEMAS[dataset])
-    per_file = checked.groupBy("file_path", "dataset").agg(
+    return _summarise(_checked_lines(lines, dataset, DATASET_SCHEMAS[dataset]).select("file_path", "dataset", "_bad"),
+                      lines.where(F.col("dataset") == dataset))
+
+
+def _summarise(flags: DataFrame, lines: DataFrame) -> DataFrame:
+    per_file = flags.groupBy("file_path", "dataset").agg(
         F.count(F.lit(1)).alias("data_lines"), F.max(F.col("_bad").cast("int")).alias("_any_bad"))
     # Files whose only line is the header have no data lines and nothing bad.
-    files = lines.where(F.col("dataset") == dataset).select("file_path", "dataset").distinct()
+    files = lines.select("file_path", "dataset").distinct()
     out = files.join(per_file, ["file_path", "dataset"], "left")
     rejected = F.coalesce(F.col("_any_bad"), F.lit(0)) == 1
     return out.select(
@@ -134,8 +139,15 @@ def validate_files(lines: DataFrame, dataset: str) -> DataFrame:
 
 
 def load_validation(lines: DataFrame) -> DataFrame:
-    """Validation summary of every uploaded file, whatever its dataset."""
-    return reduce(DataFrame.unionByName, [validate_files(lines, ds) for ds in DATASET_SCHEMAS])
+    """Validation summary of every uploaded file, whatever its dataset.
+
+    Bad-line flags of the four datasets are unioned and summarised in one
+    aggregation over all files.
+    """
+    flags = reduce(DataFrame.unionByName, [
+        _checked_lines(lines, ds, schema).select("file_path", "dataset", "_bad")
+        for ds, schema in DATASET_SCHEMAS.items()])
+    return _summarise(flags, lines.where(F.col("dataset").isin(*DATASET_SCHEMAS)))
 
 
 def full_refresh(store, lines: DataFrame) -> dict[str, int]:
