@@ -48,8 +48,8 @@ def dedup_customers(customers: DataFrame) -> DataFrame:
     Rows equal after standardising collapse; when the rows of one id still
     differ, the greatest row (compared field by field, signup date first) is
     kept whole, so the choice is deterministic and never mixes rows. ``max`` of
-    a struct is a hash aggregate with a map-side partial step: no sort, and a
-    customer id with many rows is combined before the shuffle.
+    a struct aggregates with a partial step before the shuffle, so a customer
+    id with many rows is combined per task before it moves.
     """
     std = standardise_customers(customers).where(F.col("customer_id").isNotNull())
     ordered = ["signup_date"] + [c for c in CUSTOMER_COLUMNS if c not in ("customer_id", "signup_date")]
