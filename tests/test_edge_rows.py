@@ -195,3 +195,12 @@ def test_materialised_star_rows_give_same_answers(spark, star, tmp_path):
     for fn in (dashboard.kpi_overview, dashboard.monthly_revenue, dashboard.top_customers,
                dashboard.category_revenue, dashboard.customers_by_country):
         assert sorted(map(tuple, fn(stored, f).collect()), key=str) == sorted(map(tuple, fn(star, f).collect()), key=str)
+
+
+def test_forecast_files_round_trip(spark, tmp_path):
+    hist = spark.createDataFrame([(day(f"2024-{m:02d}-01"), 10.0 * m) for m in range(1, 5)],
+                                 "month date, revenue double")
+    forecast.write_csv(hist, str(tmp_path / "h"), ["MONTH", "revenue"])
+    back = forecast.read_csv(spark, str(tmp_path / "h"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, hist.collect()))
+    assert open(next((tmp_path / "h").glob("part-*.csv"))).readline().strip() == "MONTH,revenue"

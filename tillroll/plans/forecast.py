@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import month_start
+
 FORECAST_PERIODS = 3
 
 
@@ -84,12 +86,18 @@ def actual_vs_forecast(history: DataFrame, predicted: DataFrame) -> DataFrame:
 
 def category_history(star_rows: DataFrame) -> DataFrame:
     """Per category and month with dated rows: exact net revenue as DOUBLE."""
-    from tillroll.functions.calendar import month_start
     return (star_rows.where(F.col("order_date").isNotNull())
             .groupBy("category", month_start("order_date").alias("month"))
             .agg(F.sum("net_sales").cast("double").alias("revenue")))
 
 
+def read_csv(spark, path: str) -> DataFrame:
+    """Read a history or forecast CSV back, with its month column parsed as DATE."""
+    df = spark.read.option("header", True).csv(path)
+    first, value = df.columns[0], df.columns[1]
+    return df.select(F.to_date(F.col(first)).alias("month"), F.col(value).cast("double").alias(value))
+
+
 def write_csv(df: DataFrame, path: str, header_names: list[str]) -> None:
     """Write a small result as a single headed CSV (the forecast files are a few dozen rows)."""
     out = df.toDF(*header_names)
