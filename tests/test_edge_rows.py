@@ -204,3 +204,10 @@ def test_forecast_files_round_trip(spark, tmp_path):
     back = forecast.read_csv(spark, str(tmp_path / "h"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, hist.collect()))
     assert open(next((tmp_path / "h").glob("part-*.csv"))).readline().strip() == "MONTH,revenue"
+
+
+def test_orphan_lines_kept_on_request(spark, shop):
+    raw = load_raw(spark, shop)
+    rows_ = {r.order_item_id: r for r in marts.fact_rows(raw.order_items, raw.orders, keep_orphan_lines=True).collect()}
+    assert set(rows_) == {1000, 1001, 1002, 1003, 1004, 1005}
+    assert rows_[1005].order_date is None and rows_[1005].order_id == 999

@@ -101,4 +101,4 @@ def read_csv(spark, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, header_names: list[str]) -> None:
     """Write a small result as a single headed CSV (the forecast files are a few dozen rows)."""
     out = df.toDF(*header_names)
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)

@@ -30,16 +30,21 @@ def dim_products(products: DataFrame) -> DataFrame:
     return stg.select(*staging.PRODUCT_COLUMNS, price_segment(F.col("price")).alias("price_segment"))
 
 
-def fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def fact_rows(lines: DataFrame, orders: DataFrame, *, keep_orphan_lines: bool = False) -> DataFrame:
     """Order lines joined to their orders with gross and net sales per line.
 
     An inner equi-join on order_id: both sides are large, so Spark shuffles
     both on order_id (no hot key: an order has at most a few lines). NULL ids
-    never match; repeated rows on either side repeat the pair.
+    never match; repeated rows on either side repeat the pair. With
+    ``keep_orphan_lines`` it is a left join instead: lines whose order is
+    missing stay, with NULL order attributes.
     """
     o = staging.stg_orders(orders).where(F.col("order_id").isNotNull())
-    li = staging.stg_order_items(lines).where(F.col("order_id").isNotNull())
-    joined = li.join(o, "order_id", "inner")
+    li = staging.stg_order_items(lines)
+    if keep_orphan_lines:
+        joined = li.join(o.withColumnRenamed("order_id", "_oid"), F.col("order_id") == F.col("_oid"), "left")
+    else:
+        joined = li.where(F.col("order_id").isNotNull()).join(o, "order_id", "inner")
     return joined.select(
         "order_item_id", "order_id", "order_date", "customer_id", "product_id", "quantity",
         "unit_price", "discount_percent", "line_total", "status", "payment_method",
