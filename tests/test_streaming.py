@@ -100,6 +100,21 @@ def test_ingest_stream_lines_of_a_file_in_several_batches(spark, sf001, scratch)
     assert decided.count() == decided.select("file_path").distinct().count()
 
 
+def test_ingest_settles_quiet_files_when_asked(spark, sf001, scratch):
+    store = TableStore(spark, f"{scratch}/lake")
+    lines = read_table(spark, sf001, "landing_lines")
+    files = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
+    first, second = lines.where(F.col("file_path").isin(files[::2])), lines.where(F.col("file_path").isin(files[1::2]))
+    ingest.apply_batch(store, first, 0, settle_batches=1)
+    ingest.apply_batch(store, second, 1, settle_batches=1)   # first files are now quiet for one batch
+    decided_early = {r.file_path for r in store.read(ingest.DECIDED).collect()}
+    assert decided_early == {f for f in files[::2] if f.startswith("landing/order_items/")}
+    ingest.drain(store)
+    expected = landing.load_dataset(lines, "order_items").rows
+    assert bag(ingest.read_raw(store).collect()) == bag(expected.collect())
+    assert ingest.late_lines(store).count() == 0
+
+
 def brute_history(updates):
     """Version history by walking each customer's changes in order (reference for the window plan)."""
     seen, out = set(), []

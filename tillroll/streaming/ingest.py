@@ -2,12 +2,16 @@
 
 Landing lines arrive as a stream, and the lines of one file may arrive in
 several micro-batches. Lines are appended to a landing log (once per batch
-id). A file is decided once it is complete: when a batch brings no new lines
-for it (it was quiet for one batch), or when the stream is drained at the end
-of a catch-up run. A decided file is parsed and validated exactly like the
-batch load; its rows are appended to the raw table once, or the file is
-recorded as rejected, and it is never loaded again. Rows of a rejected file
-are never written.
+id, tagged with that id). Nothing in a file says that its last line has
+arrived, so by default files are decided when the stream is drained (the end
+of a catch-up run, or a scheduled cut-off), which makes the result exactly
+the batch load whatever the arrival pattern. A continuously running stream
+can opt into ``settle_batches=k``: a file is then decided once k micro-batches
+have passed without new lines for it, and lines that arrive for a file after
+its decision are reported, not loaded. A decided file is parsed and
+validated exactly like the batch load; its rows are appended to the raw
+table once, or the file is recorded as rejected, and it is never loaded
+again. Rows of a rejected file are never written.
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ def decide(store: TableStore, ready: DataFrame, batch_id: int, step: str) -> Non
     decided = _decided_files(store)
     if decided is not None:
         ready = ready.join(decided.select("file_path"), "file_path", "left_anti")
-    lines = store.read(LINE_LOG).join(ready, "file_path", "left_semi")
+    lines = store.read(LINE_LOG).drop("batch_id").join(ready, "file_path", "left_semi")
     result = landing.load_dataset(lines, DATASET)
     files = result.files.persist()
     try:
@@ -59,17 +63,15 @@ def decide(store: TableStore, ready: DataFrame, batch_id: int, step: str) -> Non
         files.unpersist()
 
 
-def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    batch = batch.where(F.col("dataset") == DATASET).select(*[f.name for f in LANDING_LINES.fields]).persist()
-    try:
-        append_once(store, LINE_LOG, batch, STREAM, batch_id)
-        if not store.exists(LINE_LOG):
-            return
-        touched = batch.select("file_path").distinct()
-        pending = store.read(LINE_LOG).select("file_path").distinct().join(touched, "file_path", "left_anti")
-        decide(store, pending, batch_id, "quiet")
-    finally:
-        batch.unpersist()
+def apply_batch(store: TableStore, batch: DataFrame, batch_id: int, *, settle_batches: int | None = None) -> None:
+    batch = (batch.where(F.col("dataset") == DATASET).select(*[f.name for f in LANDING_LINES.fields])
+             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    append_once(store, LINE_LOG, batch, STREAM, batch_id)
+    if settle_batches is None or not store.exists(LINE_LOG):
+        return
+    last_seen = store.read(LINE_LOG).groupBy("file_path").agg(F.max("batch_id").alias("_last"))
+    settled = last_seen.where(F.col("_last") <= batch_id - settle_batches).select("file_path")
+    decide(store, settled, batch_id, "settled")
 
 
 def drain(store: TableStore) -> None:
@@ -90,10 +92,18 @@ def read_raw(store: TableStore) -> DataFrame:
     return store.read(RAW)
 
 
+def late_lines(store: TableStore) -> DataFrame:
+    """Logged lines that arrived after their file was decided (only possible with settle_batches)."""
+    decided = store.read(DECIDED).select("file_path", F.col("batch_id").alias("_decided_in"))
+    return (store.read(LINE_LOG).join(decided, "file_path", "inner")
+            .where(F.col("batch_id") > F.col("_decided_in")).drop("_decided_in"))
+
+
 def start(store: TableStore, lines_path: str, checkpoint_dir: str, *, available_now: bool = True,
-          max_files_per_trigger: int | None = None, processing_time: str | None = None) -> StreamingQuery:
+          max_files_per_trigger: int | None = None, processing_time: str | None = None,
+          settle_batches: int | None = None) -> StreamingQuery:
     feed = read_stream(store.spark, lines_path, LANDING_LINES, max_files_per_trigger)
-    writer = (feed.writeStream.foreachBatch(lambda b, i: apply_batch(store, b, i))
+    writer = (feed.writeStream.foreachBatch(lambda b, i: apply_batch(store, b, i, settle_batches=settle_batches))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
