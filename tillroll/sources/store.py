@@ -3,11 +3,15 @@
 A table lives in one folder::
 
     <table>/tillroll_version=<n>/[<partition>=<value>/]part-*.parquet   data written by version n
-    <table>/tillroll_log/<n>/part-*.txt                             one JSON commit record
+    <table>/tillroll_log/<n>/part-*.txt                             version n's file list (JSON)
+    <table>/tillroll_meta/<n>/part-*.txt                            version n's commit record (JSON)
 
 A version becomes visible only when its commit record exists, and a commit
-record is written only after the data of that version is complete (Spark's
-output committer publishes a folder's files at job commit). Readers take the
+record is written only after the data and the file list of that version are
+complete (Spark's output committer publishes a folder's files at job commit).
+Listing versions reads only the small commit records; a version's file list
+is loaded when that version is read, so a table with thousands of versions
+never brings every file list to the driver. Readers take the
 highest committed version, so a reader never sees a half-written table and a
 failed writer leaves nothing visible. Two writers racing for the same version
 collide on the commit folder and the second one fails.
@@ -47,7 +51,7 @@ def _may_exist(path: str) -> bool:
 @dataclass
 class Commit:
     version: int
-    files: list[str]
+    files: list[str] | None    # None until loaded from the version's file list
     schema: T.StructType
     partition_by: list[str] = field(default_factory=list)
     meta: dict = field(default_factory=dict)
@@ -76,9 +80,12 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commit_dir(self, name: str, version: int) -> str:
+    def _files_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/tillroll_log/{version:0{_VERSION_WIDTH}d}"
 
+    def _commit_dir(self, name: str, version: int) -> str:
+        return f"{self.table_dir(name)}/tillroll_meta/{version:0{_VERSION_WIDTH}d}"
+
     def _data_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/tillroll_version={version}"
 
@@ -90,7 +97,7 @@ class TableStore:
         return list(self._commit_cache[name])
 
     def _read_commits(self, name: str) -> list[Commit]:
-        commit_root = f"{self.table_dir(name)}/tillroll_log"
+        commit_root = f"{self.table_dir(name)}/tillroll_meta"
         if not _may_exist(commit_root):
             return []
         try:
@@ -101,7 +108,7 @@ class TableStore:
         out = []
         for row in lines:
             rec = json.loads(row.value)
-            out.append(Commit(version=rec["version"], files=rec["files"],
+            out.append(Commit(version=rec["version"], files=None,
                               schema=T.StructType.fromJson(json.loads(rec["schema"])),
                               partition_by=rec.get("partition_by", []), meta=rec.get("meta", {})))
         return sorted(out, key=lambda c: c.version)
@@ -121,12 +128,20 @@ class TableStore:
         commit = commits[-1] if version is None else next(c for c in commits if c.version == version)
         return self._read_commit(name, commit)
 
+    def files(self, name: str, commit: Commit) -> list[str]:
+        """Data files of one version (read from its file list on first use)."""
+        if commit.files is None:
+            row = self.spark.read.text(self._files_dir(name, commit.version)).first()
+            commit.files = json.loads(row.value)["files"]
+        return commit.files
+
     def _read_commit(self, name: str, commit: Commit) -> DataFrame:
-        if not commit.files:
+        files = self.files(name, commit)
+        if not files:
             return self.spark.createDataFrame([], commit.schema)
         df = (self.spark.read.schema(self._file_schema(commit))
               .option("basePath", self.table_dir(name))
-              .parquet(*commit.files))
+              .parquet(*files))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in commit.schema.fields])
 
     @staticmethod
@@ -163,28 +178,31 @@ class TableStore:
         written = self._list_files(data_dir, df.schema)
         files = sorted(written)
         if append and previous is not None:
-            files = sorted(previous.files + files)
+            files = sorted(self.files(name, previous) + files)
         elif replace_partitions is not None and previous is not None:
             if previous.partition_by != partition_by:
                 raise ValueError("partition layout differs from the previous version")
             replaced = {self._partition_key(partition_by, r.asDict())
                         for r in replace_partitions.select(*partition_by).distinct().collect()}
-            kept = [f for f in previous.files
+            kept = [f for f in self.files(name, previous)
                     if self._partition_of_file(partition_by, f) not in replaced]
             files = sorted(kept + files)
         record = {
             "version": version,
-            "files": files,
             "schema": df.schema.json(),
             "partition_by": partition_by,
             "meta": {**(meta or {}), "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()},
         }
-        (self.spark.createDataFrame([(json.dumps(record),)], "value string")
-         .coalesce(1).write.mode("errorifexists").text(self._commit_dir(name, version)))
+        self._write_json(self._files_dir(name, version), {"version": version, "files": files})
+        self._write_json(self._commit_dir(name, version), record)
         self._commit_cache.setdefault(name, []).append(
             Commit(version=version, files=files, schema=df.schema, partition_by=partition_by, meta=record["meta"]))
         return version
 
+    def _write_json(self, path: str, record: dict) -> None:
+        (self.spark.createDataFrame([(json.dumps(record),)], "value string")
+         .coalesce(1).write.mode("errorifexists").text(path))
+
     def _list_files(self, data_dir: str, schema: T.StructType) -> list[str]:
         """Data files of a freshly written folder (a listing; no file is opened)."""
         if not _may_exist(data_dir):
