@@ -35,8 +35,15 @@ def build_session(master: str | None = None, app_name: str = "tillroll", **extra
 
 
 # Settings a job needs whatever session it is handed: calendar days and month
-# boundaries are UTC, and arithmetic errors raise instead of yielding NULL.
-JOB_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.ansi.enabled": "true"}
+# boundaries are UTC, arithmetic errors raise instead of yielding NULL, and
+# adaptive execution decides broadcast versus shuffle from measured sizes and
+# splits skewed join partitions.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
