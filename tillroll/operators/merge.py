@@ -10,6 +10,7 @@ driver and turned into a partition filter on the scan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,14 +92,23 @@ def month_filter(months: list) -> Column:
 
 
 def upsert_fact(store: TableStore, source: DataFrame, *, name: str = "fact_orders", meta: dict | None = None) -> int:
-    """Merge fact-shaped ``source`` rows into the fact table, rewriting only the touched months."""
+    """Merge fact-shaped ``source`` rows into the fact table, rewriting only the touched months.
+
+    The source (one row per changed key, far smaller than the fact) is used
+    twice, to find the touched months and to merge, so it is persisted for the
+    duration of the upsert; a lost block is recomputed from its lineage.
+    """
     spark = store.spark
-    target = store.read(name)
-    months = touched_months(target, source)
-    scoped = target.where(month_filter(months))
-    merged = merge_rows(scoped, source).withColumn(FACT_PARTITION, month_start("order_date"))
-    months_df = spark.createDataFrame([(m,) for m in months], f"{FACT_PARTITION} date")
-    return store.publish(name, merged, partition_by=[FACT_PARTITION], replace_partitions=months_df, meta=meta)
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        target = store.read(name)
+        months = touched_months(target, source)
+        scoped = target.where(month_filter(months))
+        merged = merge_rows(scoped, source).withColumn(FACT_PARTITION, month_start("order_date"))
+        months_df = spark.createDataFrame([(m,) for m in months], f"{FACT_PARTITION} date")
+        return store.publish(name, merged, partition_by=[FACT_PARTITION], replace_partitions=months_df, meta=meta)
+    finally:
+        source.unpersist()
 
 
 def append_after_latest(store: TableStore, inserted_lines: DataFrame, orders: DataFrame, *,
