@@ -39,11 +39,15 @@ from pyspark.sql import types as T
 _VERSION_WIDTH = 10
 
 
-def _may_exist(path: str) -> bool:
-    """Cheap existence test for local paths; other file systems are asked through Spark."""
+def _may_exist(path: str, local_default_fs: bool) -> bool:
+    """Cheap existence test for local paths; anything else may exist and is asked through Spark.
+
+    A path without a scheme is local only when the session runs on a local
+    master; on a cluster it resolves against the default (distributed) file system.
+    """
     if path.startswith("file:"):
-        path = path[len("file:"):]
-    elif "://" in path:
+        return os.path.exists(path[len("file:"):])
+    if "://" in path or not local_default_fs:
         return True
     return os.path.exists(path)
 
@@ -69,6 +73,7 @@ class TableStore:
         # stale view cannot overwrite anything: its version folder already
         # exists and the write fails.
         self._commit_cache: dict[str, list[Commit]] = {}
+        self._local_fs = spark.sparkContext.master.startswith("local")
 
     def refresh(self, name: str | None = None) -> None:
         if name is None:
@@ -98,7 +103,7 @@ class TableStore:
 
     def _read_commits(self, name: str) -> list[Commit]:
         commit_root = f"{self.table_dir(name)}/tillroll_meta"
-        if not _may_exist(commit_root):
+        if not _may_exist(commit_root, self._local_fs):
             return []
         try:
             lines = (self.spark.read.option("recursiveFileLookup", "true").text(commit_root)
@@ -205,7 +210,7 @@ class TableStore:
 
     def _list_files(self, data_dir: str, schema: T.StructType) -> list[str]:
         """Data files of a freshly written folder (a listing; no file is opened)."""
-        if not _may_exist(data_dir):
+        if not _may_exist(data_dir, self._local_fs):
             return []
         try:
             return list(self.spark.read.schema(schema).parquet(data_dir).inputFiles())
