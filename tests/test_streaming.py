@@ -164,9 +164,9 @@ def test_monthly_stream_split(spark, sf001, scratch):
     raw = load_raw(spark, sf001)
     store = TableStore(spark, f"{scratch}/lake")
     files = split_feed(spark, table_path(sf001, "order_item_changes"), 3, scratch, by="change_seq")
-    arrive(files, f"{scratch}/inbox")
-    monthly_revenue.start(store, f"{scratch}/inbox", raw.orders, f"{scratch}/ckpt",
-                          max_files_per_trigger=1).awaitTermination()
+    for f in files:  # files land one at a time, in sequence order; each run resumes the checkpoint
+        arrive([f], f"{scratch}/inbox")
+        monthly_revenue.start(store, f"{scratch}/inbox", raw.orders, f"{scratch}/ckpt").awaitTermination()
     got = {r.month: r for r in store.read(monthly_revenue.TABLE).collect()}
     _, expected = run_sql(sf001, MONTHLY_NEW_REVENUE_SQL)
     assert set(got) == {e[0] for e in expected}
