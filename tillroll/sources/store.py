@@ -3,8 +3,8 @@
 A table lives in one folder::
 
     <table>/tillroll_version=<n>/[<partition>=<value>/]part-*.parquet   data written by version n
-    <table>/tillroll_log/<n>/part-*.txt                             version n's file list (JSON)
-    <table>/tillroll_meta/<n>/part-*.txt                            version n's commit record (JSON)
+    <table>/tillroll_commit/<n>/kind=files/part-*.txt               version n's file list (JSON)
+    <table>/tillroll_commit/<n>/kind=meta/part-*.txt                version n's commit record (JSON)
 
 A version becomes visible only when its commit record exists, and a commit
 record is written only after the data and the file list of that version are
@@ -85,11 +85,11 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _files_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/tillroll_log/{version:0{_VERSION_WIDTH}d}"
-
     def _commit_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/tillroll_meta/{version:0{_VERSION_WIDTH}d}"
+        return f"{self.table_dir(name)}/tillroll_commit/{version:0{_VERSION_WIDTH}d}"
+
+    def _files_dir(self, name: str, version: int) -> str:
+        return f"{self._commit_dir(name, version)}/kind=files"
 
     def _data_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/tillroll_version={version}"
@@ -102,12 +102,11 @@ class TableStore:
         return list(self._commit_cache[name])
 
     def _read_commits(self, name: str) -> list[Commit]:
-        commit_root = f"{self.table_dir(name)}/tillroll_meta"
+        commit_root = f"{self.table_dir(name)}/tillroll_commit"
         if not _may_exist(commit_root, self._local_fs):
             return []
         try:
-            lines = (self.spark.read.option("recursiveFileLookup", "true").text(commit_root)
-                     .select("value").collect())
+            lines = self.spark.read.text(f"{commit_root}/*/kind=meta").select("value").collect()
         except AnalysisException:
             return []
         out = []
@@ -198,16 +197,15 @@ class TableStore:
             "partition_by": partition_by,
             "meta": {**(meta or {}), "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()},
         }
-        self._write_json(self._files_dir(name, version), {"version": version, "files": files})
-        self._write_json(self._commit_dir(name, version), record)
+        # One write job publishes both records; the version becomes visible when it commits.
+        (self.spark.createDataFrame(
+            [("files", json.dumps({"version": version, "files": files})), ("meta", json.dumps(record))],
+            "kind string, value string")
+         .repartition(1).write.mode("errorifexists").partitionBy("kind").text(self._commit_dir(name, version)))
         self._commit_cache.setdefault(name, []).append(
             Commit(version=version, files=files, schema=df.schema, partition_by=partition_by, meta=record["meta"]))
         return version
 
-    def _write_json(self, path: str, record: dict) -> None:
-        (self.spark.createDataFrame([(json.dumps(record),)], "value string")
-         .coalesce(1).write.mode("errorifexists").text(path))
-
     def _list_files(self, data_dir: str, schema: T.StructType) -> list[str]:
         """Data files of a freshly written folder (a listing; no file is opened)."""
         if not _may_exist(data_dir, self._local_fs):
