@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.chunk_dedup import remove_repeated_chunks
+from tillroll.llm.decontaminate import find_leaks
+from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -18,3 +21,22 @@ def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     return remove_repeated_strings(docs, width=100).select(
         "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where benchmark passages stand in documents, exact or slightly edited."""
+    return find_leaks(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def repeated_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document once passages seen earlier are removed."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_repeated_chunks(docs).select(
+        "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "removed"
+    )
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of each document."""
+    groups = near_duplicates(read(spark, source_dir, "documents"), words=3, max_bits=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

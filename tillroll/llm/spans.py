@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEYED = "place long, tag int, bytes binary"
-PIECES = "key long, check long, place long, tag int, begin int, end int, state byte"
+PIECES = "key long, check long, place long, tag int, at int, begin int, end int, state byte"
 ASK, MANY, OPEN, SETTLED = range(4)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Columns ``doc`` (the whole row), ``place`` and ``tag`` (its identity) and ``bytes`` (UTF-8; null is empty).
+    """Columns ``doc`` (the whole row), ``place`` and ``tag`` (its identity), ``at`` (0) and ``bytes`` (UTF-8; null is empty).
 
     ``place`` orders documents by ``doc_id``; rows without one come first, ordered by a hash of
     their text. ``tag`` tells apart different texts that share an id. Rows that repeat both
@@ -33,6 +32,7 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.struct("*").alias("doc"),
         F.coalesce(F.col("doc_id").cast("long"), nameless).alias("place"),
         text_hash.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("tag"),
+        F.lit(0).alias("at"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"),
     )
 
@@ -46,14 +46,16 @@ def batch_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Pieces:
-    """Pieces found in one batch of documents, in numpy columns."""
+    """Pieces found in one batch of texts, in numpy columns.
+
+    A text is a document, or the part of one that starts ``at`` some byte.
+    """
 
     def __init__(self, batch: pa.RecordBatch, text: np.ndarray, begin: np.ndarray, end: np.ndarray, key: np.ndarray, check: np.ndarray):
-        self.place = batch.column("place").to_numpy()
-        self.tag = batch.column("tag").to_numpy()
-        order = np.lexsort((self.tag, self.place))
+        self.place, self.tag, self.at = (batch.column(name).to_numpy() for name in ("place", "tag", "at"))
+        order = np.lexsort((self.at, self.tag, self.place))
         new = np.ones(len(order), dtype=bool)
-        new[1:] = (np.diff(self.place[order]) != 0) | (np.diff(self.tag[order]) != 0)
+        new[1:] = (np.diff(self.place[order]) != 0) | (np.diff(self.tag[order]) != 0) | (np.diff(self.at[order]) != 0)
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.cumsum(new)
         once = np.zeros(len(order), dtype=bool)
@@ -86,8 +88,18 @@ class Pieces:
         states = np.concatenate([state[alone], np.full(len(heads), SETTLED)]).astype(np.int8)
         # Rows that need no comparison get a key of their own, so they spread evenly.
         key = np.where(states >= OPEN, self.check[rows] ^ (self.begin[rows] + self.place[self.text[rows]]).astype(np.uint64), self.key[rows])
-        columns = [key.view(np.int64), self.check[rows].view(np.int64), self.place[self.text[rows]], self.tag[self.text[rows]], self.begin[rows].astype(np.int32), ends.astype(np.int32), states]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "check", "place", "tag", "begin", "end", "state"])
+        text, at = self.text[rows], self.at[self.text[rows]]
+        columns = {
+            "key": key.view(np.int64),
+            "check": self.check[rows].view(np.int64),
+            "place": self.place[text],
+            "tag": self.tag[text],
+            "at": at,
+            "begin": (at + self.begin[rows]).astype(np.int32),
+            "end": (at + ends).astype(np.int32),
+            "state": states,
+        }
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
 
 
 def is_repeat() -> Column:
@@ -101,9 +113,9 @@ def repeated(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("again", is_repeat()).where("again").select("place", "tag", "begin", "end")
 
 
-def by_document(pieces: DataFrame) -> DataFrame:
-    """The pieces of each document as one list."""
-    return pieces.groupBy("place", "tag").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+def by_text(pieces: DataFrame, *identity: str) -> DataFrame:
+    """The pieces of each text as one list."""
+    return pieces.groupBy(*identity).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def merged(spans, gap: int = 0) -> list[tuple[int, int]]:
@@ -146,7 +158,7 @@ def cut(docs: DataFrame, pieces: DataFrame, least: int = 1, on_characters: bool
             removed.append(runs)
         return pd.DataFrame({"kept": kept, "removed": removed})
 
-    found = docs.join(by_document(pieces), ["place", "tag"], "left")
+    found = docs.join(by_text(pieces, "place", "tag"), ["place", "tag"], "left")
     found = found.withColumn("cut", without(F.when(F.col("spans").isNotNull(), F.col("bytes")), F.col("spans")))
     n_bytes = F.length("bytes").cast("long")
     kept = F.coalesce("cut.kept", "bytes")

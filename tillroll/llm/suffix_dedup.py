@@ -1,21 +1,22 @@
 """Removal of every byte covered by a string that occurs earlier in the corpus.
 
 Equal strings of ``width`` bytes are found by sorting suffixes only that deep, most
-significant digit first:
-
-1. The first digit of a suffix is the smallest hash among the ``GRAM``-byte strings in its
-   first ``width`` bytes. Neighbouring suffixes share it, so a whole run of them (a cell, some 35
-   suffixes) is one row of the first pass. Equal suffixes always have equal digits.
-2. The second digit is the content that the cell spans. Cells with equal content repeat as a
-   whole, and every later one is removed. A cell whose first digit nobody shares holds no
-   repeat and leaves the sort.
-3. What is left are the edges of repeated passages. Their suffixes are compared one by one over
-   all ``width`` bytes; equal groups are exactly the repeated strings.
+significant digit first. The digit of a pass is the smallest hash among the strings of some length
+``depth`` within the first ``width`` bytes of a suffix; equal suffixes have equal digits at every depth.
+Neighbouring suffixes mostly share a digit, so a run of them (a cell) is one row of the pass:
+
+* Cells that span equal content repeat as a whole, and every later one is removed.
+* A cell whose digit no other cell has holds no repeat and leaves the sort.
+* Suffixes in the other cells, at the edges of repeated passages, go on to the next, longer depth.
+
+The last pass compares what is left over all ``width`` bytes, one suffix a row; its equal groups are
+exactly the repeated strings that no earlier pass has settled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from tillroll.llm.rolling import SpanHash, sliding_min
 from tillroll.llm.storage import stored
 
 GRAM = 32
+TEXTS = "place long, tag int, at int, bytes binary"
+TEXT_TYPES = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
 BLOCK = 1 << 19
 
 
@@ -81,47 +84,56 @@ def _cells(width: int, gram: int):
     return run
 
 
-def windows_of(data: np.ndarray, offsets: np.ndarray, cells: list, width: int):
-    """All suffixes in the given cells: text, begin and a 128-bit hash of their first ``width`` bytes."""
-    found = []
-    for text, own in enumerate(cells):
-        for begin, end in spans.merged(own):
-            for at in range(begin, end - width + 1, BLOCK):
-                starts = np.arange(min(BLOCK, end - width + 1 - at))
-                piece = data[offsets[text] + at : offsets[text] + at + len(starts) + width - 1]
-                found.append((np.full(len(starts), text), at + starts, SpanHash(piece).every(width), SpanHash(piece, lane=1).every(width)))
-    return [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, dtype=k) for k in (np.int64, np.int64, np.uint64, np.uint64)]
-
+def _strings(width: int):
+    """All suffixes of the texts, keyed by 128 bits for their first ``width`` bytes, a block at a time."""
 
-def _windows(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = spans.batch_arrays(batch)
-            text, begin, key, check = windows_of(data, offsets, batch.column("spans").to_pylist(), width)
-            pieces = spans.Pieces(batch, text, begin, begin + width, key, check)
-            yield pieces.rows(pieces.repeats(), np.zeros(len(pieces.begin)))
+            for first in range(0, len(data), BLOCK):
+                piece = data[first : first + BLOCK + width - 1]
+                keys, checks = SpanHash(piece).every(width), SpanHash(piece, lane=1).every(width)
+                at = first + np.arange(len(keys))
+                text = np.searchsorted(offsets, at, side="right") - 1
+                inside = at + width <= offsets[text + 1]
+                text, begin = text[inside], (at - offsets[text])[inside]
+                pieces = spans.Pieces(batch, text, begin, begin + width, keys[inside], checks[inside])
+                yield pieces.rows(pieces.repeats(), np.full(len(begin), spans.ASK))
 
     return run
 
 
+def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed spans of the texts, as texts of their own."""
+    for batch in batches:
+        columns = zip(*(batch.column(name).to_pylist() for name in ("place", "tag", "at", "bytes", "spans")))
+        rows = [(place, tag, begin, text[begin - at : end - at]) for place, tag, at, text, own in columns for begin, end in spans.merged(own)]
+        yield pa.RecordBatch.from_arrays([pa.array(x, type=t) for x, t in zip(zip(*rows) if rows else [[]] * 4, TEXT_TYPES)], names=["place", "tag", "at", "bytes"])
+
+
 def remove_repeated_strings(docs: DataFrame, width: int = 100, gram: int = GRAM) -> DataFrame:
     """Remove each byte that lies in a ``width``-byte string which also starts earlier in the corpus.
 
     Texts are compared as UTF-8 bytes, within and across documents but never over the end of one.
     Earlier means a smaller ``doc_id``, or an earlier start in the same document; strings are judged
-    on the input, not on what is left of it.
+    on the input, not on what is left of it. ``gram`` is the depth of the first pass.
 
     Returns all columns of ``docs`` and ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
     and ``removed`` (maximal runs). Null and empty texts return empty bytes; texts shorter than
     ``width`` return whole. Rows without ``doc_id`` count as earliest. Rows that repeat id and text
     are one document and share its result. An input column named like a result is replaced.
     """
-    keyed = spans.keyed(docs).repartition("place", "tag")
-    cells = spans.keyed(docs).select("place", "tag", "bytes").mapInArrow(_cells(width, gram), spans.PIECES)
+    identity = ["place", "tag", "at"]
+    texts, found = spans.keyed(docs).select(*identity, "bytes"), []
     whole = Window.partitionBy("key")
     several = (F.min("check").over(whole) != F.max("check").over(whole)) | (F.max("state").over(whole) == spans.MANY)
-    cells = cells.withColumn("several", several).withColumn("again", spans.is_repeat())
-    cells = stored(cells.where(F.expr(f"again or several or state = {spans.OPEN}")).select("place", "tag", "begin", "end", "again"))
-    edges = keyed.join(spans.by_document(cells.where("not again")), ["place", "tag"])
-    windows = edges.select("place", "tag", "bytes", "spans").mapInArrow(_windows(width), spans.PIECES)
-    return spans.cut(keyed, cells.where("again").drop("again").union(spans.repeated(windows)))
+    for depth in (gram, gram + (width - gram) // 2, gram + (width - gram) * 4 // 5):
+        cells = texts.mapInArrow(_cells(width, depth), spans.PIECES)
+        cells = cells.withColumn("several", several).withColumn("again", spans.is_repeat())
+        cells = stored(cells.where(F.expr(f"again or several or state = {spans.OPEN}")).select(*identity, "begin", "end", "again"))
+        found.append(cells.where("again"))
+        edges = texts.join(spans.by_text(cells.where("not again"), *identity), identity)
+        texts = stored(edges.mapInArrow(_fragments, TEXTS))
+    found.append(spans.repeated(texts.mapInArrow(_strings(width), spans.PIECES)))
+    pieces = reduce(DataFrame.union, (f.select("place", "tag", "begin", "end") for f in found))
+    return spans.cut(spans.keyed(docs), pieces)
