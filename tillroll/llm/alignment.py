@@ -13,6 +13,7 @@ from tillroll.llm.rolling import SpanHash, blocks
 
 BLOCK = 1 << 21
 FILTER_BITS = 22
+CANDIDATES = 4096
 FOLD = np.zeros(256, dtype=np.uint8)
 for _byte in range(256):
     if _byte >= 128 or chr(_byte).isalnum():
@@ -115,3 +116,28 @@ def align(texts: Folded, index: PassageIndex, text: np.ndarray, window: np.ndarr
             ends[done] = start[done] + i + 1 + shift - slack
     begins = np.maximum(start + best % edit - slack, low[:, 0])
     return best // edit, begins, np.minimum(ends, high[:, 0])
+
+
+def find_windows(texts: Folded, index: PassageIndex, least: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Windows aligned within their edit budgets: text, window, begin, end (bytes of the text), edits.
+
+    A window is aligned where a band of diagonals has at least ``least`` (by window) of its q-grams. Bands are
+    twice as wide as an alignment within budget can spread, and overlap by half, so one holds all of it.
+    """
+    text, window, start = index.hits(texts)
+    if not len(text):
+        return []
+    stride = int(index.budget.max()) + 1
+    first = start.min()
+    band = (start - first) // stride + 1
+    bands, windows = int(band.max()) + 1, len(index.patterns)
+    keys = (text * bands + band) * windows + window
+    keys, counts = np.unique(np.concatenate([keys, keys - windows]), return_counts=True)
+    keys = keys[counts >= least[keys % windows]]
+    window, band, text = keys % windows, keys // windows % bands, keys // windows // bands
+    found = []
+    for some in np.split(np.arange(len(keys)), range(CANDIDATES, len(keys), CANDIDATES)):
+        edits, begins, ends = align(texts, index, text[some], window[some], first + band[some] * stride, 2 * stride)
+        for i in np.flatnonzero((edits <= index.budget[window[some]]) & (ends > begins)):
+            found.append((int(text[some][i]), int(window[some][i]), *texts.original(text[some][i], begins[i], ends[i]), int(edits[i])))
+    return found

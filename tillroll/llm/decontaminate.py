@@ -15,12 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.alignment import Folded, PassageIndex, align, folded_blocks
+from tillroll.llm.alignment import Folded, PassageIndex, find_windows, folded_blocks
 from tillroll.llm.storage import stored
 
-Q = 12
+Q = 10
 WINDOW = 100
-ERROR_RATE = 0.06
+ERROR_RATE = 0.08
 BENCHMARK_BLOCK = 4 << 20
 LEAKS = "array<struct<item_id:long,begin:int,end:int,edits:int>>"
 
@@ -32,23 +32,9 @@ def _index(passages: tuple[bytes, ...]) -> PassageIndex:
 
 def leaks_in(texts: Folded, index: PassageIndex) -> list[tuple[int, int, int, int, int]]:
     """Windows found within their edit budget: text, passage, begin, end (bytes of the text), edits."""
-    text, window, start = index.hits(texts)
-    if not len(text):
-        return []
-    stride = int(index.budget.max()) + 1
-    first = start.min()
-    band = (start - first) // stride + 1
-    bands, windows = int(band.max()) + 1, len(index.patterns)
-    keys = (text * bands + band) * windows + window
-    keys, counts = np.unique(np.concatenate([keys, keys - windows]), return_counts=True)
-    window = keys % windows
-    bound = index.length[window] - index.q + 1 - index.budget[window] * index.q
-    keys = keys[counts >= np.maximum(bound, 1)]
-    window, band, text = keys % windows, keys // windows % bands, keys // windows // bands
-    middle = first + band * stride
-    edits, begins, ends = align(texts, index, text, window, middle, 2 * stride)
-    good = np.flatnonzero((edits <= index.budget[window]) & (ends > begins))
-    return [(int(text[i]), int(index.owner[window[i]]), *texts.original(text[i], begins[i], ends[i]), int(edits[i])) for i in good]
+    shared = index.length - index.q + 1 - index.budget * index.q
+    found = find_windows(texts, index, np.maximum(shared, 1))
+    return [(text, int(index.owner[window]), begin, end, edits) for text, window, begin, end, edits in found]
 
 
 def _joined(found: list[tuple[int, int, int, int, int]], ids: list) -> list[dict]:
@@ -93,8 +79,8 @@ def _blocks(benchmark: DataFrame):
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each passage of ``benchmark`` (``item_id``, ``text``) found in ``docs`` (``doc_id``, ``text``).
 
-    A leak is a window of up to 100 letters and digits, or a whole shorter item of 12 at least, with at most
-    6 edits in 100. Returns ``doc_id``, ``item_id``, ``begin``, ``end`` (bytes of the text) and ``edits``, one
+    A leak is a window of up to 100 letters and digits, or a whole shorter item of 10 at least, with at most
+    8 edits in 100. Returns ``doc_id``, ``item_id``, ``begin``, ``end`` (bytes of the text) and ``edits``, one
     row for each place. Null and empty texts have no leaks, repeated documents have the same ones.
     """
     found = None

@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.chunk_dedup import remove_repeated_chunks
 from tillroll.llm.decontaminate import find_leaks
+from tillroll.llm.language import identify_languages, learn_languages
+from tillroll.llm.licenses import find_licenses
+from tillroll.llm.mixing import mix
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.suffix_dedup import remove_repeated_strings
+from tillroll.llm.toxicity import learn_toxicity, toxicity_column
+from tillroll.llm.url_filter import judge_urls
+from tillroll.llm.vector_search import top_products
+
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+# Shares of tokens wanted by kind of document and language; sources of one language count alike.
+MIX_WEIGHTS = {
+    "kind": {"snippet": 0.1, "article": 0.5, "long read": 0.4},
+    "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "*": 0.02},
+}
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,3 +60,58 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     groups = near_duplicates(read(spark, source_dir, "documents"), words=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of four fifths of them."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(5, 0)
+    machine = learn_toxicity(docs, read(spark, source_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_column(F.col("text"), machine).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of each document, learned from the labels of two thirds of them."""
+    docs = read(spark, source_dir, "documents")
+    held_out = in_fold(3, 1)
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document falls into a fold by the CRC-32 of its id as text (an absent id counts as empty text)."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == fold
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every 50th vector."""
+    return top_products(read(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def document_kind() -> Column:
+    length = F.length("text")
+    return F.when(length < 1000, "snippet").when(length < 8000, "article").otherwise("long read")
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """Documents chosen so that tokens follow ``MIX_WEIGHTS``, as many tokens as there are."""
+    levels = {"kind": document_kind(), "lang": F.col("lang"), "source": F.col("source")}
+    return mix(docs, levels, MIX_WEIGHTS, share=1.0, most_epochs=4, seed=1)
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document is read for the wanted mix of kinds, languages and sources."""
+    chosen = mixed(read(spark, source_dir, "documents").select("doc_id", "text", "lang", "source"))
+    return chosen.select("doc_id", document_kind().alias("kind"), "lang", "source", "copies")
+
+
+def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License texts that stand in documents."""
+    return find_licenses(read(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page may be used, by its URL. Quality labels carry the numbers of the pages they were given to."""
+    labels = read(spark, source_dir, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
+    return judge_urls(read(spark, source_dir, "pages"), URL_RULES, labels)

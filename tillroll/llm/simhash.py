@@ -89,7 +89,9 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     if (near, far) == (1, 2):  # of three differing bits, two lie in the same half
         rest = [m for m in rest if m & 0xFFFFFFFF == 0 or m & ~0xFFFFFFFF == 0]
     flips = F.explode(F.array(*(F.struct(F.lit(m).alias("mask"), F.lit(m in set(close)).alias("close")) for m in [*close, *rest])))
-    balls = _with_company(prints, near).select("print", flips.alias("flip"))
+    # Few fingerprints have company, but each grows to a ball, so they are spread before that.
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    balls = _with_company(prints, near).repartition(spread, "print").select("print", flips.alias("flip"))
     balls = balls.select("print", F.col("print").bitwiseXOR(F.col("flip.mask")).alias("value"), F.col("flip.close").alias("close"))
     # Fingerprints are distinct, so a value is met by no more of them than its ball holds.
     met = balls.groupBy("value").agg(F.min(F.when(F.col("close"), F.col("print"))).alias("a"), F.collect_list("print").alias("all"))
@@ -101,7 +103,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
 
     Returns for each row of ``docs`` (``doc_id``, ``text``; other columns are not read): ``doc_id``,
     ``place`` and ``tag`` (the row's identity as in :mod:`tillroll.llm.spans`), ``fingerprint``
-    (signed long) and ``component_id``, the smallest ``doc_id`` of its group. Texts that are null, empty or
+    (signed long), ``root`` (one fingerprint of its group) and ``component_id``, the smallest ``doc_id`` of its group. Texts that are null, empty or
     blank have fingerprint 0 and are linked like others. A group in which no row has an id gets null.
     """
     keyed = spans.keyed(docs.select("doc_id", "text"))
@@ -110,5 +112,12 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     roots = components(links(classes.select("print"), max_bits)).select(F.col("a").alias("print"), F.col("b").alias("root"))
     rooted = classes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    member = rooted.join(groups, "root").select(F.col("print").alias("fingerprint"), "component_id")
-    return prints.join(member, "fingerprint").select("doc_id", "place", "tag", "fingerprint", "component_id")
+    member = rooted.join(groups, "root").select(F.col("print").alias("fingerprint"), "root", "component_id")
+    return prints.join(member, "fingerprint").select("doc_id", "place", "tag", "fingerprint", "root", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of each group of near-duplicate documents: that of the smallest ``doc_id``, with all its columns."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "place", "tag")).alias("first")
+    kept = near_duplicates(docs, words, max_bits).groupBy("root").agg(first).select("first.place", "first.tag")
+    return spans.keyed(docs).join(kept, ["place", "tag"]).dropDuplicates(["place", "tag"]).select("doc.*")

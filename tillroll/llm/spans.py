@@ -119,7 +119,7 @@ def by_text(pieces: DataFrame, *identity: str) -> DataFrame:
 
 
 def merged(spans, gap: int = 0) -> list[tuple[int, int]]:
-    """Overlapping or touching spans joined, in order."""
+    """Spans joined, in order, where the next one begins at most ``gap`` after the end of the one before."""
     out: list[tuple[int, int]] = []
     for begin, end in sorted((s["begin"], s["end"]) for s in spans):
         if out and begin <= out[-1][1] + gap:

@@ -103,12 +103,16 @@ def _strings(width: int):
     return run
 
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The listed spans of the texts, as texts of their own."""
-    for batch in batches:
-        columns = zip(*(batch.column(name).to_pylist() for name in ("place", "tag", "at", "bytes", "spans")))
-        rows = [(place, tag, begin, text[begin - at : end - at]) for place, tag, at, text, own in columns for begin, end in spans.merged(own)]
-        yield pa.RecordBatch.from_arrays([pa.array(x, type=t) for x, t in zip(zip(*rows) if rows else [[]] * 4, TEXT_TYPES)], names=["place", "tag", "at", "bytes"])
+def _fragments(width: int):
+    """The listed cells as texts of their own. Only cells whose suffixes follow one another are joined."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = zip(*(batch.column(name).to_pylist() for name in ("place", "tag", "at", "bytes", "spans")))
+            rows = [(place, tag, begin, text[begin - at : end - at]) for place, tag, at, text, own in columns for begin, end in spans.merged(own, 1 - width)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, type=t) for x, t in zip(zip(*rows) if rows else [[]] * 4, TEXT_TYPES)], names=["place", "tag", "at", "bytes"])
+
+    return run
 
 
 def remove_repeated_strings(docs: DataFrame, width: int = 100, gram: int = GRAM) -> DataFrame:
@@ -133,7 +137,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100, gram: int = GRAM)
         cells = stored(cells.where(F.expr(f"again or several or state = {spans.OPEN}")).select(*identity, "begin", "end", "again"))
         found.append(cells.where("again"))
         edges = texts.join(spans.by_text(cells.where("not again"), *identity), identity)
-        texts = stored(edges.mapInArrow(_fragments, TEXTS))
+        texts = stored(edges.mapInArrow(_fragments(width), TEXTS))
     found.append(spans.repeated(texts.mapInArrow(_strings(width), spans.PIECES)))
     pieces = reduce(DataFrame.union, (f.select("place", "tag", "begin", "end") for f in found))
     return spans.cut(spans.keyed(docs), pieces)
