@@ -11,6 +11,7 @@ import pytest
 
 from conftest import D, day, write_tables
 from tillroll import jobs
+from tillroll.operators.changes import latest_per_key
 from tillroll.plans import elt
 from tillroll.plans.quality import DataTestsFailed
 from tillroll.sources.store import TableStore
@@ -35,7 +36,7 @@ def test_batch_on_clean_input_writes_everything(spark, tmp_path):
     counts = dict(map(tuple, elt.run_batch(store, load_raw(spark, folder)).collect()))
     assert counts == {"dim_customers": 2, "dim_products": 2, "fact_orders": 3, "sales_summary": 3,
                       "data_tests": 14, "monthly_revenue": 3, "revenue_forecast": 3}
-    header = open(next((tmp_path / "lake" / "forecasts" / "revenue_forecast").glob("part-*.csv"))).readline()
+    header = open(next((tmp_path / "lake" / "forecasts" / "1" / "revenue_forecast").glob("part-*.csv"))).readline()
     assert header.strip() == "MONTH,predicted_revenue"
 
 
@@ -56,7 +57,10 @@ def test_audit_rows_count_what_each_stream_read(spark, sf001):
     item = audit["order_item_changes"]
     assert item.rows_read == changes.count()
     assert item.max_change_seq == changes.agg({"change_seq": "max"}).first()[0]
-    assert item.rows_applied == changes.select("order_item_id").distinct().count()
+    orders = load_raw(spark, sf001).orders.select("order_id").distinct()
+    latest = latest_per_key(changes, "order_item_id", "change_seq", ["change_seq", "op", "order_id"])
+    assert item.rows_applied == latest.where("op = 'D'").count() + latest.where("op <> 'D'").join(orders, "order_id").count()
     cust = audit["customer_updates"]
     assert cust.rows_read == updates.count()
+    assert cust.rows_applied == updates.select("update_id").distinct().count()
     assert cust.max_change_seq == updates.agg({"update_id": "max"}).first()[0]

@@ -69,3 +69,15 @@ def test_literal_lines(spark, tmp_path):
     assert {k for k, v in status.items() if v[0] == "rejected"} == {"f2.csv", "f3.csv", "f4.csv", "f5.csv", "f6.csv"}
     first_bad = {r.file_path: r.first_bad_line for r in landing.load_dataset(lines, "products").rejected.collect()}
     assert first_bad == {"f2.csv": 2, "f3.csv": 2, "f4.csv": 2, "f5.csv": 2}
+
+
+def test_wide_lines_and_long_fields(spark, tmp_path):
+    names = [f"extra_{i}" for i in range(40)] + ["product_id", "product_name", "price"]
+    long_text = "a,b" * 50_000
+    rows = [("wide.csv", "products", 1, ",".join(names)),
+            ("wide.csv", "products", 2, "," * 40 + f'7,"{long_text}",1.50'),
+            ("wide.csv", "products", 3, "," * 40 + '8,"' + '""' * 5_000 + '",2.50')]
+    lines = read_table(spark, write_tables(tmp_path, landing_lines=rows), "landing_lines")
+    loaded = {r.product_id: (r.product_name, float(r.price)) for r in landing.load_dataset(lines, "products").rows.collect()}
+    assert loaded == {7: (long_text, 1.5), 8: ('"' * 5_000, 2.5)}
+    assert landing.load_validation(lines).first().loaded_rows == 2

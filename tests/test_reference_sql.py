@@ -7,7 +7,7 @@ import pytest
 from duck import assert_same
 from tillroll import jobs
 from tillroll.operators import changes_sql
-from tillroll.plans import dashboard_sql, forecast_sql, marts_sql, quality_sql, timeseries_sql
+from tillroll.plans import clean_sql, dashboard_sql, forecast_sql, marts_sql, quality_sql, timeseries_sql
 
 CASES = [
     (jobs.order_detail, dashboard_sql.ORDER_DETAIL_SQL),
@@ -91,9 +91,9 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 ODD_CASES = [c for c in CASES if c[0] not in (jobs.merge_fact_orders, jobs.scheduled_refresh_fact)]
 
 
-@pytest.mark.parametrize("job,sql", ODD_CASES[:37], ids=[c[0].__name__ for c in ODD_CASES[:37]])
-def test_dashboard_on_odd_rows(spark, data_root, job, sql):
-    """The dashboard answers on the small copy with NULLs, repeated rows and repeated keys."""
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_matches_on_odd_rows(spark, data_root, job, sql):
+    """The small copy of the tables has NULLs, repeated rows and repeated keys."""
     assert_same(job(spark, f"{data_root}/odd"), f"{data_root}/odd", sql)
 
 

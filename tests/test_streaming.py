@@ -9,13 +9,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from duck import assert_same, bag
+from duck import assert_same, bag, run_sql
+from tillroll import jobs
 from tillroll.operators import changes_sql, scd2
 from tillroll.plans import marts
 from tillroll.sources import landing
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw, read_table, table_path
-from tillroll.streaming import customer_history, daily_revenue, fact_upsert, ingest
+from tillroll.streaming import common, customer_history, daily_revenue, fact_upsert, ingest, monthly_revenue
 
 
 def split_feed(spark, path: str, parts: int, folder: str, by: str | None = None) -> list[str]:
@@ -48,14 +49,10 @@ def test_upsert_stream_split_and_restart(spark, sf001, scratch):
     files = split_feed(spark, table_path(sf001, "order_item_changes"), 4, scratch)
     inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
     arrive(files[:2], inbox)
-    fact_upsert.start(store, inbox, lambda: raw.orders, ckpt, max_files_per_trigger=1,
-                      compact_every=2).awaitTermination()
+    fact_upsert.start(store, inbox, lambda: raw.orders, ckpt, max_files_per_trigger=1).awaitTermination()
     arrive(files[2:], inbox)  # restart on the same checkpoint after more files landed
-    fact_upsert.start(store, inbox, lambda: raw.orders, ckpt, max_files_per_trigger=1,
-                      compact_every=2).awaitTermination()
-    assert any(c.meta.get("stream", "").endswith(":compact") for c in store.commits(fact_upsert.CHANGE_LOG))
-    batches = [c.meta.get("batch_id") for c in store.commits("fact_orders") if "batch_id" in c.meta]
-    assert batches == [0, 1, 2, 3]
+    fact_upsert.start(store, inbox, lambda: raw.orders, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert [c.streams.get(fact_upsert.STREAM) for c in store.commits("fact_orders")] == [None, 0, 1, 2, 3]
     assert_same(marts.read_fact(store), sf001, changes_sql.STREAM_UPSERT_FACT_SQL)
 
 
@@ -68,7 +65,25 @@ def test_upsert_replayed_batch_changes_nothing(spark, sf001, scratch):
     once = bag(marts.read_fact(store).collect())
     fact_upsert.apply_item_changes(store, feed, raw.orders, 0)
     assert bag(marts.read_fact(store).collect()) == once
-    assert len(store.commits(fact_upsert.CHANGE_LOG)) == 1
+    assert store.read(common.AUDIT_TABLE).count() == 1
+
+
+def test_a_batch_with_one_key_rewrites_one_bucket(spark, sf001, scratch):
+    raw = load_raw(spark, sf001)
+    store = TableStore(spark, f"{scratch}/lake")
+    fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
+    feed = read_table(spark, sf001, "order_item_changes")
+    first = feed.where("op = 'U'").limit(1).persist()
+    before = set(store.latest("fact_orders").folders)
+    fact_upsert.apply_item_changes(store, first, raw.orders, 0)
+    after = set(store.latest("fact_orders").folders)
+    assert len(before - after) == 1 and len(after - before) <= 1
+    updates = read_table(spark, sf001, "customer_updates")
+    customer_history.apply_batch(store, updates, 0)
+    before = set(store.latest(customer_history.HISTORY).folders)
+    customer_history.apply_batch(store, updates.limit(1), 1)
+    after = set(store.latest(customer_history.HISTORY).folders)
+    assert len(before - after) == len(after - before) == 1
 
 
 def test_daily_stream_split_equals_whole(spark, sf001, scratch):
@@ -76,7 +91,7 @@ def test_daily_stream_split_equals_whole(spark, sf001, scratch):
     files = split_feed(spark, table_path(sf001, "order_item_changes"), 5, scratch)
     arrive(files, f"{scratch}/inbox")
     daily_revenue.start(store, f"{scratch}/inbox", f"{scratch}/ckpt", max_files_per_trigger=1).awaitTermination()
-    assert_same(store.read(daily_revenue.DAILY), sf001, changes_sql.STREAM_DAILY_REVENUE_SQL)
+    assert_same(daily_revenue.DAILY.read(store), sf001, changes_sql.STREAM_DAILY_REVENUE_SQL)
 
 
 def test_customer_history_stream_with_late_changes(spark, sf001, scratch):
@@ -100,19 +115,53 @@ def test_ingest_stream_lines_of_a_file_in_several_batches(spark, sf001, scratch)
     assert decided.count() == decided.select("file_path").distinct().count()
 
 
-def test_ingest_settles_quiet_files_when_asked(spark, sf001, scratch):
-    store = TableStore(spark, f"{scratch}/lake")
-    lines = read_table(spark, sf001, "landing_lines")
+@pytest.mark.parametrize("crash_at", [ingest.DECIDED, ingest.RAW, ingest.REJECTED, ingest.WAITING])
+def test_ingest_completes_after_a_crash(spark, sf0001, scratch, monkeypatch, crash_at):
+    lines = read_table(spark, sf0001, "landing_lines")
     files = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
     first, second = lines.where(F.col("file_path").isin(files[::2])), lines.where(F.col("file_path").isin(files[1::2]))
-    ingest.apply_batch(store, first, 0, settle_batches=1)
-    ingest.apply_batch(store, second, 1, settle_batches=1)   # first files are now quiet for one batch
-    decided_early = {r.file_path for r in store.read(ingest.DECIDED).collect()}
-    assert decided_early == {f for f in files[::2] if f.startswith("landing/order_items/")}
+    store = TableStore(spark, f"{scratch}/lake")
+    ingest.apply_batch(store, first, 0)
+    publish = TableStore.publish
+
+    def crash(self, name, *args, **kwargs):
+        if name == crash_at:
+            raise OSError("stopped here by the test")
+        return publish(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "publish", crash)
+    with pytest.raises(OSError):
+        ingest.drain(store)
+    monkeypatch.setattr(TableStore, "publish", publish)
+    store = TableStore(spark, f"{scratch}/lake")
+    ingest.apply_batch(store, second, 1)
     ingest.drain(store)
-    expected = landing.load_dataset(lines, "order_items").rows
-    assert bag(ingest.read_raw(store).collect()) == bag(expected.collect())
-    assert ingest.late_lines(store).count() == 0
+    expected = landing.load_dataset(lines, "order_items")
+    assert bag(ingest.read_raw(store).collect()) == bag(expected.rows.collect())
+    assert bag(store.read(ingest.REJECTED).collect()) == bag(expected.rejected.collect())
+    ingest.apply_batch(store, first.where("dataset = 'order_items'").limit(1), 2)
+    ingest.drain(store)
+    assert ingest.late_lines(store).count() == 1
+    assert bag(ingest.read_raw(store).collect()) == bag(expected.rows.collect())
+
+
+def test_jobs_go_on_where_they_stopped(spark, sf0001, scratch):
+    changes = split_feed(spark, table_path(sf0001, "order_item_changes"), 3, scratch)
+    for name in ("shop_orders", "order_items", "customers", "products"):
+        shutil.copy(f"{sf0001}/{name}.parquet", scratch)
+    feed = f"{scratch}/order_item_changes.parquet"
+    arrive(changes[:2], feed)
+    jobs.stream_upsert_fact(spark, scratch)
+    arrive(changes[2:], feed)
+    result = jobs.stream_upsert_fact(spark, scratch)
+    store = jobs.job_store(spark, scratch, "stream_upsert_fact")
+    assert [c.streams.get(fact_upsert.STREAM) for c in store.commits("fact_orders")] == [None, 0, 1]
+    audit = store.read(common.AUDIT_TABLE).orderBy("batch_id").collect()
+    assert audit[1].rows_read == spark.read.parquet(changes[2]).count()
+    assert_same(result, sf0001, changes_sql.STREAM_UPSERT_FACT_SQL)
+    jobs.build_fact_orders(spark, scratch)
+    jobs.build_fact_orders(spark, scratch)
+    assert jobs.job_store(spark, scratch, jobs.MARTS).versions("fact_orders")[-1] == 2
 
 
 def brute_history(updates):
@@ -159,15 +208,13 @@ FROM d JOIN o USING (order_id) GROUP BY 1"""
 
 
 def test_monthly_stream_split(spark, sf001, scratch):
-    from duck import run_sql
-    from tillroll.streaming import monthly_revenue
     raw = load_raw(spark, sf001)
     store = TableStore(spark, f"{scratch}/lake")
     files = split_feed(spark, table_path(sf001, "order_item_changes"), 3, scratch, by="change_seq")
-    for f in files:  # files land one at a time, in sequence order; each run resumes the checkpoint
+    for f in reversed(files):  # the newest changes land first; each run resumes the checkpoint
         arrive([f], f"{scratch}/inbox")
         monthly_revenue.start(store, f"{scratch}/inbox", raw.orders, f"{scratch}/ckpt").awaitTermination()
-    got = {r.month: r for r in store.read(monthly_revenue.TABLE).collect()}
+    got = {r.month: r for r in monthly_revenue.MONTHLY.read(store).collect()}
     _, expected = run_sql(sf001, MONTHLY_NEW_REVENUE_SQL)
     assert set(got) == {e[0] for e in expected}
     for month, revenue, orders, lines in expected:

@@ -1,9 +1,9 @@
-"""Command line: ``python -m tillroll JOB SOURCE_DIR [--out PATH] [--show N]``.
+"""Command line: ``python -m tillroll JOB SOURCE_DIR [options]``.
 
-Runs one job from :mod:`tillroll.jobs` against a folder of raw Parquet tables.
-With ``--out`` the result is written as Parquet; otherwise the first rows are
-printed. The exit status is 1 when the data tests fail (run_data_tests,
-run_batch_elt), 2 for any other error.
+Runs one job from :mod:`tillroll.jobs` against a folder of raw tables. With ``--out`` the result
+is written as Parquet; otherwise the first rows are printed. Filters and other arguments
+are passed on to jobs that take them. The exit status is 1 when the data tests fail
+(run_data_tests, run_batch_elt), 2 for any other error.
 """
 
 from __future__ import annotations
@@ -12,29 +12,45 @@ import argparse
 import inspect
 import sys
 
-from tillroll import jobs
+from tillroll.filters import Filters
+from tillroll.jobs import JOBS
 from tillroll.plans.quality import DataTestsFailed
 from tillroll.session import build_session
 
+FILTERS = ("start_date", "end_date", "countries", "categories", "brands", "payment_methods", "statuses")
+ARGUMENTS = {"n": int, "limit": int, "places": int, "periods": int, "q": str, "as_of": str}
 
-def job_names() -> list[str]:
-    return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-                  if f.__module__ == jobs.__name__ and not n.startswith("_") and n != "run_store")
+
+def arguments(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict:
+    """Keyword arguments for the chosen job; one that it doesn't take is an error."""
+    given = {name: getattr(args, name) for name in ARGUMENTS if getattr(args, name) is not None}
+    filters = {name: getattr(args, name) for name in FILTERS if getattr(args, name)}
+    if filters:
+        given["filters"] = Filters(**filters)
+    if args.job == "run_data_tests":
+        given["raise_on_failure"] = True
+    unknown = set(given) - set(inspect.signature(JOBS[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
+    return given
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillroll")
-    parser.add_argument("job", choices=job_names())
+    parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source_dir")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    for name, kind in ARGUMENTS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind)
+    for name in FILTERS:
+        parser.add_argument(f"--{name.replace('_', '-')}", nargs=None if name.endswith("date") else "+")
     args = parser.parse_args(argv)
+    given = arguments(parser, args)
     spark = build_session(args.master)
     try:
-        fn = getattr(jobs, args.job)
-        kwargs = {"raise_on_failure": True} if args.job == "run_data_tests" else {}
-        df = fn(spark, args.source_dir, **kwargs)
+        df = JOBS[args.job](spark, args.source_dir, **given)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

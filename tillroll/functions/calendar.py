@@ -1,4 +1,4 @@
-"""Date expressions: month labels, month distances and seasonal weights."""
+"""Date expressions: month starts, month distances and weekdays."""
 
 from __future__ import annotations
 
@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 # First trading day of the shop; orders are dated from here on.
 TRADING_START = _dt.date(2023, 1, 1)
 
-# Seasonal order-value weight by calendar month (January low, October to
-# December high); every other month weighs 1.0.
-SEASON_WEIGHTS = {1: 0.75, 10: 1.10, 11: 1.40, 12: 1.60}
-
 
 def month_start(d: Column | str) -> Column:
     """First day of the date's month, as DATE (``trunc`` keeps the DATE type)."""
@@ -25,15 +21,6 @@ def months_between_starts(later: Column, earlier: Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
 
 
-def season_weight(d: Column) -> Column:
-    """Seasonal weight of the date's month as an exact DECIMAL."""
-    m = F.month(d)
-    expr = F.when(m == 1, F.lit(SEASON_WEIGHTS[1]))
-    for month in (10, 11, 12):
-        expr = expr.when(m == month, F.lit(SEASON_WEIGHTS[month]))
-    return expr.otherwise(F.lit(1.0)).cast("decimal(4,2)")
-
-
 def iso_day_of_week(d: Column) -> Column:
     """Monday 1 … Sunday 7."""
     return ((F.dayofweek(d) + 5) % 7) + 1

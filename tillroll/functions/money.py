@@ -15,16 +15,6 @@ def as_double(c: Column) -> Column:
     return c.cast("double")
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Exact DECIMAL sum; NULLs skipped, NULL when every value is NULL."""
-    return F.sum(c)
-
-
-def round_half_up(c: Column, scale: int = 2) -> Column:
-    """Round a DECIMAL half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(c, scale)
-
-
 def exact_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """numerator / denominator as an exact decimal quotient rounded half up.
 
@@ -34,8 +24,3 @@ def exact_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Colum
     """
     den = denominator.cast("decimal(20,0)")
     return F.when(den != 0, F.round(numerator / den, scale))
-
-
-def cents(c: Column) -> Column:
-    """Round to whole cents, half up, keeping DECIMAL type."""
-    return F.round(c, 2)

@@ -1,256 +1,172 @@
 """Runnable jobs: each takes a SparkSession and the folder of raw Parquet tables.
 
-These are the entry points a scheduler calls. Jobs that write tables publish
-them into a fresh run folder under the lake root (``tillroll.lake.dir`` or the
-cluster's ``spark.checkpoint.dir``) and return the written table read back.
+These are the entry points a scheduler calls; further arguments, such as filters, are
+optional. Jobs that write tables replace them in a fixed place for each source folder,
+under the lake root (``tillroll.lake.dir`` or the cluster's ``spark.checkpoint.dir``), and
+return the written table read back. Streaming jobs keep their checkpoint there as well, so
+each run goes on where the last one stopped.
 """
 
 from __future__ import annotations
 
 import functools
-import inspect
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes, merge, scd2
-from tillroll.plans import dashboard, elt, forecast, marts, quality, staging, timeseries
+from tillroll.plans import baskets, clean, dashboard, elt, forecast, marts, quality, staging, timeseries
 from tillroll.plans.star import Star, star_rows
-from tillroll.session import configure, new_run_dir
-from tillroll.sources import landing
+from tillroll.session import configure, table_root
+from tillroll.sources import csv_folder, landing
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw, read_table, table_path
 from tillroll.streaming import common, customer_history, daily_revenue, fact_upsert, ingest, refresh
 from tillroll.streaming import monthly_revenue as monthly_revenue_stream
 
+JOBS: dict[str, Callable[..., DataFrame]] = {}
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star.from_raw(load_raw(spark, source_dir))
-
-
-def run_store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, label))
-
-
-# --- marts -------------------------------------------------------------------------------------
-
-def build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = load_raw(spark, source_dir)
-    store = run_store(spark, "fact_orders")
-    marts.write_fact(store, marts.fact_orders(raw.order_items, raw.orders))
-    return marts.read_fact(store)
-
-
-def build_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = load_raw(spark, source_dir)
-    store = run_store(spark, "dim_customers")
-    store.publish("dim_customers", marts.dim_customers(raw.customers))
-    return store.read("dim_customers")
-
-
-def build_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = load_raw(spark, source_dir)
-    store = run_store(spark, "dim_products")
-    store.publish("dim_products", marts.dim_products(raw.products))
-    return store.read("dim_products")
-
-
-def build_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = load_raw(spark, source_dir)
-    store = run_store(spark, "sales_summary")
-    store.publish("sales_summary", marts.sales_summary(marts.fact_orders(raw.order_items, raw.orders)))
-    return store.read("sales_summary")
-
-
-# --- dashboard ---------------------------------------------------------------------------------
-
-def order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.order_detail(_star(spark, source_dir))
-
-
-def kpi_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_overview(_star(spark, source_dir))
-
-
-def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.monthly_revenue(_star(spark, source_dir))
-
-
-def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.daily_sales(_star(spark, source_dir))
-
-
-def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.category_revenue(_star(spark, source_dir))
-
-
-def brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.brand_revenue(_star(spark, source_dir))
-
-
-def payment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.payment_revenue(_star(spark, source_dir))
-
-
-def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.status_distribution(_star(spark, source_dir))
-
-
-def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_products(_star(spark, source_dir))
-
-
-def revenue_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.revenue_by_product(_star(spark, source_dir))
-
-
-def average_selling_price(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.average_selling_price(_star(spark, source_dir))
-
-
-def discount_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.discount_analysis(_star(spark, source_dir))
-
-
-def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_customers(_star(spark, source_dir))
-
-
-def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.customers_by_country(_star(spark, source_dir))
-
-
-def customers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.customers_by_city(_star(spark, source_dir))
-
-
-def new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.new_customers(_star(spark, source_dir))
-
-
-def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.repeat_customers(_star(spark, source_dir))
 
+def job(fn):
+    """Register a job; it applies the session settings it relies on before planning."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
+        return fn(configure(spark), source_dir, *args, **kwargs)
 
-def average_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.average_spend(_star(spark, source_dir))
-
-
-def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.products_by_category(_star(spark, source_dir))
-
-
-def stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.stock_levels(_star(spark, source_dir))
-
-
-def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.filter_options(_star(spark, source_dir))
-
-
-def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.total_revenue(_star(spark, source_dir))
-
-
-def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.total_orders(_star(spark, source_dir))
-
-
-def approx_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.approx_total_orders(_star(spark, source_dir))
-
-
-def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.approx_monthly_customers(_star(spark, source_dir))
-
-
-def repeat_buyer_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.repeat_buyer_count(_star(spark, source_dir))
-
-
-def top_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_country(_star(spark, source_dir))
-
+    JOBS[fn.__name__] = run
+    return run
 
-def category_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.category_count(_star(spark, source_dir))
 
+def _star(spark: SparkSession, source_dir: str) -> Star:
+    return Star.from_raw(load_raw(spark, source_dir))
 
-def top_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_product_revenue(_star(spark, source_dir))
 
+def answer(plan):
+    """The job that answers a dashboard question; filters and other arguments go to the plan."""
+    @functools.wraps(plan)
+    def run(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
+        return plan(_star(spark, source_dir), *args, **kwargs)
 
-def customer_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.customer_leaderboard(_star(spark, source_dir))
+    return job(run)
 
 
-def search_products(spark: SparkSession, source_dir: str, q: str = "") -> DataFrame:
-    return dashboard.search_products(_star(spark, source_dir), q)
+def job_store(spark: SparkSession, source_dir: str, name: str) -> TableStore:
+    return TableStore(spark, table_root(spark, source_dir, name))
 
 
-def search_customers(spark: SparkSession, source_dir: str, q: str = "") -> DataFrame:
-    return dashboard.search_customers(_star(spark, source_dir), q)
+def _replaced(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    store.publish(name, df)
+    return store.read(name)
 
 
-def low_stock_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.low_stock_count(_star(spark, source_dir))
+# --- marts -------------------------------------------------------------------------------------
 
+MARTS = "marts"
 
-def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.revenue_by_country(_star(spark, source_dir))
 
+@job
+def build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    store = job_store(spark, source_dir, MARTS)
+    marts.write_fact(store, marts.fact_orders(raw.order_items, raw.orders))
+    return marts.read_fact(store)
 
-def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.repeat_customer_rate(_star(spark, source_dir))
 
+@job
+def build_dim_customers(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
+    """The customer dimension, with ages in days at ``as_of`` (default: today)."""
+    dim = marts.dim_customers(load_raw(spark, source_dir).customers, as_of)
+    return _replaced(job_store(spark, source_dir, MARTS), "dim_customers", dim)
 
-def orders_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.orders_by_payment(_star(spark, source_dir))
 
+@job
+def build_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    dim = marts.dim_products(load_raw(spark, source_dir).products)
+    return _replaced(job_store(spark, source_dir, MARTS), "dim_products", dim)
 
-def revenue_by_price_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.revenue_by_price_segment(_star(spark, source_dir))
 
+@job
+def build_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    summary = marts.sales_summary(marts.fact_orders(raw.order_items, raw.orders))
+    return _replaced(job_store(spark, source_dir, MARTS), "sales_summary", summary)
 
-def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.monthly_category_revenue(_star(spark, source_dir))
 
+# --- dashboard ---------------------------------------------------------------------------------
 
-def cohort_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.cohort_monthly_revenue(_star(spark, source_dir))
+order_detail = answer(dashboard.order_detail)
+kpi_overview = answer(dashboard.kpi_overview)
+monthly_revenue = answer(dashboard.monthly_revenue)
+daily_sales = answer(dashboard.daily_sales)
+category_revenue = answer(dashboard.category_revenue)
+brand_revenue = answer(dashboard.brand_revenue)
+payment_revenue = answer(dashboard.payment_revenue)
+status_distribution = answer(dashboard.status_distribution)
+top_products = answer(dashboard.top_products)
+revenue_by_product = answer(dashboard.revenue_by_product)
+average_selling_price = answer(dashboard.average_selling_price)
+discount_analysis = answer(dashboard.discount_analysis)
+top_customers = answer(dashboard.top_customers)
+customers_by_country = answer(dashboard.customers_by_country)
+customers_by_city = answer(dashboard.customers_by_city)
+new_customers = answer(dashboard.new_customers)
+repeat_customers = answer(dashboard.repeat_customers)
+average_spend = answer(dashboard.average_spend)
+products_by_category = answer(dashboard.products_by_category)
+stock_levels = answer(dashboard.stock_levels)
+filter_options = answer(dashboard.filter_options)
+total_revenue = answer(dashboard.total_revenue)
+total_orders = answer(dashboard.total_orders)
+approx_total_orders = answer(dashboard.approx_total_orders)
+approx_monthly_customers = answer(dashboard.approx_monthly_customers)
+repeat_buyer_count = answer(dashboard.repeat_buyer_count)
+top_country = answer(dashboard.top_country)
+category_count = answer(dashboard.category_count)
+top_product_revenue = answer(dashboard.top_product_revenue)
+customer_leaderboard = answer(dashboard.customer_leaderboard)
+search_products = answer(dashboard.search_products)
+search_customers = answer(dashboard.search_customers)
+low_stock_count = answer(dashboard.low_stock_count)
+revenue_by_country = answer(dashboard.revenue_by_country)
+repeat_customer_rate = answer(dashboard.repeat_customer_rate)
+orders_by_payment = answer(dashboard.orders_by_payment)
+revenue_by_price_segment = answer(dashboard.revenue_by_price_segment)
+monthly_category_revenue = answer(dashboard.monthly_category_revenue)
+cohort_monthly_revenue = answer(dashboard.cohort_monthly_revenue)
 
 
 # --- calendar series -----------------------------------------------------------------------------
 
-def monthly_revenue_gapfilled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return timeseries.monthly_revenue_gapfilled(_star(spark, source_dir))
-
-
-def daily_sales_gapfilled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return timeseries.daily_sales_gapfilled(_star(spark, source_dir))
-
-
-def signups_gapfilled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return timeseries.signups_gapfilled(_star(spark, source_dir))
+monthly_revenue_gapfilled = answer(timeseries.monthly_revenue_gapfilled)
+daily_sales_gapfilled = answer(timeseries.daily_sales_gapfilled)
+signups_gapfilled = answer(timeseries.signups_gapfilled)
 
 
+@job
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeseries.dim_date(load_raw(spark, source_dir).orders)
 
 
+@job
 def dedup_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = run_store(spark, "stg_customers")
-    store.publish("stg_customers", staging.dedup_customers(load_raw(spark, source_dir).customers))
-    return store.read("stg_customers")
+    clean = staging.dedup_customers(load_raw(spark, source_dir).customers)
+    return _replaced(job_store(spark, source_dir, MARTS), "stg_customers", clean)
+
+
+@job
+def build_clean_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean staging tables and set unusable rows aside; returns the rows of each outcome."""
+    return clean.build(job_store(spark, source_dir, "clean"), load_raw(spark, source_dir))
 
 
 # --- quality -------------------------------------------------------------------------------------
 
+@job
 def run_data_tests(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """Write the data-test report; with ``raise_on_failure`` a failing test raises afterwards."""
-    store = run_store(spark, "data_tests")
-    store.publish("data_tests", quality.data_tests(load_raw(spark, source_dir)))
-    report = store.read("data_tests")
+    report = _replaced(job_store(spark, source_dir, "quality"), "data_tests", quality.data_tests(load_raw(spark, source_dir)))
     if raise_on_failure:
         failing = quality.failing_tests(report)
         if failing:
@@ -258,45 +174,54 @@ def run_data_tests(spark: SparkSession, source_dir: str, raise_on_failure: bool
     return report
 
 
+@job
 def domain_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.domain_check(load_raw(spark, source_dir))
 
 
+@job
 def orders_after_signup(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orders_after_signup(load_raw(spark, source_dir))
 
 
+@job
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = run_store(spark, "quarantine")
-    store.publish("orphan_order_lines", quality.orphan_order_lines(load_raw(spark, source_dir)))
-    return store.read("orphan_order_lines")
+    lines = quality.orphan_order_lines(load_raw(spark, source_dir))
+    return _replaced(job_store(spark, source_dir, "quality"), "orphan_order_lines", lines)
 
 
+@job
 def unit_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unit_price_check(load_raw(spark, source_dir))
 
 
+@job
 def line_total_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.line_total_recompute(load_raw(spark, source_dir))
 
 
+@job
 def fact_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
     return quality.fact_reconcile(marts.fact_orders(raw.order_items, raw.orders), raw.order_items)
 
 
+@job
 def fact_column_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = load_raw(spark, source_dir)
-    store = run_store(spark, "fact_orders")
-    marts.write_fact(store, marts.fact_orders(raw.order_items, raw.orders))
-    return quality.fact_column_check(spark, marts.read_fact(store))
+    """Check the columns of the stored fact, which is built first if there is none."""
+    store = job_store(spark, source_dir, MARTS)
+    if not store.exists("fact_orders"):
+        build_fact_orders(spark, source_dir)
+    return quality.fact_column_check(spark, store.schema("fact_orders").names)
 
 
+@job
 def net_sales_rule_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
     return quality.net_sales_rule_gap(marts.fact_orders(raw.order_items, raw.orders))
 
 
+@job
 def summary_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     summary = build_sales_summary(spark, source_dir)
     return summary.select("sales_month", "net_revenue").orderBy(F.col("sales_month").asc_nulls_last())
@@ -307,38 +232,56 @@ def summary_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def _history(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
     summary = marts.sales_summary(marts.fact_orders(raw.order_items, raw.orders))
-    return forecast.history_from_summary(summary).cache()
+    return forecast.history_from_summary(summary)
 
 
+@job
 def forecast_monthly_revenue(spark: SparkSession, source_dir: str, periods: int = forecast.FORECAST_PERIODS,
                              out_dir: str | None = None) -> DataFrame:
     """Fit the trend, write history and forecast CSVs, return the forecast."""
-    history = _history(spark, source_dir)
-    predicted = forecast.forecast(forecast.fit_trend(history), periods).cache()
-    out = out_dir or new_run_dir(spark, "forecasts")
+    store = job_store(spark, source_dir, "forecasts")
+    history = _replaced(store, "monthly_revenue", _history(spark, source_dir))
+    predicted = forecast.forecast(forecast.fit_trend(history), periods)
+    out = out_dir or f"{table_root(spark, source_dir, 'forecasts')}/{uuid.uuid4().hex}"
     forecast.write_csv(history.orderBy("month"), f"{out}/monthly_revenue", ["MONTH", "revenue"])
     forecast.write_csv(predicted.orderBy("month"), f"{out}/revenue_forecast", ["MONTH", "predicted_revenue"])
     return predicted
 
 
+@job
 def fit_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.fit_trend(_history(spark, source_dir)).select("slope", "intercept", "n_months", "last_index")
 
 
+@job
 def forecast_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     history = _history(spark, source_dir)
     return forecast.growth(history, forecast.forecast(forecast.fit_trend(history)))
 
 
+@job
 def training_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.training_period(_history(spark, source_dir))
 
 
+@job
 def actual_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     history = _history(spark, source_dir)
     return forecast.actual_vs_forecast(history, forecast.forecast(forecast.fit_trend(history)))
 
 
+@job
+def forecast_backtest(spark: SparkSession, source_dir: str, periods: int = forecast.FORECAST_PERIODS) -> DataFrame:
+    """How far off the forecast would have been at every earlier month."""
+    return forecast.backtest(_history(spark, source_dir), periods)
+
+
+@job
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(load_raw(spark, source_dir).order_items)
+
+
+@job
 def forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     history = forecast.category_history(star_rows(_star(spark, source_dir)))
     fit = forecast.fit_trend(history, group="category")
@@ -351,17 +294,19 @@ def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "order_item_changes")
 
 
+@job
 def capture_item_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.capture_item_changes(_changes(spark, source_dir))
 
 
 def _initial_fact(spark: SparkSession, source_dir: str, label: str) -> TableStore:
     raw = load_raw(spark, source_dir)
-    store = run_store(spark, label)
+    store = job_store(spark, source_dir, label)
     marts.write_fact(store, marts.fact_orders(raw.order_items, raw.orders), meta={"source": "build_fact_orders"})
     return store
 
 
+@job
 def merge_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact, then upsert the latest inserted/updated lines of the change feed into it."""
     store = _initial_fact(spark, source_dir, "merge_fact_orders")
@@ -369,6 +314,7 @@ def merge_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.read_fact(store)
 
 
+@job
 def scheduled_refresh_fact(spark: SparkSession, source_dir: str, ticks: int = 2) -> DataFrame:
     """Run the scheduled upsert as a catch-up: ``ticks`` consecutive ticks against the current inputs."""
     store = _initial_fact(spark, source_dir, "scheduled_refresh_fact")
@@ -378,6 +324,7 @@ def scheduled_refresh_fact(spark: SparkSession, source_dir: str, ticks: int = 2)
     return marts.read_fact(store)
 
 
+@job
 def incremental_append_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _initial_fact(spark, source_dir, "incremental_append_fact")
     inserted = _changes(spark, source_dir).where(F.col("op") == "I").dropDuplicates(["change_seq"])
@@ -386,42 +333,64 @@ def incremental_append_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.read_fact(store)
 
 
+@job
 def snapshot_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = run_store(spark, "customer_history")
-    store.publish("customer_history", scd2.version_history(read_table(spark, source_dir, "customer_updates")))
-    return store.read("customer_history")
+    history = scd2.version_history(read_table(spark, source_dir, "customer_updates"))
+    return _replaced(job_store(spark, source_dir, MARTS), "customer_history", history)
+
+
+@job
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.status_transitions(read_table(spark, source_dir, "order_status_changes"))
+
+
+@job
+def fact_with_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with the place where their customer lived at the time."""
+    raw = load_raw(spark, source_dir)
+    history = scd2.version_history(read_table(spark, source_dir, "customer_updates"))
+    return scd2.fact_with_history(marts.fact_orders(raw.order_items, raw.orders), history)
 
 
 # --- landing loads -------------------------------------------------------------------------------
 
 def _load(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
-    result = landing.load_dataset(read_table(spark, source_dir, "landing_lines"), dataset)
-    store = run_store(spark, f"raw_{dataset}")
-    store.publish(f"raw_{dataset}", result.rows)
-    store.publish("rejected_files", result.rejected)
+    store = job_store(spark, source_dir, "raw")
+    landing.publish_load(store, read_table(spark, source_dir, "landing_lines"), dataset)
     return store.read(f"raw_{dataset}")
 
 
+@job
 def load_raw_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, source_dir, "products")
 
 
+@job
 def load_raw_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, source_dir, "customers")
 
 
+@job
 def load_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, source_dir, "orders")
 
 
+@job
 def load_raw_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, source_dir, "order_items")
 
 
+@job
 def load_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.load_validation(read_table(spark, source_dir, "landing_lines"))
 
 
+@job
+def load_csv_folder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the four raw tables from a folder of CSV files, and profile their columns."""
+    return csv_folder.load_csv_folder(job_store(spark, source_dir, "raw"), source_dir)
+
+
 # --- streams -------------------------------------------------------------------------------------
 
 def _checkpoint(store: TableStore, name: str) -> str:
@@ -432,43 +401,48 @@ def _run_to_end(query) -> None:
     query.awaitTermination()
 
 
+@job
 def stream_upsert_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start from the built fact, then apply the order-line change feed as a stream until it is consumed."""
     raw = load_raw(spark, source_dir)
-    store = run_store(spark, "stream_upsert_fact")
+    store = job_store(spark, source_dir, "stream_upsert_fact")
     fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
     _run_to_end(fact_upsert.start(store, table_path(source_dir, "order_item_changes"), lambda: raw.orders,
                                   _checkpoint(store, "fact_upsert")))
     return marts.read_fact(store)
 
 
+@job
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = run_store(spark, "stream_daily_revenue")
+    store = job_store(spark, source_dir, "stream_daily_revenue")
     _run_to_end(daily_revenue.start(store, table_path(source_dir, "order_item_changes"),
                                     _checkpoint(store, "daily_revenue")))
-    if not store.exists(daily_revenue.DAILY):
+    if not store.exists(daily_revenue.DAILY.table):
         return spark.createDataFrame([], "change_day date, new_lines bigint, new_orders bigint, new_revenue double")
-    return store.read(daily_revenue.DAILY)
+    return daily_revenue.DAILY.read(store)
 
 
+@job
 def stream_snapshot_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = run_store(spark, "stream_snapshot_customers")
+    store = job_store(spark, source_dir, "stream_snapshot_customers")
     _run_to_end(customer_history.start(store, table_path(source_dir, "customer_updates"),
                                        _checkpoint(store, "customer_history")))
     return customer_history.read_history(store)
 
 
+@job
 def stream_ingest_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = run_store(spark, "stream_ingest_order_items")
+    store = job_store(spark, source_dir, "stream_ingest_order_items")
     _run_to_end(ingest.start(store, table_path(source_dir, "landing_lines"), _checkpoint(store, "ingest")))
     ingest.drain(store)
     return ingest.read_raw(store)
 
 
+@job
 def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run both change-feed streams into one lake and return their audit rows."""
     raw = load_raw(spark, source_dir)
-    store = run_store(spark, "load_audit_log")
+    store = job_store(spark, source_dir, "load_audit_log")
     fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
     _run_to_end(fact_upsert.start(store, table_path(source_dir, "order_item_changes"), lambda: raw.orders,
                                   _checkpoint(store, "fact_upsert")))
@@ -477,32 +451,19 @@ def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read(common.AUDIT_TABLE)
 
 
+@job
 def run_batch_elt(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the nightly batch; raises DataTestsFailed (after writing the report) when a data test fails."""
-    return elt.run_batch(run_store(spark, "batch_elt"), load_raw(spark, source_dir))
+    return elt.run_batch(job_store(spark, source_dir, "batch_elt"), load_raw(spark, source_dir))
 
 
+@job
 def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Streaming revenue of newly inserted lines per order month (stateful aggregation)."""
+    """Streaming revenue of newly inserted lines per order month."""
     raw = load_raw(spark, source_dir)
-    store = run_store(spark, "stream_monthly_revenue")
+    store = job_store(spark, source_dir, "stream_monthly_revenue")
     _run_to_end(monthly_revenue_stream.start(store, table_path(source_dir, "order_item_changes"), raw.orders,
                                              _checkpoint(store, "monthly_revenue")))
-    if not store.exists(monthly_revenue_stream.TABLE):
+    if not store.exists(monthly_revenue_stream.MONTHLY.table):
         return spark.createDataFrame([], "month date, new_revenue double, orders_estimate bigint, new_lines bigint")
-    return store.read(monthly_revenue_stream.TABLE)
-
-
-def _with_session_settings(fn):
-    @functools.wraps(fn)
-    def run(spark: SparkSession, source_dir: str, *args, **kwargs):
-        configure(spark)
-        return fn(spark, source_dir, *args, **kwargs)
-    return run
-
-
-# Every public job applies the session settings it relies on before planning.
-for _name, _fn in list(globals().items()):
-    if (inspect.isfunction(_fn) and _fn.__module__ == __name__ and not _name.startswith("_")
-            and _name != "run_store"):
-        globals()[_name] = _with_session_settings(_fn)
+    return monthly_revenue_stream.MONTHLY.read(store)

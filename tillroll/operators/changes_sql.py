@@ -112,3 +112,26 @@ SELECT f.* FROM fact f WHERE f.order_item_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM decided d WHERE d.order_item_id = f.order_item_id)
 UNION ALL
 SELECT * FROM built"""
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_status_changes),
+s AS (SELECT *, LAG(status) OVER w AS from_status, LAG(change_id) OVER w IS NULL AS is_first
+      FROM d WINDOW w AS (PARTITION BY order_id ORDER BY change_id))
+SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS change_day, from_status, status AS to_status, COUNT(*) AS changes
+FROM s WHERE is_first OR status IS DISTINCT FROM from_status GROUP BY ALL"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, COUNT(*) AS orders FROM l GROUP BY 1),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+      FROM l a JOIN l b USING (order_id) WHERE a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM l) / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b"""
+
+FACT_WITH_CUSTOMER_HISTORY_SQL = f"""WITH {STAR_CTE},
+h AS ({SNAPSHOT_CUSTOMERS_SQL})
+SELECT f.order_item_id, f.order_id, f.order_date, f.customer_id, f.net_sales, h.version AS customer_version, h.city, h.country
+FROM fact f LEFT JOIN h ON f.customer_id = h.customer_id
+ AND h.valid_from AT TIME ZONE 'UTC' < CAST(f.order_date + 1 AS TIMESTAMP)
+ AND (h.valid_to IS NULL OR h.valid_to AT TIME ZONE 'UTC' >= CAST(f.order_date + 1 AS TIMESTAMP))"""

@@ -62,8 +62,8 @@ def kpi_overview(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     return agg.select(
         as_double(F.round("_net", 2)).alias("total_revenue"),
         "total_orders", "total_customers", "total_products",
-        F.coalesce(as_double(exact_ratio(F.col("_net"), F.col("total_orders"))), F.lit(0.0))
-        .alias("average_order_value"))
+        F.when(F.col("total_orders") == 0, F.lit(0.0))
+        .otherwise(as_double(exact_ratio(F.col("_net"), F.col("total_orders")))).alias("average_order_value"))
 
 
 def total_revenue(star: Star) -> DataFrame:
@@ -300,7 +300,8 @@ def customer_leaderboard(star: Star, filters: Filters = NO_FILTERS, places: int
                        F.col("customer_name").asc_nulls_first(), F.col("email").asc_nulls_first())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "customer_id", "customer_name", "lifetime_value",
-        F.least(F.lit(100), (F.col("lifetime_value") / 500).cast("int")).alias("bar_percent"))
+        F.when(F.col("lifetime_value") >= 50_000, F.lit(100))
+        .otherwise((F.col("lifetime_value") / 500).cast("int")).alias("bar_percent"))
 
 
 def search_customers(star: Star, q: str | None = "", filters: Filters = NO_FILTERS) -> DataFrame:

@@ -44,7 +44,8 @@ SELECT CAST(ROUND(SUM(net_sales), 2) AS DOUBLE) AS total_revenue,
        COUNT(DISTINCT order_id) AS total_orders,
        COUNT(DISTINCT customer_id) AS total_customers,
        COUNT(DISTINCT product_id) AS total_products,
-       COALESCE({half_up_ratio_sql('SUM(net_sales)', 'COUNT(DISTINCT order_id)')}, 0.0) AS average_order_value
+       CASE WHEN COUNT(DISTINCT order_id) = 0 THEN 0.0
+            ELSE {half_up_ratio_sql('SUM(net_sales)', 'COUNT(DISTINCT order_id)')} END AS average_order_value
 FROM star"""
 
 MONTHLY_REVENUE_SQL = f"""WITH {STAR_CTE}

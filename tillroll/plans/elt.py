@@ -46,10 +46,10 @@ def run_batch(store: TableStore, raw: RawTables, *, as_of: _dt.date | None = Non
     history = forecast.history_from_summary(summary)
     predicted = forecast.forecast(forecast.fit_trend(history), periods)
     store.publish("monthly_revenue", history)
-    store.publish("revenue_forecast", predicted)
+    version = store.publish("revenue_forecast", predicted)
     history_out, predicted_out = store.read("monthly_revenue"), store.read("revenue_forecast")
-    forecast.write_csv(history_out.orderBy("month"), f"{store.root}/forecasts/monthly_revenue", ["MONTH", "revenue"])
-    forecast.write_csv(predicted_out.orderBy("month"), f"{store.root}/forecasts/revenue_forecast",
+    forecast.write_csv(history_out.orderBy("month"), f"{store.root}/forecasts/{version}/monthly_revenue", ["MONTH", "revenue"])
+    forecast.write_csv(predicted_out.orderBy("month"), f"{store.root}/forecasts/{version}/revenue_forecast",
                        ["MONTH", "predicted_revenue"])
     counts.append(("monthly_revenue", history_out.count()))
     counts.append(("revenue_forecast", predicted_out.count()))

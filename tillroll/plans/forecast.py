@@ -84,6 +84,28 @@ def actual_vs_forecast(history: DataFrame, predicted: DataFrame) -> DataFrame:
     return actual.unionByName(fc).orderBy("month", "series")
 
 
+def backtest(history: DataFrame, periods: int = FORECAST_PERIODS) -> DataFrame:
+    """What the forecast would have been at every earlier month, next to what came.
+
+    The line is refitted over the first 2, 3, ... months and extended by up to ``periods`` months. Fewer than
+    two months of history raise an error when the plan runs.
+    """
+    months = indexed(history)
+    sofar = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.col("idx").cast("double")
+    fits = months.select((F.col("idx") + 1).alias("training_months"), F.regr_slope("revenue", x).over(sofar).alias("slope"),
+                         F.regr_intercept("revenue", x).over(sofar).alias("intercept"))
+    n_months = history.agg(F.count("*").alias("n"))
+    checked = n_months.select(F.when(F.col("n") < 2, F.raise_error(F.lit("a trend needs at least two history months")).cast("int"))
+                              .otherwise(F.lit(periods)).alias("periods"))
+    ahead = checked.join(fits.where("training_months >= 2"), F.lit(True), "left").withColumn("horizon", F.explode(F.sequence(F.lit(1), F.col("periods"))))
+    actual = months.select(F.col("idx"), "month", F.col("revenue").alias("actual_revenue"))
+    found = ahead.withColumn("idx", F.col("training_months") + F.col("horizon") - 1).join(actual, "idx")
+    found = found.withColumn("predicted_revenue", F.col("slope") * F.col("idx") + F.col("intercept"))
+    error = F.when(F.col("actual_revenue") != 0, (F.col("predicted_revenue") - F.col("actual_revenue")) / F.col("actual_revenue") * 100)
+    return found.select("training_months", "horizon", "month", "predicted_revenue", "actual_revenue", error.alias("error_percent"))
+
+
 def category_history(star_rows: DataFrame) -> DataFrame:
     """Per category and month with dated rows: exact net revenue as DOUBLE."""
     return (star_rows.where(F.col("order_date").isNotNull())

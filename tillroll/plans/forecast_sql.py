@@ -52,3 +52,10 @@ fit AS (SELECT category, regr_slope(revenue, idx) AS slope, regr_intercept(reven
 SELECT category, CAST(last_month + k * INTERVAL 1 MONTH AS DATE) AS month,
        slope * (n - 1 + k) + intercept AS predicted_revenue
 FROM fit, (SELECT unnest([1, 2, 3]) AS k)"""
+
+FORECAST_BACKTEST_SQL = f"""{_HISTORY},
+fits AS (SELECT c.idx AS c, regr_slope(t.revenue, t.idx) AS slope, regr_intercept(t.revenue, t.idx) AS intercept
+         FROM hi c JOIN hi t ON t.idx < c.idx WHERE c.idx >= 2 GROUP BY 1)
+SELECT c AS training_months, CAST(idx - c + 1 AS INTEGER) AS horizon, month, slope * idx + intercept AS predicted_revenue,
+       revenue AS actual_revenue, (slope * idx + intercept - revenue) / NULLIF(revenue, 0) * 100 AS error_percent
+FROM fits JOIN hi ON idx BETWEEN c AND c + 2"""

@@ -52,10 +52,10 @@ FROM d WHERE net_sales IS NOT NULL AND disc IS NOT NULL AND net_sales <> disc"""
 
 DEDUP_CUSTOMERS_SQL = """
 WITH s AS (
-  SELECT customer_id, trim(first_name) AS first_name, trim(last_name) AS last_name,
-         lower(trim(email)) AS email, trim(phone) AS phone, trim(city) AS city, trim(country) AS country,
+  SELECT customer_id, trim(first_name, w) AS first_name, trim(last_name, w) AS last_name, lower(trim(email, w)) AS email,
+         trim(phone, w) AS phone, trim(city, w) AS city, trim(country, w) AS country,
          signup_date
-  FROM customers WHERE customer_id IS NOT NULL)
+  FROM customers, (SELECT E' \\t\\n\\r\\f\\x0B\u00a0' AS w) WHERE customer_id IS NOT NULL)
 SELECT DISTINCT ON (customer_id) customer_id, first_name, last_name, email, phone, city, country, signup_date
 FROM s
 ORDER BY customer_id, signup_date DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,

@@ -182,9 +182,9 @@ def fact_reconcile(fact: DataFrame, order_items: DataFrame) -> DataFrame:
                        passed.alias("passed"))
 
 
-def fact_column_check(spark: SparkSession, fact: DataFrame) -> DataFrame:
-    """One row per expected fact column: is it present (names compared ignoring case)?"""
-    present = {c.lower() for c in fact.columns}
+def fact_column_check(spark: SparkSession, columns: list[str]) -> DataFrame:
+    """One row per expected fact column: is it among the stored ones (names compared ignoring case)?"""
+    present = {c.lower() for c in columns}
     return spark.createDataFrame([(c, c.lower() in present) for c in FACT_COLUMNS],
                                  "column_name string, present boolean")
 

@@ -28,18 +28,14 @@ def stg_order_items(order_items: DataFrame) -> DataFrame:
     return order_items.select(*ORDER_ITEM_COLUMNS)
 
 
+WHITE_SPACE = " \t\n\r\f\x0b\u00a0"
+
+
 def standardise_customers(customers: DataFrame) -> DataFrame:
     """Trim outer white space of the text fields; lower-case the e-mail address."""
-    return customers.select(
-        "customer_id",
-        F.trim(F.col("first_name")).alias("first_name"),
-        F.trim(F.col("last_name")).alias("last_name"),
-        F.lower(F.trim(F.col("email"))).alias("email"),
-        F.trim(F.col("phone")).alias("phone"),
-        F.trim(F.col("city")).alias("city"),
-        F.trim(F.col("country")).alias("country"),
-        "signup_date",
-    )
+    trimmed = {c: F.btrim(F.col(c), F.lit(WHITE_SPACE)) for c in CUSTOMER_COLUMNS if c not in ("customer_id", "signup_date")}
+    trimmed["email"] = F.lower(trimmed["email"])
+    return customers.select(*[trimmed.get(c, F.col(c)).alias(c) for c in CUSTOMER_COLUMNS])
 
 
 def dedup_customers(customers: DataFrame) -> DataFrame:

@@ -87,24 +87,6 @@ def star_rows(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     return rows
 
 
-def product_rows(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Every products row left-joined to its fact lines and their customers, then filtered.
-
-    Unsold products keep one row with NULL sales attributes; a filter on a sales
-    attribute therefore drops them.
-    """
-    p = product_side(star.products)
-    c = customer_side(star.customers)
-    f = star.fact.select(F.col("product_id").alias("f_product_id"), "order_id", "order_date",
-                         "customer_id", "status", "payment_method")
-    rows = (p.join(f, p["dim_product_id"] == f["f_product_id"], "left")
-            .join(c, F.col("customer_id") == c["dim_customer_id"], "left"))
-    pred = filters.predicate()
-    if pred is not None:
-        rows = rows.where(pred)
-    return rows
-
-
 STAR_TABLE = "star_rows"
 
 

@@ -1,14 +1,13 @@
 """Calendar series: gap-filled monthly and daily sales, sign-ups, and the date dimension.
 
 Aggregation happens first (one row per month or day), and only the aggregated
-rows meet the calendar spine; the spine itself is generated from the first and
-last period with ``sequence``, so its size depends on the date span, never on
-the number of rows.
+rows are filled up with ``sequence``, so that step depends on the date span, never
+on the number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.filters import NO_FILTERS, Filters
@@ -25,11 +24,18 @@ def calendar_spine(bounds: DataFrame, lo: str, hi: str, step: str, name: str) ->
 
 
 def _fill(agg: DataFrame, key: str, step: str, zero_cols: dict[str, str]) -> DataFrame:
-    bounds = agg.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    spine = calendar_spine(bounds, "_lo", "_hi", step, key)
-    filled = spine.join(agg, key, "left")
-    return (filled.select(key, *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in zero_cols.items()])
-            .orderBy(key))
+    """Add a row of zeros for every period missing between two others.
+
+    Each row brings the periods up to the next one along, so the aggregate is computed once.
+    """
+    following = F.lead(key).over(Window.orderBy(key))
+    upto = F.coalesce(following - F.expr(f"INTERVAL 1 {step}"), F.col(key)).cast("date")
+    rows = agg.withColumn("_upto", upto)
+    rows = rows.withColumn("_period", F.explode(F.sequence(F.col(key), F.col("_upto"), F.expr(f"INTERVAL 1 {step}"))))
+    own = F.col("_period") == F.col(key)
+    values = [F.when(own, F.col(c)).otherwise(F.lit(0)).cast(t) for c, t in zero_cols.items()]
+    filled = [F.coalesce(v, F.lit(0).cast(t)).alias(c) for v, (c, t) in zip(values, zero_cols.items())]
+    return rows.select(F.col("_period").alias(key), *filled).orderBy(key)
 
 
 def monthly_revenue_gapfilled(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:

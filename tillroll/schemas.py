@@ -59,6 +59,13 @@ CUSTOMER_UPDATES = T.StructType([
     *CUSTOMERS.fields,
 ])
 
+ORDER_STATUS_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
 LANDING_LINES = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("dataset", T.StringType()),
@@ -66,33 +73,9 @@ LANDING_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Raw table name -> schema, as loaded from the nightly extracts.
-RAW_SCHEMAS = {
-    "customers": CUSTOMERS,
-    "products": PRODUCTS,
-    "orders": ORDERS,
-    "order_items": ORDER_ITEMS,
-}
-
 # Columns of the order-line fact, in table order.
 FACT_COLUMNS = (
     "order_item_id", "order_id", "order_date", "customer_id", "product_id", "quantity",
     "unit_price", "discount_percent", "line_total", "status", "payment_method",
     "gross_sales", "net_sales",
 )
-
-FACT_ORDERS = T.StructType([
-    T.StructField("order_item_id", T.LongType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", MONEY),
-    T.StructField("discount_percent", PERCENT),
-    T.StructField("line_total", MONEY),
-    T.StructField("status", T.StringType()),
-    T.StructField("payment_method", T.StringType()),
-    T.StructField("gross_sales", T.DecimalType(21, 2)),
-    T.StructField("net_sales", MONEY),
-])

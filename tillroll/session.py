@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -75,7 +74,8 @@ def lake_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/tillroll-lake"
 
 
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder for one job run under the lake root."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{lake_root(spark)}/runs/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+def table_root(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Where a job keeps its tables and checkpoints for one source folder, the same on every run."""
+    source = source_dir.rstrip("/")
+    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return f"{lake_root(spark)}/{source.rpartition('/')[2]}-{digest}/{job}"

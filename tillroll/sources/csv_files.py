@@ -1,16 +1,14 @@
 """Uploaded CSV files (plain or gzip) read into landing lines for the typed loads.
 
-Upload files are small (tens to a few hundred rows each), so each file is
-read whole as one text value (``wholetext``), split into numbered lines and
-handed to :mod:`tillroll.sources.landing`, which matches header names per
-file. Spark's CSV reader cannot be used directly: it applies the first file's
-header to every file by position, and uploads disagree on column order.
-Gzip files (``*.gz``) are decompressed by the Hadoop codec on read.
+Spark's CSV reader applies the first file's header to every file by position, and uploads disagree
+on column order. So files are read as lines, numbered within their file, and handed to
+:mod:`tillroll.sources.landing`, which matches header names per file. A large file is read in
+blocks by several tasks; only the line counts of the blocks are put in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources import landing
@@ -18,14 +16,15 @@ from tillroll.sources import landing
 
 def read_landing_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """Lines of every CSV file under ``path`` as (file_path, dataset, line_number, line)."""
-    files = (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    text = F.regexp_replace(F.col("value"), "\r\n", "\n")
-    # A final newline ends the last line; it does not start an empty one.
-    text = F.regexp_replace(text, "\n$", "")
-    lines = files.select("file_path", F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_path", F.lit(dataset).alias("dataset"),
-                        (F.col("pos") + 1).cast("int").alias("line_number"), "line")
+    lines = (spark.read.option("recursiveFileLookup", True).text(path)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("position"), F.col("value").alias("line")))
+    blocks = lines.groupBy("file_path", "block").agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col("position") - F.col("first") + 1
+    return lines.join(blocks, ["file_path", "block"]).select(
+        "file_path", F.lit(dataset).alias("dataset"), number.cast("int").alias("line_number"), "line")
 
 
 def load_csv_files(spark: SparkSession, path: str, dataset: str) -> landing.LoadResult:

@@ -8,11 +8,10 @@ Fields are comma separated, a double-quoted field may contain commas and
 field count differs from the header's or a value does not convert strictly to
 its column type, and a file with any bad line contributes no rows at all.
 
-Parsing uses Spark's CSV parser (``from_csv``) column-side. A file's header
-(one row per file) and its verdict (the first bad line, a grouped ``min``
-combined map-side) are joined back to the file's lines; no file is gathered in
-one task's memory or on the driver, and a very large file is split across
-tasks by AQE's skew-join handling.
+A line of any width is split by one expression, and a file's header (one row per
+file) and its verdict (the first bad line, a grouped ``min`` combined map-side) are
+joined back to the file's lines; no file is gathered in one task's memory or on the
+driver, and a very large file is split across tasks by AQE's skew-join handling.
 """
 
 from __future__ import annotations
@@ -26,14 +25,6 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 
-# Fields the parser keeps per line (three times the widest dataset header).
-# Field counts come from a separate scan of the line, so a wider line is still
-# measured exactly and rejected; the cap keeps the generated parse code small.
-MAX_FIELDS = 32
-
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1024",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 # Landing dataset name -> typed raw schema it loads into.
 DATASET_SCHEMAS = {
     "customers": schemas.CUSTOMERS,
@@ -48,16 +39,12 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as an array of MAX_FIELDS strings (NULL beyond the last field)."""
-    schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
-
-
-def field_count(line: Column) -> Column:
-    """Number of fields: separators outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+    """The fields of a line: quoted ones without their quotes, others as they are."""
+    quoted_or_plain = r',("(?:[^"]++|"")*+"|[^,]*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(quoted_or_plain), F.lit(1))
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = lambda f: f.startswith('"') & f.endswith('"') & (F.length(f) > 1)
+    return F.transform(fields, lambda f: F.when(is_quoted(f), inner(f)).otherwise(f))
 
 
 def convert(raw: Column, data_type: T.DataType) -> Column:
@@ -75,79 +62,88 @@ def convert(raw: Column, data_type: T.DataType) -> Column:
 class LoadResult:
     rows: DataFrame        # typed rows of accepted files
     rejected: DataFrame    # file_path, dataset, first_bad_line, bad_line
+    checked: DataFrame     # every parsed line, which all of the others are derived from; worth persisting
     files: DataFrame       # per-file validation summary
 
 
-def _checked_lines(lines: DataFrame, dataset: str, schema: T.StructType) -> DataFrame:
-    """Every line of the dataset's files with typed values and bad-line flags."""
-    ds = lines.where(F.col("dataset") == dataset).select("file_path", "dataset", "line_number", "line")
-    header_names = F.transform(split_fields(F.col("line")), lambda x: F.lower(F.trim(x)))
-    headers = ds.where(F.col("line_number") == 1).select(
-        F.col("file_path").alias("_hfile"), header_names.alias("_names"),
-        field_count(F.col("line")).alias("_header_n"))
-    data = (ds.where((F.col("line_number") > 1) & (F.col("line") != ""))
-            .join(headers, F.col("file_path") == F.col("_hfile"), "left").drop("_hfile"))
-    fields = split_fields(F.col("line"))
-    data = data.select("*", fields.alias("_fields"), field_count(F.col("line")).alias("_n"))
-    typed, bad_flags = [], []
+def _with_headers(lines: DataFrame) -> DataFrame:
+    """Every line with its fields and the column names of its file's header (NULL without one)."""
+    headers = lines.where(F.col("line_number") == 1).select(
+        F.col("file_path").alias("_hfile"), F.transform(split_fields(F.col("line")), lambda x: F.lower(F.trim(x))).alias("_names"))
+    joined = lines.join(headers, F.col("file_path") == F.col("_hfile"), "left")
+    return joined.select("file_path", "dataset", "line_number", "line", "_names", split_fields(F.col("line")).alias("_fields"))
+
+
+def _values(schema: T.StructType) -> tuple[list[Column], Column]:
+    """Typed columns of a parsed line, and whether the line is bad."""
+    typed, bad = [], F.col("_names").isNull() | (F.size("_fields") != F.size("_names"))
     for f in schema.fields:
-        idx = F.array_position(F.col("_names"), f.name)
-        raw = F.when(idx > 0, F.element_at(F.col("_fields"), idx.cast("int")))
+        index = F.array_position(F.col("_names"), f.name)
+        raw = F.when(index > 0, F.get(F.col("_fields"), (index - 1).cast("int")))
         raw = F.when(raw != "", raw)
         value = convert(raw, f.dataType)
         typed.append(value.alias(f.name))
-        bad_flags.append(raw.isNotNull() & value.isNull())
-    bad = (F.col("_names").isNull() | (F.col("_n") != F.col("_header_n"))
-           | reduce(lambda a, b: a | b, bad_flags))
-    return data.select("file_path", "dataset", "line_number", "line", *typed, bad.alias("_bad"))
+        bad = bad | (raw.isNotNull() & value.isNull())
+    return typed, bad
+
+
+def _is_data() -> Column:
+    return (F.col("line_number") > 1) & (F.col("line") != "")
 
 
 def load_dataset(lines: DataFrame, dataset: str) -> LoadResult:
     schema = DATASET_SCHEMAS[dataset]
-    checked = _checked_lines(lines, dataset, schema)
+    typed, bad = _values(schema)
+    parsed = _with_headers(lines.where(F.col("dataset") == dataset).select("file_path", "dataset", "line_number", "line"))
+    checked = parsed.select("file_path", "dataset", "line_number", "line", *typed, (_is_data() & bad).alias("_bad"))
     # The verdict is an aggregate over the flag, never a filter on it: a filter on
     # a derived column would be pushed below the parse and repeat it per column.
     bad_files = (checked.groupBy("file_path")
                  .agg(F.min(F.when(F.col("_bad"), F.col("line_number"))).alias("_first_bad"))
                  .where(F.col("_first_bad").isNotNull()))
-    rows = checked.join(bad_files, "file_path", "left_anti").select(*[f.name for f in schema.fields])
+    rows = checked.where(_is_data()).join(bad_files, "file_path", "left_anti").select(*[f.name for f in schema.fields])
     rejected = (checked.join(bad_files, "file_path", "inner")
                 .where(F.col("line_number") == F.col("_first_bad"))
                 .select("file_path", "dataset", F.col("line_number").alias("first_bad_line"),
                         F.col("line").alias("bad_line")))
-    return LoadResult(rows=rows, rejected=rejected, files=validate_files(lines, dataset))
+    return LoadResult(rows=rows, rejected=rejected, checked=checked, files=_summarise(checked))
 
 
 def validate_files(lines: DataFrame, dataset: str) -> DataFrame:
     """Per file of the dataset: data lines, rows the load takes, and loaded/rejected."""
-    return _summarise(_checked_lines(lines, dataset, DATASET_SCHEMAS[dataset]).select("file_path", "dataset", "_bad"),
-                      lines.where(F.col("dataset") == dataset))
+    return load_dataset(lines, dataset).files
 
 
-def _summarise(flags: DataFrame, lines: DataFrame) -> DataFrame:
-    per_file = flags.groupBy("file_path", "dataset").agg(
-        F.count(F.lit(1)).alias("data_lines"), F.max(F.col("_bad").cast("int")).alias("_any_bad"))
-    # Files whose only line is the header have no data lines and nothing bad.
-    files = lines.select("file_path", "dataset").distinct()
-    out = files.join(per_file, ["file_path", "dataset"], "left")
-    rejected = F.coalesce(F.col("_any_bad"), F.lit(0)) == 1
-    return out.select(
-        "file_path", "dataset", F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
-        F.when(rejected, F.lit(0)).otherwise(F.coalesce(F.col("data_lines"), F.lit(0))).cast("bigint")
-        .alias("loaded_rows"),
-        F.when(rejected, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"))
+def _summarise(checked: DataFrame) -> DataFrame:
+    """One row for each file; a file with nothing but a header has no data lines and nothing bad."""
+    per_file = checked.groupBy("file_path", "dataset").agg(
+        F.count_if(_is_data()).alias("data_lines"), F.coalesce(F.bool_or("_bad"), F.lit(False)).alias("_rejected"))
+    return per_file.select(
+        "file_path", "dataset", "data_lines",
+        F.when(F.col("_rejected"), F.lit(0)).otherwise(F.col("data_lines")).cast("bigint").alias("loaded_rows"),
+        F.when(F.col("_rejected"), "rejected").otherwise("loaded").alias("status"))
 
 
 def load_validation(lines: DataFrame) -> DataFrame:
-    """Validation summary of every uploaded file, whatever its dataset.
+    """Validation summary of every uploaded file, whatever its dataset: all lines are parsed once."""
+    parsed = _with_headers(lines.where(F.col("dataset").isin(*DATASET_SCHEMAS)).select("file_path", "dataset", "line_number", "line"))
+    bad = F.coalesce(*[F.when(F.col("dataset") == name, _values(schema)[1]) for name, schema in DATASET_SCHEMAS.items()])
+    return _summarise(parsed.select("file_path", "dataset", "line_number", "line", (_is_data() & bad).alias("_bad")))
+
+
+def publish_load(store, lines: DataFrame, dataset: str) -> tuple[int, DataFrame]:
+    """Replace the raw table of a dataset; returns its version and the rejected files.
 
-    Bad-line flags of the four datasets are unioned and summarised in one
-    aggregation over all files.
+    The parsed lines serve the rows and the rejections, so they are kept until both are written.
     """
-    flags = reduce(DataFrame.unionByName, [
-        _checked_lines(lines, ds, schema).select("file_path", "dataset", "_bad")
-        for ds, schema in DATASET_SCHEMAS.items()])
-    return _summarise(flags, lines.where(F.col("dataset").isin(*DATASET_SCHEMAS)))
+    result = load_dataset(lines, dataset)
+    result.checked.persist()
+    try:
+        version = store.publish(f"raw_{dataset}", result.rows)
+        store.publish(f"rejected_{dataset}", result.rejected)
+    finally:
+        result.checked.unpersist()
+    return version, store.read(f"rejected_{dataset}")
 
 
 def full_refresh(store, lines: DataFrame) -> dict[str, int]:
@@ -158,8 +154,7 @@ def full_refresh(store, lines: DataFrame) -> dict[str, int]:
     """
     versions, rejected = {}, []
     for dataset in DATASET_SCHEMAS:
-        result = load_dataset(lines, dataset)
-        versions[f"raw_{dataset}"] = store.publish(f"raw_{dataset}", result.rows)
-        rejected.append(result.rejected)
+        versions[f"raw_{dataset}"], refused = publish_load(store, lines, dataset)
+        rejected.append(refused)
     versions["rejected_files"] = store.publish("rejected_files", reduce(DataFrame.unionByName, rejected))
     return versions

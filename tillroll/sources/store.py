@@ -2,62 +2,50 @@
 
 A table lives in one folder::
 
-    <table>/tillroll_version=<n>/[<partition>=<value>/]part-*.parquet   data written by version n
-    <table>/tillroll_commit/<n>/kind=files/part-*.txt               version n's file list (JSON)
-    <table>/tillroll_commit/<n>/kind=meta/part-*.txt                version n's commit record (JSON)
-
-A version becomes visible only when its commit record exists, and a commit
-record is written only after the data and the file list of that version are
-complete (Spark's output committer publishes a folder's files at job commit).
-Listing versions reads only the small commit records; a version's file list
-is loaded when that version is read, so a table with thousands of versions
-never brings every file list to the driver. Readers take the
-highest committed version, so a reader never sees a half-written table and a
-failed writer leaves nothing visible. Two writers racing for the same version
-collide on the commit folder and the second one fails.
-
-A commit lists the data files of the snapshot. A partitioned table can
-therefore replace only some partitions: the new version writes just those,
-and its file list keeps the other partitions' files from earlier versions.
-Commit records also carry free-form metadata, e.g. the streaming batch id
-that produced the version, so that replayed batches can be recognised.
+    <table>/tillroll_write=<id>/[<partition>=<value>/]part-*.parquet   data of one write attempt
+    <table>/_versions/<n>.json                                      the record of version n
+
+Each attempt writes to a folder of its own, and a version exists once its record does. The record is
+one small file, written last and moved into place as a whole, so a writer that fails or is
+stopped at any point leaves nothing that readers see or that stands in the way of the next attempt.
+
+A record lists the folders of its snapshot, one for each partition and write. A new version can therefore
+replace some partitions and keep the others where they are. It also carries how far each stream
+has come, so a batch that is delivered again is recognised from the newest record alone.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
-import re
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION_WIDTH = 10
-
+WRITE_COLUMN = "tillroll_write"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Appending to a table of this many folders rewrites it as one.
+MOST_FOLDERS = 1000
 
-def _may_exist(path: str, local_default_fs: bool) -> bool:
-    """Cheap existence test for local paths; anything else may exist and is asked through Spark.
 
-    A path without a scheme is local only when the session runs on a local
-    master; on a cluster it resolves against the default (distributed) file system.
-    """
-    if path.startswith("file:"):
-        return os.path.exists(path[len("file:"):])
-    if "://" in path or not local_default_fs:
-        return True
-    return os.path.exists(path)
+class ConcurrentWrite(RuntimeError):
+    """Another writer has published the version that this one was about to publish."""
 
 
 @dataclass
 class Commit:
+    """The record of one version."""
+
     version: int
-    files: list[str] | None    # None until loaded from the version's file list
-    schema: T.StructType
-    partition_by: list[str] = field(default_factory=list)
+    schema: str
+    partition_by: list[str]
+    folders: list[str]
+    streams: dict[str, int] = field(default_factory=dict)   # last batch of each stream in this version
+    base: int | None = None                                 # the version that streams started from
     meta: dict = field(default_factory=dict)
 
 
@@ -67,167 +55,149 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commit records seen by this instance. A store instance reads a table's
-        # log once and then extends it with its own commits; call refresh() to
-        # pick up versions published by other writers. A writer working from a
-        # stale view cannot overwrite anything: its version folder already
-        # exists and the write fails.
-        self._commit_cache: dict[str, list[Commit]] = {}
-        self._local_fs = spark.sparkContext.master.startswith("local")
-
-    def refresh(self, name: str | None = None) -> None:
-        if name is None:
-            self._commit_cache.clear()
-        else:
-            self._commit_cache.pop(name, None)
-
-    # -- paths -------------------------------------------------------------------------
+        self._written: dict[str, set[str]] = {}
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commit_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/tillroll_commit/{version:0{_VERSION_WIDTH}d}"
+    # -- files, through Hadoop's file systems, so any path that Spark reads will do ------------------
+    def _path(self, path: str):
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()), found
 
-    def _files_dir(self, name: str, version: int) -> str:
-        return f"{self._commit_dir(name, version)}/kind=files"
+    def _names(self, folder: str) -> list[tuple[str, bool]]:
+        """Names in a folder, and whether each is a folder; none if it doesn't exist."""
+        fs, path = self._path(folder)
+        return [(s.getPath().getName(), s.isDirectory()) for s in fs.listStatus(path)] if fs.exists(path) else []
 
-    def _data_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/tillroll_version={version}"
+    def _record(self, name: str, version: int) -> Commit:
+        fs, path = self._path(f"{self.table_dir(name)}/_versions/{version:010d}.json")
+        stream = fs.open(path)
+        try:
+            return Commit(**json.loads(bytes(stream.readAllBytes())))
+        finally:
+            stream.close()
 
     # -- reading -----------------------------------------------------------------------
-    def commits(self, name: str) -> list[Commit]:
-        """All committed versions of a table, oldest first (small metadata read)."""
-        if name not in self._commit_cache:
-            self._commit_cache[name] = self._read_commits(name)
-        return list(self._commit_cache[name])
-
-    def _read_commits(self, name: str) -> list[Commit]:
-        commit_root = f"{self.table_dir(name)}/tillroll_commit"
-        if not _may_exist(commit_root, self._local_fs):
-            return []
-        try:
-            lines = self.spark.read.text(f"{commit_root}/*/kind=meta").select("value").collect()
-        except AnalysisException:
-            return []
-        out = []
-        for row in lines:
-            rec = json.loads(row.value)
-            out.append(Commit(version=rec["version"], files=None,
-                              schema=T.StructType.fromJson(json.loads(rec["schema"])),
-                              partition_by=rec.get("partition_by", []), meta=rec.get("meta", {})))
-        return sorted(out, key=lambda c: c.version)
+    def versions(self, name: str) -> list[int]:
+        names = self._names(f"{self.table_dir(name)}/_versions")
+        return sorted(int(n[:-5]) for n, _ in names if n.endswith(".json") and n[:-5].isdigit())
 
     def latest(self, name: str) -> Commit | None:
-        commits = self.commits(name)
-        return commits[-1] if commits else None
+        versions = self.versions(name)
+        return self._record(name, versions[-1]) if versions else None
+
+    def commits(self, name: str) -> list[Commit]:
+        """The records of all versions, oldest first (for inspection; jobs need only the latest)."""
+        return [self._record(name, v) for v in self.versions(name)]
 
     def exists(self, name: str) -> bool:
-        return self.latest(name) is not None
+        return bool(self.versions(name))
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest committed one)."""
-        commits = self.commits(name)
-        if not commits:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        commit = commits[-1] if version is None else next(c for c in commits if c.version == version)
-        return self._read_commit(name, commit)
-
-    def files(self, name: str, commit: Commit) -> list[str]:
-        """Data files of one version (read from its file list on first use)."""
-        if commit.files is None:
-            row = self.spark.read.text(self._files_dir(name, commit.version)).first()
-            commit.files = json.loads(row.value)["files"]
-        return commit.files
-
-    def _read_commit(self, name: str, commit: Commit) -> DataFrame:
-        files = self.files(name, commit)
-        if not files:
-            return self.spark.createDataFrame([], commit.schema)
-        df = (self.spark.read.schema(self._file_schema(commit))
-              .option("basePath", self.table_dir(name))
-              .parquet(*files))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in commit.schema.fields])
+    def schema(self, name: str) -> T.StructType:
+        """Columns of the stored table, without reading its data."""
+        return T.StructType.fromJson(json.loads(self._existing(name).schema))
 
-    @staticmethod
-    def _file_schema(commit: Commit) -> T.StructType:
-        fields = [f for f in commit.schema.fields if f.name not in commit.partition_by]
-        parts = [f for f in commit.schema.fields if f.name in commit.partition_by]
-        return T.StructType(fields + [T.StructField("tillroll_version", T.LongType())] + parts)
+    def _existing(self, name: str) -> Commit:
+        commit = self.latest(name)
+        if commit is None:
+            raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
+        return commit
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table as of ``version`` (default: the latest)."""
+        return self._snapshot(name, self._existing(name) if version is None else self._record(name, version))
+
+    def _snapshot(self, name: str, commit: Commit) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(commit.schema))
+        if not commit.folders:
+            return self.spark.createDataFrame([], schema)
+        stored = [f for f in schema.fields if f.name not in commit.partition_by]
+        parts = [f for f in schema.fields if f.name in commit.partition_by]
+        files = T.StructType([*stored, T.StructField(WRITE_COLUMN, T.StringType()), *parts])
+        df = (self.spark.read.schema(files).option("basePath", self.table_dir(name))
+              .parquet(*(f"{self.table_dir(name)}/{folder}" for folder in commit.folders)))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     # -- writing -----------------------------------------------------------------------
     def publish(self, name: str, df: DataFrame, *, partition_by: list[str] | None = None,
                 replace_partitions: DataFrame | None = None, append: bool = False,
-                meta: dict | None = None) -> int:
-        """Write ``df`` as the next version and commit it.
-
-        Without ``replace_partitions`` the new version replaces the whole table.
-        With it (a DataFrame of partition values, e.g. the months a batch
-        touched), ``df`` holds the new content of exactly those partitions and
-        every other partition is carried over from the previous version. With
-        ``append`` every file of the previous version is kept and ``df`` is added.
+                stream: tuple[str, int] | None = None, base: bool = False, meta: dict | None = None) -> int:
+        """Write ``df`` as the next version and return its number.
+
+        The new version replaces the whole table. With ``replace_partitions`` (a DataFrame of partition
+        values, e.g. the months a batch touched) ``df`` has the new content of exactly these
+        partitions, and the others are kept; with ``append`` everything is kept and ``df`` is added.
+        ``stream`` records the stream and batch that the version holds, and ``base`` marks it as the
+        version that streams start from.
         """
         partition_by = list(partition_by or [])
-        previous = self.latest(name)
-        version = 1 if previous is None else previous.version + 1
-        data_dir = self._data_dir(name, version)
-        if partition_by:
-            # Rebalance on the partition columns: AQE merges small shuffle blocks and
-            # splits large ones (spark.sql.adaptive.advisoryPartitionSizeInBytes), so a
-            # partition folder gets a few well-sized files instead of one per task.
-            df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(data_dir)
-        written = self._list_files(data_dir, df.schema)
-        files = sorted(written)
-        if append and previous is not None:
-            files = sorted(self.files(name, previous) + files)
-        elif replace_partitions is not None and previous is not None:
-            if previous.partition_by != partition_by:
+        before = self.latest(name)
+        if append and before is not None and len(before.folders) >= MOST_FOLDERS:
+            df, append = self._snapshot(name, before).unionByName(df), False
+        folder = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
+        # Rebalancing merges small shuffle blocks and splits large ones, so a partition
+        # folder gets a few well-sized files instead of one for each task.
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        rows.write.partitionBy(*partition_by).parquet(f"{self.table_dir(name)}/{folder}")
+        self._written.setdefault(name, set()).add(folder)
+        folders = self._partition_folders(name, folder, len(partition_by))
+        if before is not None and append:
+            folders = before.folders + folders
+        elif before is not None and replace_partitions is not None:
+            if before.partition_by != partition_by:
                 raise ValueError("partition layout differs from the previous version")
-            replaced = {self._partition_key(partition_by, r.asDict())
-                        for r in replace_partitions.select(*partition_by).distinct().collect()}
-            kept = [f for f in self.files(name, previous)
-                    if self._partition_of_file(partition_by, f) not in replaced]
-            files = sorted(kept + files)
-        record = {
-            "version": version,
-            "schema": df.schema.json(),
-            "partition_by": partition_by,
-            "meta": {**(meta or {}), "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()},
-        }
-        # One write job publishes both records; the version becomes visible when it commits.
-        (self.spark.createDataFrame(
-            [("files", json.dumps({"version": version, "files": files})), ("meta", json.dumps(record))],
-            "kind string, value string")
-         .repartition(1).write.mode("errorifexists").partitionBy("kind").text(self._commit_dir(name, version)))
-        self._commit_cache.setdefault(name, []).append(
-            Commit(version=version, files=files, schema=df.schema, partition_by=partition_by, meta=record["meta"]))
+            replaced = {tuple(None if v is None else str(v) for v in row)
+                        for row in replace_partitions.select(*partition_by).distinct().collect()}
+            folders = [f for f in before.folders if self._values(f) not in replaced] + folders
+        version = 1 if before is None else before.version + 1
+        streams = dict(before.streams) if before is not None else {}
+        if stream is not None:
+            streams[stream[0]] = stream[1]
+        started = version if base else before.base if before is not None else None
+        self._commit(name, Commit(
+            version=version, schema=df.schema.json(), partition_by=partition_by, folders=folders, streams=streams,
+            base=started, meta={**(meta or {}), "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}))
         return version
 
-    def _list_files(self, data_dir: str, schema: T.StructType) -> list[str]:
-        """Data files of a freshly written folder (a listing; no file is opened)."""
-        if not _may_exist(data_dir, self._local_fs):
-            return []
-        try:
-            return list(self.spark.read.schema(schema).parquet(data_dir).inputFiles())
-        except AnalysisException:
-            return []
+    def _commit(self, name: str, commit: Commit) -> None:
+        """Make a version visible: its record appears whole or not at all."""
+        folder = f"{self.table_dir(name)}/_versions"
+        fs, draft = self._path(f"{folder}/.{uuid.uuid4().hex}.draft")
+        _, final = self._path(f"{folder}/{commit.version:010d}.json")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(asdict(commit)).encode()))
+        stream.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            fs.delete(draft, False)
+            raise ConcurrentWrite(f"version {commit.version} of {name!r} was published by another writer")
+
+    def _partition_folders(self, name: str, folder: str, depth: int) -> list[str]:
+        if depth == 0:
+            return [folder]
+        inner = [f"{folder}/{n}" for n, is_folder in self._names(f"{self.table_dir(name)}/{folder}") if is_folder and "=" in n]
+        return [f for sub in sorted(inner) for f in self._partition_folders(name, sub, depth - 1)]
 
     @staticmethod
-    def _partition_key(partition_by: list[str], values: dict) -> tuple:
-        return tuple(None if values[c] is None else str(values[c]) for c in partition_by)
+    def _values(folder: str) -> tuple:
+        """Partition values that a folder's name spells out."""
+        raw = [part.partition("=")[2] for part in folder.split("/")[1:]]
+        return tuple(None if v == NULL_FOLDER else unquote(v) for v in raw)
 
-    @staticmethod
-    def _partition_of_file(partition_by: list[str], path: str) -> tuple:
-        out = []
-        for c in partition_by:
-            m = re.search(rf"/{re.escape(c)}=([^/]*)/", path)
-            raw = m.group(1) if m else None
-            if raw is None or raw == "__HIVE_DEFAULT_PARTITION__":
-                out.append(None)
-            else:
-                from urllib.parse import unquote
-                out.append(unquote(raw))
-        return tuple(out)
+    def clean(self, name: str, keep: int = 2) -> int:
+        """Delete data that this instance wrote and that no kept version needs; returns the folders deleted.
+
+        The last ``keep`` versions and the one that streams started from are kept. Older versions written by this
+        instance can no longer be read afterwards. Data of other writers is never touched.
+        """
+        versions = self.versions(name)
+        kept = [self._record(name, v) for v in versions[-keep:]]
+        if kept and kept[-1].base is not None:
+            kept.append(self._record(name, kept[-1].base))
+        needed = {folder.split("/")[0] for commit in kept for folder in commit.folders}
+        unused = self._written.get(name, set()) - needed
+        for folder in unused:
+            fs, path = self._path(f"{self.table_dir(name)}/{folder}")
+            fs.delete(path, True)
+        self._written[name] = self._written.get(name, set()) & needed
+        return len(unused)

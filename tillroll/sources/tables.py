@@ -17,6 +17,7 @@ TABLE_FILES = {
     "orders": "shop_orders",
     "order_items": "order_items",
     "order_item_changes": "order_item_changes",
+    "order_status_changes": "order_status_changes",
     "customer_updates": "customer_updates",
     "landing_lines": "landing_lines",
 }
@@ -27,6 +28,7 @@ TABLE_SCHEMAS = {
     "orders": schemas.ORDERS,
     "order_items": schemas.ORDER_ITEMS,
     "order_item_changes": schemas.ORDER_ITEM_CHANGES,
+    "order_status_changes": schemas.ORDER_STATUS_CHANGES,
     "customer_updates": schemas.CUSTOMER_UPDATES,
     "landing_lines": schemas.LANDING_LINES,
 }

@@ -1,14 +1,4 @@
-"""Streaming daily totals of newly inserted order lines by change day.
-
-Distinct counts cannot be merged from partial aggregates, and late rows must
-update the day they belong to however late they arrive, so the stream keeps
-the deduplicated insert rows partitioned by change month. A micro-batch
-rewrites only the month partitions it touches (deduplicating on the change
-sequence, since copies of a change share their instant and sequence) and
-recomputes those months' daily totals exactly. Late rows are days, not
-months, late, so a steady-state batch touches one or two months. Replays
-rewrite the same content.
-"""
+"""Streaming daily totals of newly inserted order lines by change day."""
 
 from __future__ import annotations
 
@@ -16,56 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import as_double
 from tillroll.schemas import ORDER_ITEM_CHANGES
 from tillroll.sources.store import TableStore
-from tillroll.streaming.common import audit, batch_stats, read_stream
-
-STREAM = "item_changes_to_daily"
-INSERTS = "item_inserts_by_day"
-DAILY = "daily_new_lines"
-DAY = "change_day"
-MONTH = "change_month"
-
-
-def daily_totals(inserts: DataFrame) -> DataFrame:
-    return inserts.groupBy(DAY).agg(
-        F.countDistinct("change_seq").alias("new_lines"), F.countDistinct("order_id").alias("new_orders"),
-        as_double(F.sum("line_total")).alias("new_revenue"))
+from tillroll.streaming.common import run_stream
+from tillroll.streaming.new_lines import Totals, apply_batch
 
+DAILY = Totals(
+    table="daily_new_lines", period="change_day", date="change_day", start=F.col,
+    measures={
+        "new_lines": "count(distinct change_seq)",
+        "new_orders": "count(distinct order_id)",
+        "new_revenue": "cast(sum(line_total) as double)",
+    })
 
-def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    spark = store.spark
-    ins = (batch.where(F.col("op") == "I")
-           .select("change_seq", F.to_date("changed_at").alias(DAY), "order_id", "line_total")
-           .withColumn(MONTH, F.trunc(DAY, "month")).persist())
-    try:
-        rows_read, _, max_seq = batch_stats(ins, "change_seq", "change_seq")
-        if rows_read == 0:
-            return
-        months = [r[0] for r in ins.select(MONTH).distinct().collect()]
-        months_df = spark.createDataFrame([(m,) for m in months], f"{MONTH} date")
-        in_months = F.col(MONTH).isin(*months)
-        existing = store.read(INSERTS).where(in_months) if store.exists(INSERTS) else None
-        content = ins if existing is None else existing.select(*ins.columns).unionByName(ins)
-        content = content.dropDuplicates(["change_seq"])
-        store.publish(INSERTS, content, partition_by=[MONTH], replace_partitions=months_df,
-                      meta={"stream": STREAM, "batch_id": batch_id})
-        fresh = daily_totals(store.read(INSERTS).where(in_months))
-        kept = (store.read(DAILY).where(~F.trunc(DAY, "month").isin(*months))
-                if store.exists(DAILY) else None)
-        store.publish(DAILY, fresh if kept is None else kept.unionByName(fresh),
-                      meta={"stream": STREAM, "batch_id": batch_id})
-        audit(store, source="order_item_changes", target=DAILY, batch_id=batch_id, rows_read=rows_read,
-              rows_applied=len(months), max_change_seq=max_seq)
-    finally:
-        ins.unpersist()
 
+def start(store: TableStore, changes_path: str, checkpoint_dir: str, **options) -> StreamingQuery:
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(store, DAILY, batch.where("op = 'I'").withColumn("change_day", F.to_date("changed_at")), batch_id)
 
-def start(store: TableStore, changes_path: str, checkpoint_dir: str, *, available_now: bool = True,
-          max_files_per_trigger: int | None = None, processing_time: str | None = None) -> StreamingQuery:
-    feed = read_stream(store.spark, changes_path, ORDER_ITEM_CHANGES, max_files_per_trigger)
-    writer = (feed.writeStream.foreachBatch(lambda b, i: apply_batch(store, b, i))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return run_stream(store.spark, changes_path, ORDER_ITEM_CHANGES, each_batch, checkpoint_dir, **options)

@@ -1,17 +1,15 @@
 """Ingest uploaded order-line CSV files continuously, with whole-file rejection.
 
-Landing lines arrive as a stream, and the lines of one file may arrive in
-several micro-batches. Lines are appended to a landing log (once per batch
-id, tagged with that id). Nothing in a file says that its last line has
-arrived, so by default files are decided when the stream is drained (the end
-of a catch-up run, or a scheduled cut-off), which makes the result exactly
-the batch load whatever the arrival pattern. A continuously running stream
-can opt into ``settle_batches=k``: a file is then decided once k micro-batches
-have passed without new lines for it, and lines that arrive for a file after
-its decision are reported, not loaded. A decided file is parsed and
-validated exactly like the batch load; its rows are appended to the raw
-table once, or the file is recorded as rejected, and it is never loaded
-again. Rows of a rejected file are never written.
+Landing lines arrive as a stream, and the lines of one file may arrive in several
+micro-batches, so they wait in a table. Nothing in a file says that its last line has
+arrived; files are decided when the stream is drained (the end of a catch-up run, or a
+scheduled cut-off), with the parsing and rules of the batch load.
+
+The decision comes first: one version of the decisions table says which files are loaded or
+rejected, under the next number. Rows and rejections follow from the decisions, and each of
+their tables records the last number it holds. A run that stops anywhere in between is
+completed by the next one, before any new decision, so no file is loaded twice or lost.
+Lines that arrive for a file after its decision are listed by :func:`late_lines`.
 """
 
 from __future__ import annotations
@@ -20,90 +18,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.schemas import LANDING_LINES
+from tillroll.schemas import LANDING_LINES, ORDER_ITEMS
 from tillroll.sources import landing
 from tillroll.sources.store import TableStore
-from tillroll.streaming.common import append_once, audit, batch_logged, read_stream
+from tillroll.streaming.common import applied, audit, run_stream
 
-STREAM = "landing_to_raw_order_items"
-LINE_LOG = "landing_line_log"
+STREAM = "landing_lines"
+DECISIONS = "decisions"
+WAITING = "waiting_lines"
 DECIDED = "ingested_files"
 RAW = "raw_order_items"
 REJECTED = "rejected_files"
 DATASET = "order_items"
 
 
-def _decided_files(store: TableStore) -> DataFrame | None:
-    return store.read(DECIDED) if store.exists(DECIDED) else None
+def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Add the lines of a micro-batch to those that wait."""
+    if not applied(store, WAITING, STREAM, batch_id):
+        lines = batch.where(F.col("dataset") == DATASET).select(*LANDING_LINES.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        store.publish(WAITING, lines, append=True, stream=(STREAM, batch_id))
 
 
-def decide(store: TableStore, ready: DataFrame, batch_id: int, step: str) -> None:
-    """Load or reject the files listed in ``ready`` (one column, file_path), each exactly once."""
-    tag = f"{STREAM}:{step}"
-    decided = _decided_files(store)
-    if decided is not None:
-        ready = ready.join(decided.select("file_path"), "file_path", "left_anti")
-    lines = store.read(LINE_LOG).drop("batch_id").join(ready, "file_path", "left_semi")
-    result = landing.load_dataset(lines, DATASET)
-    files = result.files.persist()
-    try:
-        if files.limit(1).count() == 0:
-            return
-        if not batch_logged(store, RAW, tag, batch_id):
-            store.publish(RAW, result.rows, append=True, meta={"stream": tag, "batch_id": batch_id})
-        if not batch_logged(store, REJECTED, tag, batch_id):
-            store.publish(REJECTED, result.rejected, append=True, meta={"stream": tag, "batch_id": batch_id})
-        if not batch_logged(store, DECIDED, tag, batch_id):
-            store.publish(DECIDED, files.withColumn("batch_id", F.lit(batch_id).cast("bigint")), append=True,
-                          meta={"stream": tag, "batch_id": batch_id})
-        stats = files.agg(F.sum("data_lines").alias("n"), F.sum("loaded_rows").alias("k")).first()
-        audit(store, source="landing_lines", target=RAW, batch_id=batch_id, rows_read=int(stats["n"] or 0),
-              rows_applied=int(stats["k"] or 0), max_change_seq=None)
-    finally:
-        files.unpersist()
+def _last(store: TableStore, name: str, stream: str) -> int:
+    latest = store.latest(name)
+    return latest.streams.get(stream, -1) if latest else -1
 
 
-def apply_batch(store: TableStore, batch: DataFrame, batch_id: int, *, settle_batches: int | None = None) -> None:
-    batch = (batch.where(F.col("dataset") == DATASET).select(*[f.name for f in LANDING_LINES.fields])
-             .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    append_once(store, LINE_LOG, batch, STREAM, batch_id)
-    if settle_batches is None or not store.exists(LINE_LOG):
-        return
-    last_seen = store.read(LINE_LOG).groupBy("file_path").agg(F.max("batch_id").alias("_last"))
-    settled = last_seen.where(F.col("_last") <= batch_id - settle_batches).select("file_path")
-    decide(store, settled, batch_id, "settled")
+def _complete(store: TableStore) -> None:
+    """Load and report all files that are decided but not yet in the raw and rejected tables."""
+    decided = _last(store, DECIDED, DECISIONS)
+    for name in (RAW, REJECTED):
+        done = _last(store, name, DECISIONS)
+        if done < decided:
+            files = store.read(DECIDED).where(F.col("decision") > done).select("file_path", "last_batch")
+            lines = store.read(WAITING).join(files, "file_path").where("batch_id <= last_batch")
+            result = landing.load_dataset(lines.select(*LANDING_LINES.names), DATASET)
+            store.publish(name, result.rows if name == RAW else result.rejected, append=True, stream=(DECISIONS, decided))
+    if _last(store, WAITING, DECISIONS) < decided:
+        files = store.read(DECIDED).select("file_path", "last_batch")
+        left = store.read(WAITING).join(files, "file_path", "left").where("last_batch is null or batch_id > last_batch")
+        store.publish(WAITING, left.select(*LANDING_LINES.names, "batch_id"), stream=(DECISIONS, decided))
 
 
 def drain(store: TableStore) -> None:
-    """Decide every file still pending (call once the stream has consumed everything).
-
-    The drain is identified by the number of logged batches, so draining again
-    without new lines is a no-op and a later drain after new batches is a new one.
-    """
-    if store.exists(LINE_LOG):
-        drain_id = len(store.commits(LINE_LOG))
-        decide(store, store.read(LINE_LOG).select("file_path").distinct(), drain_id, "drain")
+    """Decide every file that waits (call once the stream has consumed everything)."""
+    if not store.exists(WAITING):
+        return
+    if store.exists(DECIDED):
+        _complete(store)
+    lines = store.read(WAITING)
+    if store.exists(DECIDED):
+        lines = lines.join(store.read(DECIDED).select("file_path"), "file_path", "left_anti")
+    decision, last_batch = _last(store, DECIDED, DECISIONS) + 1, _last(store, WAITING, STREAM)
+    files = landing.validate_files(lines, DATASET).select(
+        "*", F.lit(decision).cast("bigint").alias("decision"), F.lit(last_batch).cast("bigint").alias("last_batch")).persist()
+    try:
+        read, loaded, count = files.agg(F.sum("data_lines"), F.sum("loaded_rows"), F.count("*")).first()
+        if count:
+            store.publish(DECIDED, files, append=True, stream=(DECISIONS, decision))
+            _complete(store)
+            audit(store, source="landing_lines", target=RAW, batch_id=decision, rows_read=read, rows_applied=loaded, max_change_seq=None)
+    finally:
+        files.unpersist()
 
 
 def read_raw(store: TableStore) -> DataFrame:
-    from tillroll.schemas import ORDER_ITEMS
-    if not store.exists(RAW):
-        return store.spark.createDataFrame([], ORDER_ITEMS)
-    return store.read(RAW)
+    return store.read(RAW) if store.exists(RAW) else store.spark.createDataFrame([], ORDER_ITEMS)
 
 
 def late_lines(store: TableStore) -> DataFrame:
-    """Logged lines that arrived after their file was decided (only possible with settle_batches)."""
-    decided = store.read(DECIDED).select("file_path", F.col("batch_id").alias("_decided_in"))
-    return (store.read(LINE_LOG).join(decided, "file_path", "inner")
-            .where(F.col("batch_id") > F.col("_decided_in")).drop("_decided_in"))
-
-
-def start(store: TableStore, lines_path: str, checkpoint_dir: str, *, available_now: bool = True,
-          max_files_per_trigger: int | None = None, processing_time: str | None = None,
-          settle_batches: int | None = None) -> StreamingQuery:
-    feed = read_stream(store.spark, lines_path, LANDING_LINES, max_files_per_trigger)
-    writer = (feed.writeStream.foreachBatch(lambda b, i: apply_batch(store, b, i, settle_batches=settle_batches))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    """Lines that arrived after their file was decided."""
+    return store.read(WAITING).join(store.read(DECIDED).select("file_path"), "file_path", "left_semi")
+
+
+def start(store: TableStore, lines_path: str, checkpoint_dir: str, **options) -> StreamingQuery:
+    return run_stream(store.spark, lines_path, LANDING_LINES,
+                      lambda batch, batch_id: apply_batch(store, batch, batch_id), checkpoint_dir, **options)

@@ -1,72 +1,33 @@
 """Streaming monthly revenue of newly inserted order lines, by order month.
 
-A stateful Structured Streaming aggregation (no foreachBatch recomputation):
-inserted lines from the change feed are joined to the static orders table
-(stream-static join), redelivered copies are dropped with
-``dropDuplicatesWithinWatermark`` on the change sequence (a copy carries the
-same instant as its original, so the state only keeps sequences inside the
-watermark), and
-revenue is summed per order month in the state store. Distinct orders per
-month are estimated with a HyperLogLog++ sketch, since exact distinct counts
-cannot be kept incrementally in streaming state. Each trigger emits the
-months it changed (update mode) and upserts them into a small table keyed by
-month.
+Every line counts in the month of its order, however late it arrives. Lines whose order is
+missing are not counted. Distinct orders are estimated with a HyperLogLog++ sketch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.calendar import month_start
 from tillroll.schemas import ORDER_ITEM_CHANGES
 from tillroll.sources.store import TableStore
-from tillroll.streaming.common import read_stream
+from tillroll.streaming.common import run_stream
+from tillroll.streaming.new_lines import Totals, apply_batch
 
-TABLE = "monthly_new_revenue"
-# Event-time lateness the stream tolerates. Changes are stamped up to about ten
-# days behind others; rows later than this bound are not counted (the exact,
-# unbounded-lateness per-day totals are in daily_revenue).
-DUPLICATE_WINDOW = "30 days"
+MONTHLY = Totals(
+    table="monthly_new_revenue", period="month", date="order_date", start=month_start,
+    measures={
+        "new_revenue": "cast(sum(line_total) as double)",
+        "orders_estimate": "approx_count_distinct(order_id, 0.01)",
+        "new_lines": "count(*)",
+    })
 
 
-def monthly_aggregate(changes: DataFrame, orders: DataFrame) -> DataFrame:
-    inserted = (changes.where(F.col("op") == "I")
-                .withWatermark("changed_at", DUPLICATE_WINDOW)
-                .dropDuplicatesWithinWatermark(["change_seq"]))
-    one_order = orders.select("order_id", "order_date").where(F.col("order_id").isNotNull()) \
-        .dropDuplicates(["order_id"])
-    dated = inserted.join(one_order, "order_id", "inner")
-    return (dated.groupBy(month_start("order_date").alias("month"))
-            .agg(F.sum("line_total").alias("_revenue"),
-                 F.approx_count_distinct("order_id", rsd=0.01).alias("orders_estimate"),
-                 F.count(F.lit(1)).alias("new_lines"))
-            .select("month", F.col("_revenue").cast("double").alias("new_revenue"), "orders_estimate", "new_lines"))
+def start(store: TableStore, changes_path: str, orders: DataFrame, checkpoint_dir: str, **options) -> StreamingQuery:
+    one_order = orders.select("order_id", "order_date").where("order_id is not null").dropDuplicates(["order_id"])
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(store, MONTHLY, batch.where("op = 'I'").join(one_order, "order_id"), batch_id)
 
-def upsert_months(store: TableStore, updates: DataFrame, batch_id: int) -> None:
-    """Replace the rows of the months this trigger changed (keyed, so replays are harmless)."""
-    updates = updates.persist()
-    try:
-        if updates.limit(1).count() == 0:
-            return
-        if store.exists(TABLE):
-            kept = store.read(TABLE).join(updates.select("month"), "month", "left_anti")
-            content = kept.unionByName(updates)
-        else:
-            content = updates
-        store.publish(TABLE, content, meta={"stream": "monthly_new_revenue", "batch_id": batch_id})
-    finally:
-        updates.unpersist()
-
-
-def start(store: TableStore, changes_path: str, orders: DataFrame, checkpoint_dir: str, *,
-          available_now: bool = True, max_files_per_trigger: int | None = None,
-          processing_time: str | None = None) -> StreamingQuery:
-    feed = read_stream(store.spark, changes_path, ORDER_ITEM_CHANGES, max_files_per_trigger)
-    writer = (monthly_aggregate(feed, orders).writeStream.outputMode("update")
-              .foreachBatch(lambda b, i: upsert_months(store, b, i))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return run_stream(store.spark, changes_path, ORDER_ITEM_CHANGES, each_batch, checkpoint_dir, **options)
