@@ -14,9 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.rolling import blocks
+from tillroll.llm.storage import small_batches
+
 UNKNOWN = "und"
 ROW = 256
-ROWS_AT_ONCE = 8192
+ROWS_AT_ONCE = 4096
+BLOCK = 1 << 21
 PHRASE_ENDS = np.uint32(1 << 31)
 SPACE, PAD = 32, 0
 # Letters in UTF-8 stay as they are, any other run of bytes reads as spaces.
@@ -94,6 +98,11 @@ class LanguageModel:
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
         """Number of phrases of each text in each language. Parsing starts anew every ``ROW`` bytes."""
+        lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        parts = [self._phrases(texts[first:last]) for first, last in blocks(lengths, BLOCK)]
+        return np.concatenate([np.zeros((len(self.languages), 0)), *parts], axis=1)
+
+    def _phrases(self, texts: list[bytes]) -> np.ndarray:
         data = LETTERS[np.frombuffer(b"".join(texts), dtype=np.uint8)]
         lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         rows = -(-lengths // ROW)
@@ -160,6 +169,7 @@ def language_column(text: Column, model: LanguageModel) -> Column:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:
         return unknown
+    small_batches(SparkSession.active())
     shared = SparkSession.active().sparkContext.broadcast(model)
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     found = languages(F.coalesce(F.lower(text).cast("binary"), F.lit(b"")))

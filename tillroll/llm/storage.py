@@ -22,3 +22,9 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/tillroll-llm/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 16 MB at most, so a worker's memory doesn't depend on their length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5000")
