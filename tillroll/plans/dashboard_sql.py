@@ -133,7 +133,7 @@ g AS (
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY ltv DESC NULLS FIRST, customer_id NULLS FIRST,
                                customer_name NULLS FIRST, email NULLS FIRST) AS INTEGER) AS rank,
        customer_id, customer_name, CAST(ltv AS DOUBLE) AS lifetime_value,
-       CAST(LEAST(100, TRUNC(ltv / 500)) AS INTEGER) AS bar_percent
+       CASE WHEN ltv IS NOT NULL THEN CAST(LEAST(100, TRUNC(ltv / 500)) AS INTEGER) END AS bar_percent
 FROM g ORDER BY rank LIMIT 10"""
 
 CUSTOMERS_BY_COUNTRY_SQL = f"""WITH {STAR_CTE}
