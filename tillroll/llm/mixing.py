@@ -90,7 +90,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     running = Window.partitionBy(*names).orderBy("order")
     within = ordered.join(last, [*names, "slice"]).withColumn("fits", F.sum("tokens").over(running) - F.col("tokens") / 2 <= F.col("room"))
     ends = within.groupBy(*names).agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("order"))), F.min("first") - 1).alias("end"))
-    plan = plan.join(ends, names, "left").select(*names, "epochs", F.coalesce("end", F.lit(-1)).alias("end"))
+    # Written, the plan has a known size: while it is small, it is sent to the documents instead of shuffling these.
+    plan = stored(plan.join(ends, names, "left").select(*names, "epochs", F.coalesce("end", F.lit(-1)).alias("end")))
 
     own = [F.col(f"`{c}`") for c in docs.columns if c != "copies"]
     chosen = docs.select(*own, *values, identity).where(F.btrim(F.col("text"), F.lit(" \t\n\r\f\x0b")) != "").join(plan, names)
