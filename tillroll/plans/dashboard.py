@@ -111,9 +111,12 @@ def monthly_category_revenue(star: Star, filters: Filters = NO_FILTERS) -> DataF
 
 
 def cohort_monthly_revenue(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
+    # One row for each order first: the two distinct counts multiply the rows they start from.
+    cohort = ["cohort_month", "order_month"]
     return (star_rows(star, filters)
-            .groupBy(month_start("signup_date").alias("cohort_month"), month_start("order_date").alias("order_month"))
-            .agg(F.countDistinct("customer_id").alias("active_customers"), _orders(), _net())
+            .groupBy(month_start("signup_date").alias("cohort_month"), month_start("order_date").alias("order_month"), "customer_id", "order_id")
+            .agg(F.sum("net_sales").alias("net_sales"))
+            .groupBy(*cohort).agg(F.countDistinct("customer_id").alias("active_customers"), _orders(), _net())
             .orderBy(F.col("cohort_month").asc_nulls_last(), F.col("order_month").asc_nulls_last()))
 
 
@@ -398,11 +401,10 @@ def new_customers(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
 def filter_options(star: Star) -> DataFrame:
     """Distinct non-NULL values of each filterable attribute and the order-date range.
 
-    ``collect_set`` is combined per task before the single final merge, and the
-    sets are bounded by the number of distinct values, not by the row count.
+    Lines are reduced to the combinations of values that occur before the sets are collected.
     """
-    rows = star_rows(star)
-    sets = [F.sort_array(F.collect_set(c)).alias(alias) for c, alias in (
-        ("country", "countries"), ("category", "categories"), ("brand", "brands"),
-        ("payment_method", "payment_methods"), ("status", "statuses"))]
-    return rows.agg(*sets, F.min("order_date").alias("min_order_date"), F.max("order_date").alias("max_order_date"))
+    names = {"country": "countries", "category": "categories", "brand": "brands",
+             "payment_method": "payment_methods", "status": "statuses"}
+    seen = star_rows(star).groupBy(*names).agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    sets = [F.sort_array(F.collect_set(c)).alias(alias) for c, alias in names.items()]
+    return seen.agg(*sets, F.min("_first").alias("min_order_date"), F.max("_last").alias("max_order_date"))
