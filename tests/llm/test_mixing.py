@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.mixing import budgets, mix
+from tillroll.llm.mixing import Mix, budgets
 
 
 def test_shortages_go_to_siblings_first(spark):
@@ -28,7 +28,7 @@ def test_tokens_follow_weights(spark, monkeypatch):
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, source string, lang string, copies int").repartition(3)
     levels = {"lang": F.col("lang"), "source": F.col("source")}
     weights = {"source": {"big": 0.6, "small": 0.4}}
-    chosen = mix(docs, levels, weights, share=0.5, most_epochs=3, seed=5)
+    chosen = Mix(docs, levels, weights, share=0.5, most_epochs=3, seed=5).documents()
     assert chosen.columns == docs.columns
     result = chosen.collect()
     tokens, total = Counter(), sum(len((r[1] or "").split()) for r in rows)
@@ -39,8 +39,11 @@ def test_tokens_follow_weights(spark, monkeypatch):
     assert tokens["small"] == pytest.approx(small, abs=20)
     assert tokens["big"] == pytest.approx(0.5 * total - small, abs=40)
     assert max(r.copies for r in result) <= 3
-    again = mix(docs.repartition(7), levels, weights, share=0.5, most_epochs=3, seed=5).collect()
+    again = Mix(docs.repartition(7), levels, weights, share=0.5, most_epochs=3, seed=5).documents().collect()
+    counts = Mix(docs, levels, weights, share=0.5, most_epochs=3, seed=5).counts()
+    assert counts.columns == ["doc_id", "lang", "source", "tokens", "copies"]
+    assert counts.agg(F.sum(F.col("tokens") * F.col("copies"))).first()[0] == sum(tokens.values())
     key = lambda r: (r.doc_id or -1, r.copies)
     assert sorted(map(key, again)) == sorted(map(key, result))
-    assert mix(docs, levels, weights, share=1.0, most_epochs=1).count() == len(rows) - 2
-    assert mix(docs.limit(0), levels, weights).count() == 0
+    assert Mix(docs, levels, weights, share=1.0, most_epochs=1).documents().count() == len(rows) - 2
+    assert Mix(docs.limit(0), levels, weights).documents().count() == 0

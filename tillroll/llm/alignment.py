@@ -11,7 +11,7 @@ import numpy as np
 
 from tillroll.llm.rolling import SpanHash, blocks
 
-BLOCK = 1 << 21
+BLOCK = 1 << 18
 FILTER_BITS = 22
 CANDIDATES = 4096
 FOLD = np.zeros(256, dtype=np.uint8)

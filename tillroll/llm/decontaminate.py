@@ -95,6 +95,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no passage of ``benchmark`` is found, with all their columns."""
     for number, items in enumerate(_blocks(benchmark)):
         if number:
-            docs = stored(docs)
+            docs = stored(docs, as_it_is=True)
         docs = docs.where(F.size(leaks_column(F.col("text"), items)) == 0)
     return docs

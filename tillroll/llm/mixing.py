@@ -57,43 +57,64 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, f
     return leaves.join(shares, levels)
 
 
-def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float = 1.0, most_epochs: int = 4, seed: int = 0) -> DataFrame:
-    """Choose how often each document is read so that tokens follow the weights.
+class Mix:
+    """How often each document is read so that tokens follow the weights.
 
     ``levels`` names the levels of the tree from the top and computes their values from ``docs`` (``doc_id``,
     ``text``; null counts as the empty string). ``weights`` has the weights of values by level; ``*`` stands for all
     others, which get 0 if it is missing, and a level without weights treats its values alike. The budget is
     ``share`` of all tokens, and no document is read more than ``most_epochs`` times.
 
-    Returns the chosen rows with all columns of ``docs`` and ``copies`` (a column of that name is replaced). The
-    last document of a leaf is read if at least half of it fits. Rows that repeat id and text are chosen
+    The last document of a leaf is read if at least half of it fits. Rows that repeat id and text are chosen
     together. Documents without words are never chosen.
     """
-    names = [f"level {name}" for name in levels]
-    weights = {f"level {name}": table for name, table in weights.items()}
-    values = [F.coalesce(value.cast("string"), F.lit("")).alias(name) for value, name in zip(levels.values(), names)]
-    identity = F.xxhash64("doc_id", "text").alias("row hash")
-    sizes = stored(docs.select(*values, identity, token_count(F.col("text")).alias("tokens")).where("tokens > 0"))
-    leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("total"), F.count("*").alias("n"))
-    budget = share * (leaves.agg(F.sum("total")).first()[0] or 0)
-    shares = budgets(leaves.withColumn("capacity", F.col("total") * most_epochs), names, weights, budget)
-    epochs = F.floor(F.col("budget") / F.col("total") + 1e-9)
-    width = F.floor(F.lit(1 << 62) / F.ceil(F.col("n") / SLICE)).cast("long") + 1
-    plan = stored(shares.select(*names, epochs.alias("epochs"), (F.col("budget") - epochs * F.col("total")).alias("rest"), width.alias("width")))
-
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("epochs"), F.col("row hash")), 2)
-    ordered = sizes.join(plan.where("rest > 0"), names).withColumn("order", order).withColumn("slice", F.floor(F.col("order") / F.col("width")))
-    # Slices keep the running sum short: only the slice in which the budget ends is looked at row by row.
-    slices = ordered.groupBy(*names, "slice").agg(F.sum("tokens").alias("tokens"), F.min("order").alias("first"), F.first("rest").alias("rest"))
-    slices = slices.withColumn("room", F.col("rest") - F.sum("tokens").over(Window.partitionBy(*names).orderBy("slice")) + F.col("tokens"))
-    last = slices.where("room > 0 and room <= tokens").select(*names, "slice", "room", "first")
-    running = Window.partitionBy(*names).orderBy("order")
-    within = ordered.join(last, [*names, "slice"]).withColumn("fits", F.sum("tokens").over(running) - F.col("tokens") / 2 <= F.col("room"))
-    ends = within.groupBy(*names).agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("order"))), F.min("first") - 1).alias("end"))
-    # Written, the plan has a known size: while it is small, it is sent to the documents instead of shuffling these.
-    plan = stored(plan.join(ends, names, "left").select(*names, "epochs", F.coalesce("end", F.lit(-1)).alias("end")))
-
-    own = [F.col(f"`{c}`") for c in docs.columns if c != "copies"]
-    chosen = docs.select(*own, *values, identity).where(F.btrim(F.col("text"), F.lit(" \t\n\r\f\x0b")) != "").join(plan, names)
-    copies = F.col("epochs") + (order <= F.col("end")).cast("long")
-    return chosen.withColumn("copies", copies).where("copies > 0").select(*own, "copies")
+
+    def __init__(self, docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float = 1.0, most_epochs: int = 4, seed: int = 0):
+        self.docs, self.seed = docs, seed
+        self.names = names = [f"level {name}" for name in levels]
+        self.values = [F.coalesce(value.cast("string"), F.lit("")).alias(name) for value, name in zip(levels.values(), names)]
+        self.identity = F.xxhash64("doc_id", "text").alias("row hash")
+        tokens = token_count(F.col("text")).alias("tokens")
+        self.sizes = stored(docs.select("doc_id", *self.values, self.identity, tokens).where("tokens > 0"))
+        leaves = self.sizes.groupBy(*names).agg(F.sum("tokens").alias("total"), F.count("*").alias("n"))
+        budget = share * (leaves.agg(F.sum("total")).first()[0] or 0)
+        weights = {f"level {name}": table for name, table in weights.items()}
+        shares = budgets(leaves.withColumn("capacity", F.col("total") * most_epochs), names, weights, budget)
+        epochs = F.floor(F.col("budget") / F.col("total") + 1e-9)
+        width = F.floor(F.lit(1 << 62) / F.ceil(F.col("n") / SLICE)).cast("long") + 1
+        plan = stored(shares.select(*names, epochs.alias("epochs"), (F.col("budget") - epochs * F.col("total")).alias("rest"), width.alias("width")))
+        # Written, the plan has a known size: while it is small, it is sent to the documents instead of shuffling these.
+        self.plan = stored(plan.join(self._ends(plan), names, "left").select(*names, "epochs", F.coalesce("end", F.lit(-1)).alias("end")))
+
+    def _order(self) -> Column:
+        """Place of a document in the epoch that its leaf reads in part."""
+        return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), F.col("epochs"), F.col("row hash")), 2)
+
+    def _ends(self, plan: DataFrame) -> DataFrame:
+        """Where each leaf's last epoch ends.
+
+        Slices keep the running sum short: only the slice in which the budget ends is looked at row by row.
+        """
+        names = self.names
+        ordered = self.sizes.join(plan.where("rest > 0"), names).withColumn("order", self._order()).withColumn("slice", F.floor(F.col("order") / F.col("width")))
+        slices = ordered.groupBy(*names, "slice").agg(F.sum("tokens").alias("tokens"), F.min("order").alias("first"), F.first("rest").alias("rest"))
+        slices = slices.withColumn("room", F.col("rest") - F.sum("tokens").over(Window.partitionBy(*names).orderBy("slice")) + F.col("tokens"))
+        last = slices.where("room > 0 and room <= tokens").select(*names, "slice", "room", "first")
+        running = Window.partitionBy(*names).orderBy("order")
+        within = ordered.join(last, [*names, "slice"]).withColumn("fits", F.sum("tokens").over(running) - F.col("tokens") / 2 <= F.col("room"))
+        return within.groupBy(*names).agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("order"))), F.min("first") - 1).alias("end"))
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        copies = F.col("epochs") + (self._order() <= F.col("end")).cast("long")
+        return rows.join(self.plan, self.names).withColumn("copies", copies).where("copies > 0")
+
+    def counts(self) -> DataFrame:
+        """``doc_id``, the levels, ``tokens`` and ``copies`` of the chosen documents, without reading texts again."""
+        levels = [F.col(name).alias(name.removeprefix("level ")) for name in self.names]
+        return self._chosen(self.sizes).select("doc_id", *levels, "tokens", "copies")
+
+    def documents(self) -> DataFrame:
+        """The chosen rows with all their columns and ``copies`` (a column of that name is replaced)."""
+        own = [F.col(f"`{c}`") for c in self.docs.columns if c != "copies"]
+        filled = F.btrim(F.col("text"), F.lit(" \t\n\r\f\x0b")) != ""
+        return self._chosen(self.docs.select(*own, *self.values, self.identity).where(filled)).select(*own, "copies")

@@ -9,7 +9,7 @@ from tillroll.llm.chunk_dedup import remove_repeated_chunks
 from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.language import identify_languages, learn_languages
 from tillroll.llm.licenses import find_licenses
-from tillroll.llm.mixing import mix
+from tillroll.llm.mixing import Mix
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.suffix_dedup import remove_repeated_strings
 from tillroll.llm.toxicity import learn_toxicity, toxicity_column
@@ -94,16 +94,15 @@ def document_kind() -> Column:
     return F.when(length < 1000, "snippet").when(length < 8000, "article").otherwise("long read")
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """Documents chosen so that tokens follow ``MIX_WEIGHTS``, as many tokens as there are."""
+def wanted_mix(docs: DataFrame) -> Mix:
+    """Tokens that follow ``MIX_WEIGHTS``, as many as there are."""
     levels = {"kind": document_kind(), "lang": F.col("lang"), "source": F.col("source")}
-    return mix(docs, levels, MIX_WEIGHTS, share=1.0, most_epochs=4, seed=1)
+    return Mix(docs, levels, MIX_WEIGHTS, share=1.0, most_epochs=4, seed=1)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each document is read for the wanted mix of kinds, languages and sources."""
-    chosen = mixed(read(spark, source_dir, "documents").select("doc_id", "text", "lang", "source"))
-    return chosen.select("doc_id", document_kind().alias("kind"), "lang", "source", "copies")
+    return wanted_mix(read(spark, source_dir, "documents")).counts()
 
 
 def licenses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tillroll.llm.storage import stored
 GRAM = 32
 TEXTS = "place long, tag int, at int, bytes binary"
 TEXT_TYPES = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 
 
 def cells_of(data: np.ndarray, offsets: np.ndarray, width: int, gram: int, block: int = BLOCK):

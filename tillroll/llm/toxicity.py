@@ -19,7 +19,7 @@ from tillroll.llm.rolling import SpanHash, blocks
 from tillroll.llm.storage import small_batches
 
 TERM_BITS = 18
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def terms_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
