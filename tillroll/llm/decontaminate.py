@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.alignment import Folded, PassageIndex, find_windows, folded_blocks
-from tillroll.llm.storage import small_batches, stored
+from tillroll.llm.storage import ready_for_python, stored
 
 Q = 10
 WINDOW = 100
@@ -68,7 +68,7 @@ def leaks_column(text: Column, items: list[tuple[int | None, str]]) -> Column:
 
 def _blocks(benchmark: DataFrame):
     """The items of a benchmark in parts of about ``BENCHMARK_BLOCK`` bytes, so each part fits any worker."""
-    small_batches(benchmark.sparkSession)
+    ready_for_python(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = size // BENCHMARK_BLOCK + 1

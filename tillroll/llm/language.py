@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.rolling import blocks
-from tillroll.llm.storage import small_batches
+from tillroll.llm.storage import ready_for_python
 
 UNKNOWN = "und"
 ROW = 256
@@ -169,7 +169,7 @@ def language_column(text: Column, model: LanguageModel) -> Column:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:
         return unknown
-    small_batches(SparkSession.active())
+    ready_for_python(SparkSession.active())
     shared = SparkSession.active().sparkContext.broadcast(model)
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     found = languages(F.coalesce(F.lower(text).cast("binary"), F.lit(b"")))

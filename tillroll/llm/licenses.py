@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.alignment import PassageIndex, find_windows, folded_blocks
 from tillroll.llm.license_templates import TEMPLATES
 from tillroll.llm.rolling import sliding_min
-from tillroll.llm.storage import small_batches
+from tillroll.llm.storage import ready_for_python
 
 Q = 8
 WINNOW = 6
@@ -90,6 +90,6 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
                 found[first + text].append(match)
         return pd.Series(found)
 
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return docs.select("doc_id", F.inline(licenses(text)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import small_batches
+from tillroll.llm.storage import ready_for_python
 
 PIECES = "key long, check long, place long, tag int, at int, begin int, end int, state byte"
 ASK, MANY, OPEN, SETTLED = range(4)
@@ -28,7 +28,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     their text. ``tag`` tells apart different texts that share an id. Rows that repeat both
     are one document, and share its result.
     """
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     text_hash = F.xxhash64("text")
     nameless = F.lit(-(1 << 63)) + F.shiftrightunsigned(text_hash, 2)
     return docs.select(

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tillroll
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or one in the warehouse where that is unset."""
@@ -25,7 +30,23 @@ def stored(df: DataFrame, as_it_is: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of 16 MB at most, so a worker's memory doesn't depend on their length."""
+_shipped: set[str] = set()
+
+
+def ready_for_python(spark: SparkSession) -> None:
+    """Let tasks run this package's Python code.
+
+    The package is sent to the executors once for each application, so it needn't be installed there. Texts reach
+    Python in batches of 16 MB at most, so a worker's memory doesn't depend on their length.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5000")
+    application = spark.sparkContext.applicationId
+    if application not in _shipped:
+        package = Path(tillroll.__file__).parent
+        archive = f"{tempfile.mkdtemp(prefix='tillroll-')}/tillroll-package.zip"
+        with zipfile.ZipFile(archive, "w") as out:
+            for module in sorted(package.rglob("*.py")):
+                out.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(archive)
+        _shipped.add(application)

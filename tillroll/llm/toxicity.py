@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.alignment import FOLD
 from tillroll.llm.rolling import SpanHash, blocks
-from tillroll.llm.storage import small_batches
+from tillroll.llm.storage import ready_for_python
 
 TERM_BITS = 18
 BLOCK = 1 << 18
@@ -139,7 +139,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Fa
         text, term = terms_of([bytes(t) for t in texts])
         return pd.Series(np.split(term.astype(np.int32), np.searchsorted(text, np.arange(1, len(texts)))))
 
-    small_batches(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     # The chosen ids are few enough to be sent to the texts.
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "toxic", terms("text").alias("terms")).toArrow()
@@ -156,7 +156,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Fa
 
 def toxicity_column(text: Column, machine: FactorizationMachine) -> Column:
     """Score of a text from 0 to 1. Null, empty and wordless texts get the score of a text without known terms."""
-    small_batches(SparkSession.active())
+    ready_for_python(SparkSession.active())
     shared = SparkSession.active().sparkContext.broadcast(machine)
 
     @F.pandas_udf("double")

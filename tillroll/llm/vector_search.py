@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import stored
+from tillroll.llm.storage import ready_for_python, stored
 
 BUCKET = 4096
 QUERIES = 1024
@@ -146,6 +146,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; of equal scores the smaller ``vec_id`` ranks first.
     """
     spark = vectors.sparkSession
+    ready_for_python(spark)
     whole = vectors.select(F.col("vec_id").cast("long"), is_query.alias("asks"), whole_numbers(F.col("embedding"), scale).alias("vector"))
     whole = whole.where("vec_id is not null and size(vector) > 0").groupBy("vec_id").agg(F.max("asks").alias("asks"), F.min("vector").alias("vector"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
