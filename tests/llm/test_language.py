@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from tillroll.llm.language import ROW, LanguageModel, identify_languages, learn_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tan", "é"], "bb": ["ka", "stra", "ung", "lo", "ß"], "cc": ["qui", "ere", "mi", "on"]}
@@ -47,3 +49,11 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(r.lang_pred == r.lang and 0 < r.score <= 1 for r in result if r.lang != "x")
     none = learn_languages(docs.limit(0))
     assert {r.lang_pred for r in identify_languages(docs, none).collect()} == {"und"}
+
+
+def test_copies_leave_a_language_its_sample(spark):
+    rng = random.Random(3)
+    texts = [(sentence(rng, name, 40), name) for name in list(SYLLABLES) * 50]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    copied = docs.join(spark.range(400), F.expr("lang = 'aa' or id = 0")).select("text", "lang")
+    assert learn_languages(copied).moves.tolist() == learn_languages(docs).moves.tolist()

@@ -133,10 +133,10 @@ def learn_languages(docs: DataFrame, texts: int = 60, characters: int = 250) ->
     """Learn from ``text`` and ``lang`` of labelled documents (rows with a null in either are left out).
 
     The model holds about ``texts`` pieces of up to ``characters`` characters for each language, taken from
-    documents chosen by hash, so its size depends on the number of languages alone.
+    documents chosen by hash, so its size depends on the number of languages alone. Copies of a text count once.
     """
     docs = docs.select("lang", "text").where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.texts for r in docs.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return LanguageModel.of({})
     order = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
