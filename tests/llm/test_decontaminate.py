@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from tillroll.llm.alignment import FOLD, Folded, PassageIndex, align
-from tillroll.llm.decontaminate import find_leaks, without_leaks
+from tillroll.llm.decontaminate import find_leaks, leaks_in, without_leaks
 
 
 def prose(rng, words):
@@ -63,3 +63,24 @@ def test_leaks(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(30), 104, 105}
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert without_leaks(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def letters(rng, count):
+    return "".join(rng.choices("abcdefghijklmnoprstuvw", k=count))
+
+
+def test_excerpts_are_found_wherever_they_begin():
+    rng = random.Random(8)
+    item = letters(rng, 350)
+    index = PassageIndex([letters(rng, 90).encode(), item.encode()], 10, None, 0.08)
+    for begin in range(0, 251):
+        excerpt = item[begin : begin + 100]
+        edited = list(excerpt)
+        for at in rng.sample(range(100), 8):
+            edited[at] = rng.choice(["", "z", f"{edited[at]}z"])
+        before = letters(rng, 60)
+        texts = [f"{before}{excerpt}{letters(rng, 70)}", f"{before}{''.join(edited)}{letters(rng, 70)}", letters(rng, 200)]
+        found = leaks_in(Folded([t.encode() for t in texts]), index)
+        assert {(text, passage) for text, passage, *_ in found} == {(0, 1), (1, 1)}
+        whole = [f for f in found if f[0] == 0]
+        assert min(b for _, _, b, _, _ in whole) <= 60 and max(e for _, _, _, e, _ in whole) >= 160 and min(f[4] for f in whole) == 0

@@ -1,21 +1,20 @@
 """Finding passages of a benchmark in training documents, with small edits.
 
-By the q-gram lemma, a text that holds a window of ``n`` characters with at most ``k`` edits shares
+By the q-gram lemma, a text that holds an excerpt of ``n`` characters with at most ``k`` edits shares
 at least ``n - q + 1 - k q`` q-grams with it, all within ``k + 1`` neighbouring diagonals. Shared q-grams
-are counted in overlapping diagonal bands; bands that reach the bound are aligned, and those within
-the edit budget are leaks.
+are counted in overlapping diagonal bands; excerpts that reach the bound are aligned, wherever in their
+passage they begin, and those within the edit budget are leaks.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.alignment import Folded, PassageIndex, find_windows, folded_blocks
+from tillroll.llm.alignment import Folded, PassageIndex, find_excerpts, folded_blocks
 from tillroll.llm.storage import ready_for_python, stored
 
 Q = 10
@@ -27,18 +26,17 @@ LEAKS = "array<struct<item_id:long,begin:int,end:int,edits:int>>"
 
 @lru_cache(maxsize=1)
 def _index(passages: tuple[bytes, ...]) -> PassageIndex:
-    return PassageIndex(list(passages), Q, WINDOW, ERROR_RATE)
+    return PassageIndex(list(passages), Q, None, ERROR_RATE)
 
 
 def leaks_in(texts: Folded, index: PassageIndex) -> list[tuple[int, int, int, int, int]]:
-    """Windows found within their edit budget: text, passage, begin, end (bytes of the text), edits."""
-    shared = index.length - index.q + 1 - index.budget * index.q
-    found = find_windows(texts, index, np.maximum(shared, 1))
+    """Excerpts found within their edit budget: text, passage, begin, end (bytes of the text), edits."""
+    found = find_excerpts(texts, index, WINDOW, ERROR_RATE)
     return [(text, int(index.owner[window]), begin, end, edits) for text, window, begin, end, edits in found]
 
 
 def _joined(found: list[tuple[int, int, int, int, int]], ids: list) -> list[dict]:
-    """Overlapping windows of one passage as one leak, with the edits of its worst window."""
+    """Overlapping excerpts of one passage as one leak, with the edits of its worst excerpt."""
     out: list[dict] = []
     for _, passage, begin, end, edits in sorted(found):
         if out and out[-1]["item_id"] == ids[passage] and begin <= out[-1]["end"]:
@@ -80,7 +78,7 @@ def _blocks(benchmark: DataFrame):
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each passage of ``benchmark`` (``item_id``, ``text``) found in ``docs`` (``doc_id``, ``text``).
 
-    A leak is a window of up to 100 letters and digits, or a whole shorter item of 10 at least, with at most
+    A leak is any run of 100 letters and digits of an item, or a whole shorter item of 10 at least, with at most
     8 edits in 100. Returns ``doc_id``, ``item_id``, ``begin``, ``end`` (bytes of the text) and ``edits``, one
     row for each place. Null and empty texts have no leaks, repeated documents have the same ones.
     """
