@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from tillroll.llm.alignment import FOLD, Folded, PassageIndex, align
-from tillroll.llm.decontaminate import find_leaks, leaks_in, without_leaks
+from tillroll.llm.decontaminate import find_leaks, indexes, leaks_in, without_leaks
 
 
 def prose(rng, words):
@@ -72,7 +72,7 @@ def letters(rng, count):
 def test_excerpts_are_found_wherever_they_begin():
     rng = random.Random(8)
     item = letters(rng, 350)
-    index = PassageIndex([letters(rng, 90).encode(), item.encode()], 10, None, 0.08)
+    known = indexes((letters(rng, 90).encode(), item.encode()))
     for begin in range(0, 251):
         excerpt = item[begin : begin + 100]
         edited = list(excerpt)
@@ -80,7 +80,18 @@ def test_excerpts_are_found_wherever_they_begin():
             edited[at] = rng.choice(["", "z", f"{edited[at]}z"])
         before = letters(rng, 60)
         texts = [f"{before}{excerpt}{letters(rng, 70)}", f"{before}{''.join(edited)}{letters(rng, 70)}", letters(rng, 200)]
-        found = leaks_in(Folded([t.encode() for t in texts]), index)
+        found = leaks_in(Folded([t.encode() for t in texts]), known)
         assert {(text, passage) for text, passage, *_ in found} == {(0, 1), (1, 1)}
         whole = [f for f in found if f[0] == 0]
         assert min(b for _, _, b, _, _ in whole) <= 60 and max(e for _, _, _, e, _ in whole) >= 160 and min(f[4] for f in whole) == 0
+
+
+def test_short_items_are_found_with_all_their_edits():
+    rng = random.Random(9)
+    for size in range(10, 101):
+        item, edits = letters(rng, size), size * 8 // 100
+        edited = list(item)
+        for i in range(1, edits + 1):
+            edited[i * size // (edits + 1)] = "z"
+        text = f"{letters(rng, 40)}{''.join(edited)}{letters(rng, 40)}"
+        assert {leak[1] for leak in leaks_in(Folded([text.encode()]), indexes((b"ab", item.encode())))} == {1}, size

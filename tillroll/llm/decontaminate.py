@@ -3,7 +3,8 @@
 By the q-gram lemma, a text that holds an excerpt of ``n`` characters with at most ``k`` edits shares
 at least ``n - q + 1 - k q`` q-grams with it, all within ``k + 1`` neighbouring diagonals. Shared q-grams
 are counted in overlapping diagonal bands; excerpts that reach the bound are aligned, wherever in their
-passage they begin, and those within the edit budget are leaks.
+passage they begin, and those within the edit budget are leaks. Short passages have shorter q-grams, so the
+bound is never below one.
 """
 
 from __future__ import annotations
@@ -18,21 +19,31 @@ from tillroll.llm.alignment import Folded, PassageIndex, find_excerpts, folded_b
 from tillroll.llm.storage import ready_for_python, stored
 
 Q = 10
+LEAST = 10
 WINDOW = 100
 ERROR_RATE = 0.08
 BENCHMARK_BLOCK = 4 << 20
 LEAKS = "array<struct<item_id:long,begin:int,end:int,edits:int>>"
 
 
+def gram_length(letters: int) -> int:
+    """Length of the q-grams, ``Q`` at most, of which a passage keeps one at least however its edits fall."""
+    letters = min(letters, WINDOW)
+    return min(Q, letters // (int(letters * ERROR_RATE) + 1))
+
+
 @lru_cache(maxsize=1)
-def _index(passages: tuple[bytes, ...]) -> PassageIndex:
-    return PassageIndex(list(passages), Q, None, ERROR_RATE)
+def indexes(passages: tuple[bytes, ...]) -> list[PassageIndex]:
+    """Passages of ``LEAST`` letters at least, in one index for each length of q-grams."""
+    sizes = [len(Folded([p]).chars) for p in passages]
+    lengths = [gram_length(n) if n >= LEAST else 0 for n in sizes]
+    return [PassageIndex([p if own == q else b"" for p, own in zip(passages, lengths)], q, None, ERROR_RATE) for q in sorted({*lengths} - {0})]
 
 
-def leaks_in(texts: Folded, index: PassageIndex) -> list[tuple[int, int, int, int, int]]:
+def leaks_in(texts: Folded, known: list[PassageIndex]) -> list[tuple[int, int, int, int, int]]:
     """Excerpts found within their edit budget: text, passage, begin, end (bytes of the text), edits."""
-    found = find_excerpts(texts, index, WINDOW, ERROR_RATE)
-    return [(text, int(index.owner[window]), begin, end, edits) for text, window, begin, end, edits in found]
+    found = [(index, *leak) for index in known for leak in find_excerpts(texts, index, WINDOW, ERROR_RATE)]
+    return [(text, int(index.owner[window]), begin, end, edits) for index, text, window, begin, end, edits in found]
 
 
 def _joined(found: list[tuple[int, int, int, int, int]], ids: list) -> list[dict]:
@@ -52,10 +63,10 @@ def leaks_column(text: Column, items: list[tuple[int | None, str]]) -> Column:
 
     @F.pandas_udf(LEAKS)
     def leaks(texts: pd.Series) -> pd.Series:
-        index, found = _index(passages), [[] for _ in range(len(texts))]
+        known, found = indexes(passages), [[] for _ in range(len(texts))]
         for first, folded in folded_blocks([bytes(t) for t in texts]):
             by_text: dict[int, list] = {}
-            for leak in leaks_in(folded, index):
+            for leak in leaks_in(folded, known):
                 by_text.setdefault(leak[0], []).append(leak)
             for own, hits in by_text.items():
                 found[first + own] = _joined(hits, ids)
