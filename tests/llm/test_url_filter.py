@@ -39,3 +39,11 @@ def test_reputation_shrinks_to_the_domain(spark):
     assert {h for h, r in result.items() if r.verdict == "block"} == {"h0.bad.org", "h1.bad.org", "h2.bad.org", "h3.bad.org", "new.bad.org"}
     assert result["new.good.org"].bad_share < result["once.good.org"].bad_share < result["new.bad.org"].bad_share
     assert result["else.info"].bad_share == pytest.approx(191 / 401)
+
+
+def test_domains_below_a_suffix_of_two_labels(spark):
+    urls = [f"http://h{i}.{site}.co.uk/" for site in ("bad", "good", "fine", "fair") for i in range(60)] + ["http://new.bad.co.uk/", "http://new.good.co.uk/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, int(i < 60)) for i in range(240)], "page_id long, bad int")
+    blocked = {r.host for r in judge_urls(pages, {}, outcomes).where("verdict = 'block'").collect()}
+    assert blocked == {f"h{i}.bad.co.uk" for i in range(60)} | {"new.bad.co.uk"}

@@ -14,6 +14,25 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = ("suffix", "domain", "host")
 ALLOW, BLOCK = "allow", "block"
+# Public suffixes of two labels, by country: names are registered one label below them.
+SECOND_LEVEL = {
+    "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or", "au": "asn com edu gov id net org",
+    "bd": "ac com edu gov net org", "br": "adv art blog com eco edu eng gov ind inf jus leg mil net org tv",
+    "cn": "ac com edu gov mil net org", "co": "com edu gov mil net nom org", "cy": "ac com gov net org",
+    "eg": "com edu gov net org sci", "es": "com edu gob nom org", "fr": "asso com gouv nom prd tm",
+    "gr": "com edu gov net org", "hk": "com edu gov idv net org", "hu": "co info org", "id": "ac co desa go mil my net or sch web",
+    "il": "ac co gov idf k12 muni net org", "in": "ac co edu firm gen gov ind mil net nic org res", "it": "edu gov",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go info me mobi ne or sc", "kr": "ac co es go hs kg mil ms ne or pe re sc",
+    "ma": "ac co gov net org press", "mx": "com edu gob net org", "my": "com edu gov mil name net org",
+    "ng": "com edu gov mil mobi name net org sch", "nz": "ac co cri geek gen govt health iwi kiwi maori mil net org parliament school",
+    "pe": "com edu gob mil net nom org", "ph": "com edu gov mil net ngo org", "pk": "com edu gov net org web",
+    "pl": "com edu gov info net org waw", "pt": "com edu gov org", "ro": "com info org", "sa": "com edu gov med net org sch",
+    "sg": "com edu gov net org", "th": "ac co go in mi net or", "tr": "av bel biz com dr edu gen gov info k12 mil name net org pol tel tv web",
+    "tw": "com edu gov idv mil net org", "ua": "com edu gov in kiev kyiv lviv net odesa org", "uk": "ac co gov ltd me net nhs org plc police sch",
+    "uy": "com edu gub mil net org", "ve": "co com edu gob info net org web", "vn": "ac com edu gov info name net org",
+    "za": "ac co edu gov law mil net nom org school web",
+}
+SUFFIXES = [f"{label}.{country}" for country, labels in SECOND_LEVEL.items() for label in labels.split()]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -34,9 +53,11 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _places(host: Column) -> dict[str, Column]:
-    """The host, its registered domain (two labels) and its suffix (the last one)."""
+    """The host, its public suffix (``com``, or one of ``SUFFIXES``) and its registered domain, one label more."""
     name = F.regexp_extract(host, r"\A(?:.*@)?([^:]*)", 1)
-    return {"suffix": F.substring_index(name, ".", -1), "domain": F.substring_index(name, ".", -2), "host": host}
+    last, two, three = (F.substring_index(name, ".", -labels) for labels in (1, 2, 3))
+    long = two.isin(SUFFIXES)
+    return {"suffix": F.when(long, two).otherwise(last), "domain": F.when(long, three).otherwise(two), "host": host}
 
 
 def _strength(groups: DataFrame, overall: float) -> float:
