@@ -10,6 +10,8 @@ from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.language import identify_languages, learn_languages
 from tillroll.llm.licenses import find_licenses
 from tillroll.llm.mixing import Mix
+from tillroll.llm.prefix_trie import ConversationTrie, digest_of_ends
+from tillroll.llm.runs import collapse_runs
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.suffix_dedup import remove_repeated_strings
 from tillroll.llm.toxicity import learn_toxicity, toxicity_column
@@ -114,3 +116,25 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page may be used, by its URL. Quality labels carry the numbers of the pages they were given to."""
     labels = read(spark, source_dir, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
     return judge_urls(read(spark, source_dir, "pages"), URL_RULES, labels)
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: how many, the longest one, and digests of all runs and of the text without repeats."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_sort("runs", lambda a, b: F.coalesce(
+        F.nullif(b["length"] - a["length"], F.lit(0)), F.nullif(a["start"] - b["start"], F.lit(0)), a["period"] - b["period"]).cast("int"))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    found = found.withColumn("longest", F.get(longest, F.lit(0)))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations, who shares it, and what that would save."""
+    trie = ConversationTrie(turns, conversations)
+    nobody = F.sha2(F.lit(""), 256)
+    return trie.nodes().join(digest_of_ends(trie.ends()), ["key", "check"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("digest", nobody).alias("ends_sha256"))
