@@ -9,6 +9,7 @@ from tillroll.llm.chunk_dedup import remove_repeated_chunks
 from tillroll.llm.decontaminate import find_leaks
 from tillroll.llm.language import identify_languages, learn_languages
 from tillroll.llm.licenses import find_licenses
+from tillroll.llm.line_dedup import LineIndex
 from tillroll.llm.mixing import Mix
 from tillroll.llm.prefix_trie import ConversationTrie, digest_of_ends
 from tillroll.llm.runs import collapse_runs
@@ -138,3 +139,10 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return trie.nodes().join(digest_of_ends(trie.ends()), ["key", "check"], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
         F.coalesce("digest", nobody).alias("ends_sha256"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digest of each document after lines that three or more documents share are left to the last of them."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    cleaned = LineIndex(characters=20, documents=3).insert(docs).clean(docs)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,15 +18,17 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
-def stored(df: DataFrame, as_it_is: bool = False) -> DataFrame:
+def stored(df: DataFrame, as_it_is: bool = False, by: str | None = None) -> DataFrame:
     """Write a table that is read more than once, and return the written copy.
 
     Later reads start from the files, so losing an executor never repeats the work behind them. Small
     partitions are joined into a few files first; ``as_it_is`` keeps them, for tables too large to shuffle again.
+    ``by`` names a column whose values get folders of their own, so a filter on it reads only these.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/tillroll-llm/{uuid.uuid4().hex}"
-    (df if as_it_is else df.hint("rebalance")).write.parquet(path)
+    columns = [by] if by else []
+    (df if as_it_is else df.hint("rebalance", *columns)).write.partitionBy(*columns).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
