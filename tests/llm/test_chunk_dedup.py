@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tillroll.llm.chunk_dedup import GEAR, boundaries, gear_hashes, remove_repeated_chunks
+from tillroll.llm.chunk_dedup import GEAR, GREATEST, boundaries, gear_hashes, remove_repeated_chunks
 
 
 def prose(rng, words):
@@ -52,3 +52,27 @@ def test_later_copies_of_a_passage_go(spark):
     size = len(passage.encode())
     assert all(size / 2 < got[100 + i][0].n_removed <= size + 2 for i in range(1, 10))
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_passages_are_cut_alike_wherever_they_stand():
+    def chunks(text):
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        edges = boundaries(data, np.array([0, len(data)]), 24, 8)
+        assert np.diff(edges).max() <= GREATEST
+        return [bytes(data[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+
+    for seed in range(100):
+        rng = random.Random(seed)
+        passage = prose(rng, 60)
+        known = set(chunks(f"{prose(rng, 30)} {passage} {prose(rng, 30)}"))
+        longest = run = 0
+        for chunk in chunks(f"{prose(rng, 45)} {passage} {prose(rng, 10)}"):
+            run = run + len(chunk) if chunk in known else 0
+            longest = max(longest, run)
+        assert longest > len(passage.encode()) / 2
+
+
+def test_text_without_boundaries(spark):
+    rows = [(1, "a" * 5_000), (2, "a" * 5_000), (3, "ab" * 150_000), (4, "x")]
+    result = {r.doc_id: r.n_removed for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert result[2] == 5_000 and result[1] > 4_700 and result[3] > 299_000 and result[4] == 0

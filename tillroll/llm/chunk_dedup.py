@@ -2,7 +2,8 @@
 
 A gear hash rolls over each text, and a chunk ends wherever the hash is small. The hash depends on
 the last 32 bytes alone, so a text that is inserted or moved shifts no boundary beyond the chunks it
-touches, and a passage is cut into the same chunks wherever it stands. Chunks are de-duplicated
+touches, and a passage is cut into the same chunks wherever it stands. A chunk that grows too long is cut where its
+hash is smaller than elsewhere in it, which depends on the text alone as well. Chunks are de-duplicated
 by digest across the whole corpus; runs of repeated chunks that are long enough are removed.
 """
 
@@ -21,6 +22,7 @@ from tillroll.llm.rolling import byte_values
 
 REACH = 32
 BLOCK = 1 << 17
+GREATEST = 160
 GEAR = byte_values(2).astype(np.uint32)
 
 
@@ -34,18 +36,43 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def spread(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes`` consecutive numbers from each of ``values`` on."""
+    return np.repeat(values - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def boundaries(data: np.ndarray, offsets: np.ndarray, average: int, smallest: int) -> np.ndarray:
     """Where chunks begin and end in texts laid end to end (``offsets`` has the ends of the texts)."""
-    limit, cuts = np.uint32((1 << 32) // average), []
+    limit, cuts = np.uint32((1 << 32) // average), [offsets[:0]]
     for at in range(0, len(data), BLOCK):
         before = min(at, REACH)
         small = np.flatnonzero(gear_hashes(data[at - before : at + BLOCK])[before:] < limit)
         cuts.append(small + at + 1)
-    cuts = np.concatenate(cuts) if cuts else np.zeros(0, dtype=np.int64)
+    cuts = np.concatenate(cuts)
     begins = offsets[np.searchsorted(offsets, cuts, side="left") - 1]
     cuts = cuts[cuts - begins >= REACH]  # before that, the hash still holds bytes of the text before
     cuts = cuts[np.diff(cuts, prepend=-smallest) >= smallest]
-    return np.unique(np.concatenate([offsets, cuts]))
+    return shortened(data, offsets, np.unique(np.concatenate([offsets, cuts])), int(limit), smallest)
+
+
+def shortened(data: np.ndarray, offsets: np.ndarray, edges: np.ndarray, limit: int, smallest: int) -> np.ndarray:
+    """Cut chunks of more than ``GREATEST`` bytes where the hash is below twice the limit, then 4 times, then 8 times."""
+    begins, sizes = edges[:-1], np.diff(edges)
+    begins, sizes = begins[sizes > GREATEST], sizes[sizes > GREATEST]
+    hashes = gear_hashes(data[np.maximum(spread(begins - REACH, sizes + REACH), 0)])
+    inner = spread(np.cumsum(sizes + REACH) - sizes - 1, sizes)
+    hashes, places = hashes[inner], spread(begins, sizes)
+    valid = places - offsets[np.searchsorted(offsets, places, side="right") - 1] >= REACH
+    hashes, places = hashes[valid], places[valid]
+    for level in (2, 4, 8):
+        more = places[hashes < np.uint32(min(level * limit, (1 << 32) - 1))]
+        more = more[np.diff(more, prepend=-smallest) >= smallest]
+        after = np.searchsorted(edges, more, side="right")
+        room = edges[np.minimum(after, len(edges) - 1)] - edges[after - 1]
+        edges = np.unique(np.concatenate([edges, more[room > GREATEST]]))
+    # Only text that repeats a few bytes over and over has equal hashes throughout. It is cut at equal distances.
+    pieces = -(-np.diff(edges) // GREATEST)
+    return np.append(np.repeat(edges[:-1], pieces) + spread(np.zeros_like(pieces), pieces) * GREATEST, edges[-1:])
 
 
 def _chunks(average: int, smallest: int):
@@ -71,8 +98,8 @@ def remove_repeated_chunks(docs: DataFrame, average: int = 24, smallest: int = 8
 
     Earlier means a smaller ``doc_id``, or an earlier place in the same document, so the first
     copy of a passage stays. The chunks at both ends of a passage usually hold some of the text around
-    it and stay too, about 40 bytes at each end. Chunks have at least ``smallest`` bytes, but
-    for the last of a text, and ``average`` is the mean distance of possible boundaries.
+    it and stay too, about 40 bytes at each end. ``average`` is the mean distance of possible boundaries, and those
+    nearer than ``smallest`` bytes to the one before don't count. No chunk has more than ``GREATEST`` bytes.
 
     Returns all columns of ``docs`` and ``kept`` (the remaining text as UTF-8 bytes, cut between
     characters), ``n_bytes``, ``n_removed`` and ``removed`` (runs ``begin, end``). Null and empty texts
