@@ -66,3 +66,9 @@ def test_groups_of_documents(spark):
     assert len(result) == len(rows)
     assert {r.doc_id: r.component_id for r in result} == {5: 3, 3: 3, 9: 3, 1: 1, 8: 4, 4: 4, None: 1}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_balls_are_spread(spark, capsys):
+    """Fingerprints are dealt anew just before each grows to a ball."""
+    links(spark.range(1000).selectExpr("xxhash64(id) as print"), 3).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out

@@ -89,9 +89,10 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     if (near, far) == (1, 2):  # of three differing bits, two lie in the same half
         rest = [m for m in rest if m & 0xFFFFFFFF == 0 or m & ~0xFFFFFFFF == 0]
     flips = F.explode(F.array(*(F.struct(F.lit(m).alias("mask"), F.lit(m in set(close)).alias("close")) for m in [*close, *rest])))
-    # Few fingerprints have company, but each grows to a ball, so they are spread before that.
+    # Few fingerprints have company, but each grows to a ball, so they are spread before that. They are dealt by another
+    # value than the one they are grouped by, or Spark would leave them in the few partitions they are in.
     spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    balls = _with_company(prints, near).repartition(spread, "print").select("print", flips.alias("flip"))
+    balls = _with_company(prints, near).repartition(spread, F.xxhash64("print")).select("print", flips.alias("flip"))
     balls = balls.select("print", F.col("print").bitwiseXOR(F.col("flip.mask")).alias("value"), F.col("flip.close").alias("close"))
     # Fingerprints are distinct, so a value is met by no more of them than its ball holds.
     met = balls.groupBy("value").agg(F.min(F.when(F.col("close"), F.col("print"))).alias("a"), F.collect_list("print").alias("all"))
