@@ -7,13 +7,10 @@ from __future__ import annotations
 
 import os
 
-import pytest
-
 from conftest import D, day, write_tables
 from tillroll import jobs
 from tillroll.operators.changes import latest_per_key
 from tillroll.plans import elt
-from tillroll.plans.quality import DataTestsFailed
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw, read_table
 
@@ -44,9 +41,9 @@ def test_batch_stops_after_the_report_when_a_test_fails(spark, tmp_path):
     dirty = dict(CLEAN, order_items=CLEAN["order_items"] + [(1003, 999, 10, 1, D("1.00"), D("0.00"), D("1.00"))])
     folder = write_tables(tmp_path / "raw", **dirty)
     store = TableStore(spark, str(tmp_path / "lake"))
-    with pytest.raises(DataTestsFailed, match=r"relationships\(order_items.order_id\)=1"):
-        elt.run_batch(store, load_raw(spark, folder))
-    assert store.exists("data_tests") and not store.exists("revenue_forecast")
+    counts = dict(map(tuple, elt.run_batch(store, load_raw(spark, folder)).collect()))
+    assert counts == {"dim_customers": 2, "dim_products": 2, "fact_orders": 3, "sales_summary": 3, "data_tests": 14}
+    assert not store.exists("revenue_forecast")
     assert not os.path.exists(tmp_path / "lake" / "forecasts")
 
 

@@ -6,6 +6,8 @@ import os
 import subprocess
 import sys
 
+import pytest
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -15,9 +17,11 @@ def run(*args):
                           cwd=ROOT, timeout=600)
 
 
-def test_failing_data_tests_exit_with_status_one(sf0001):
-    result = run("run_data_tests", sf0001, "--master", "local[2]")
+@pytest.mark.parametrize("job", ["run_data_tests", "run_batch_elt"])
+def test_failing_data_tests_exit_with_status_one(sf0001, job):
+    result = run(job, sf0001, "--master", "local[2]")
     assert result.returncode == 1 and "data tests failed" in result.stderr
+    assert "row_count" in result.stdout or "failing_rows" in result.stdout
 
 
 def test_writes_result(sf0001, tmp_path):

@@ -72,9 +72,12 @@ def test_clean_keeps_what_is_needed(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).clean("t", keep=1) == 0
 
 
-def test_many_appends_are_joined(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillroll.sources.store.MOST_FOLDERS", 3)
+def test_appends_never_rewrite(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    for _ in range(5):
+    for n in range(12):
+        before = store.latest("log")
         store.publish("log", spark.range(2), append=True)
-    assert store.read("log").count() == 10 and len(store.latest("log").folders) == 2
+        assert before is None or store.latest("log").folders[:-1] == before.folders
+    assert store.read("log").count() == 24
+    store.publish("log", store.read("log"))
+    assert store.read("log").count() == 24 and len(store.latest("log").folders) == 1

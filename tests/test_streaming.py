@@ -13,10 +13,11 @@ from duck import assert_same, bag, run_sql
 from tillroll import jobs
 from tillroll.operators import changes_sql, scd2
 from tillroll.plans import marts
+from tillroll.schemas import ORDER_ITEMS, ORDERS
 from tillroll.sources import landing
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw, read_table, table_path
-from tillroll.streaming import common, customer_history, daily_revenue, fact_upsert, ingest, monthly_revenue
+from tillroll.streaming import common, customer_history, daily_revenue, fact_build, fact_upsert, ingest, monthly_revenue
 
 
 def split_feed(spark, path: str, parts: int, folder: str, by: str | None = None) -> list[str]:
@@ -45,7 +46,7 @@ def scratch():
 def test_upsert_stream_split_and_restart(spark, sf001, scratch):
     raw = load_raw(spark, sf001)
     store = TableStore(spark, f"{scratch}/lake")
-    fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
+    fact_upsert.initialise(store, raw.order_items, raw.orders)
     files = split_feed(spark, table_path(sf001, "order_item_changes"), 4, scratch)
     inbox, ckpt = f"{scratch}/inbox", f"{scratch}/ckpt"
     arrive(files[:2], inbox)
@@ -59,7 +60,7 @@ def test_upsert_stream_split_and_restart(spark, sf001, scratch):
 def test_upsert_replayed_batch_changes_nothing(spark, sf001, scratch):
     raw = load_raw(spark, sf001)
     store = TableStore(spark, f"{scratch}/lake")
-    fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
+    fact_upsert.initialise(store, raw.order_items, raw.orders)
     feed = read_table(spark, sf001, "order_item_changes")
     fact_upsert.apply_item_changes(store, feed, raw.orders, 0)
     once = bag(marts.read_fact(store).collect())
@@ -71,7 +72,7 @@ def test_upsert_replayed_batch_changes_nothing(spark, sf001, scratch):
 def test_a_batch_with_one_key_rewrites_one_bucket(spark, sf001, scratch):
     raw = load_raw(spark, sf001)
     store = TableStore(spark, f"{scratch}/lake")
-    fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
+    fact_upsert.initialise(store, raw.order_items, raw.orders)
     feed = read_table(spark, sf001, "order_item_changes")
     first = feed.where("op = 'U'").limit(1).persist()
     before = set(store.latest("fact_orders").folders)
@@ -105,23 +106,22 @@ def test_customer_history_stream_with_late_changes(spark, sf001, scratch):
 def test_ingest_stream_lines_of_a_file_in_several_batches(spark, sf001, scratch):
     store = TableStore(spark, f"{scratch}/lake")
     files = split_feed(spark, table_path(sf001, "landing_lines"), 4, scratch)
-    arrive(files, f"{scratch}/inbox")
-    ingest.start(store, f"{scratch}/inbox", f"{scratch}/ckpt", max_files_per_trigger=1).awaitTermination()
-    ingest.drain(store)
-    ingest.drain(store)  # a second drain without new lines loads nothing twice
-    expected = landing.load_dataset(read_table(spark, sf001, "landing_lines"), "order_items").rows
-    assert bag(ingest.read_raw(store).collect()) == bag(expected.collect())
-    decided = store.read(ingest.DECIDED)
-    assert decided.count() == decided.select("file_path").distinct().count()
-
-
-@pytest.mark.parametrize("crash_at", [ingest.DECIDED, ingest.RAW, ingest.REJECTED, ingest.WAITING])
+    for run in (files[:1], files[1:]):  # each run loads what there is, with bad lines and headers still to come
+        arrive(run, f"{scratch}/inbox")
+        ingest.start(store, f"{scratch}/inbox", f"{scratch}/ckpt", max_files_per_trigger=2).awaitTermination()
+        ingest.load_new_lines(store)
+        ingest.load_new_lines(store)  # without new lines, nothing is loaded twice
+        lines = spark.read.parquet(f"{scratch}/inbox")
+        expected = landing.load_dataset(lines, "order_items")
+        assert bag(ingest.read_raw(store).collect()) == bag(expected.rows.collect())
+        assert bag(ingest.read_rejected(store).collect()) == bag(expected.rejected.collect())
+
+
+@pytest.mark.parametrize("crash_at", [ingest.LINES, ingest.RAW, ingest.REJECTED, common.AUDIT_TABLE])
 def test_ingest_completes_after_a_crash(spark, sf0001, scratch, monkeypatch, crash_at):
     lines = read_table(spark, sf0001, "landing_lines")
     files = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
     first, second = lines.where(F.col("file_path").isin(files[::2])), lines.where(F.col("file_path").isin(files[1::2]))
-    store = TableStore(spark, f"{scratch}/lake")
-    ingest.apply_batch(store, first, 0)
     publish = TableStore.publish
 
     def crash(self, name, *args, **kwargs):
@@ -130,19 +130,61 @@ def test_ingest_completes_after_a_crash(spark, sf0001, scratch, monkeypatch, cra
         return publish(self, name, *args, **kwargs)
 
     monkeypatch.setattr(TableStore, "publish", crash)
+    store = TableStore(spark, f"{scratch}/lake")
     with pytest.raises(OSError):
-        ingest.drain(store)
+        ingest.apply_batch(store, first, 0)
+        ingest.load_new_lines(store)
     monkeypatch.setattr(TableStore, "publish", publish)
     store = TableStore(spark, f"{scratch}/lake")
+    ingest.apply_batch(store, first, 0)  # Spark delivers a batch again that it doesn't know to be done
     ingest.apply_batch(store, second, 1)
-    ingest.drain(store)
+    ingest.load_new_lines(store)
     expected = landing.load_dataset(lines, "order_items")
     assert bag(ingest.read_raw(store).collect()) == bag(expected.rows.collect())
-    assert bag(store.read(ingest.REJECTED).collect()) == bag(expected.rejected.collect())
-    ingest.apply_batch(store, first.where("dataset = 'order_items'").limit(1), 2)
-    ingest.drain(store)
-    assert ingest.late_lines(store).count() == 1
-    assert bag(ingest.read_raw(store).collect()) == bag(expected.rows.collect())
+    assert bag(ingest.read_rejected(store).collect()) == bag(expected.rejected.collect())
+
+
+def test_orders_that_come_after_their_lines(spark, sf0001, scratch):
+    """Two runs, with some orders arriving for the second one, end like one run over everything."""
+    for name in ("order_items", "customers", "products", "order_item_changes"):
+        shutil.copy(f"{sf0001}/{name}.parquet", scratch)
+    orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+    orders.where("order_id % 7 <> 0").coalesce(1).write.parquet(f"{scratch}/shop_orders.parquet")
+    for job in (jobs.stream_upsert_fact, jobs.stream_monthly_revenue):
+        job(spark, scratch)
+    orders.where("order_id % 7 = 0").coalesce(1).write.mode("append").parquet(f"{scratch}/shop_orders.parquet")
+    assert_same(jobs.stream_upsert_fact(spark, scratch), sf0001, changes_sql.STREAM_UPSERT_FACT_SQL)
+    once = bag(jobs.stream_upsert_fact(spark, scratch).collect())
+    assert once == bag(jobs.stream_upsert_fact(spark, sf0001).collect())
+    again, fresh = jobs.stream_monthly_revenue(spark, scratch), jobs.stream_monthly_revenue(spark, sf0001)
+    assert bag(again.drop("orders_estimate").collect()) == bag(fresh.drop("orders_estimate").collect())
+
+
+def test_few_changes_leave_most_of_a_large_fact_in_place(spark, sf001, scratch):
+    raw = load_raw(spark, sf001)
+    store = TableStore(spark, f"{scratch}/lake")
+    fact_upsert.initialise(store, raw.order_items, raw.orders, rows_per_bucket=60)
+    before = store.latest("fact_orders").folders
+    changes = read_table(spark, sf001, "order_item_changes").where("op = 'U'").limit(100).persist()
+    fact_upsert.apply_item_changes(store, changes, raw.orders, 0)
+    assert len(set(before) & set(store.latest("fact_orders").folders)) > 0.85 * len(before) > 850
+
+
+def test_fact_of_two_streams(spark, sf0001, scratch):
+    """Lines and orders arrive in turn, over several runs; at each end the fact is that of the rows there are."""
+    lines = split_feed(spark, table_path(sf0001, "order_items"), 3, f"{scratch}/lines")
+    orders = split_feed(spark, table_path(sf0001, "orders"), 2, f"{scratch}/orders")
+    inbox = {side: f"{scratch}/inbox-{side}" for side in ("lines", "orders")}
+    os.makedirs(inbox["orders"])
+    fact, checkpoint = f"{scratch}/fact", f"{scratch}/ckpt"
+    for new_lines, new_orders in ((lines[:2], []), ([], orders[:1]), (lines[2:], orders[1:])):
+        arrive(new_lines, inbox["lines"])
+        arrive(new_orders, inbox["orders"])
+        fact_build.start(spark, inbox["lines"], inbox["orders"], fact, checkpoint, max_files_per_trigger=1).awaitTermination()
+        here = spark.read.schema(ORDER_ITEMS).parquet(inbox["lines"]), spark.read.schema(ORDERS).parquet(inbox["orders"])
+        assert bag(fact_build.read_fact(spark, fact).collect()) == bag(marts.fact_orders(*here).collect())
+        waiting = here[0].where("order_id is not null").join(here[1].select("order_id"), "order_id", "left_anti")
+        assert bag(fact_build.waiting_lines(spark, checkpoint).collect()) == bag(waiting.select(*ORDER_ITEMS.names).collect())
 
 
 def test_jobs_go_on_where_they_stopped(spark, sf0001, scratch):

@@ -2,8 +2,8 @@
 
 Runs one job from :mod:`tillroll.jobs` against a folder of raw tables. With ``--out`` the result
 is written as Parquet; otherwise the first rows are printed. Filters and other arguments
-are passed on to jobs that take them. The exit status is 1 when the data tests fail
-(run_data_tests, run_batch_elt), 2 for any other error.
+are passed on to jobs that take them. The exit status is 1 when data tests have failed
+(run_data_tests, run_batch_elt); the result is delivered nevertheless.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import inspect
 import sys
 
 from tillroll.filters import Filters
-from tillroll.jobs import JOBS
+from tillroll.jobs import JOBS, failing_tests
 from tillroll.plans.quality import DataTestsFailed
 from tillroll.session import build_session
 
@@ -27,8 +27,6 @@ def arguments(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict
     filters = {name: getattr(args, name) for name in FILTERS if getattr(args, name)}
     if filters:
         given["filters"] = Filters(**filters)
-    if args.job == "run_data_tests":
-        given["raise_on_failure"] = True
     unknown = set(given) - set(inspect.signature(JOBS[args.job]).parameters)
     if unknown:
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
@@ -49,16 +47,15 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     given = arguments(parser, args)
     spark = build_session(args.master)
-    try:
-        df = JOBS[args.job](spark, args.source_dir, **given)
-        if args.out:
-            df.write.mode("errorifexists").parquet(args.out)
-        else:
-            df.show(args.show, truncate=False)
-    except DataTestsFailed as failed:
-        print(failed, file=sys.stderr)
-        return 1
-    return 0
+    df = JOBS[args.job](spark, args.source_dir, **given)
+    if args.out:
+        df.write.mode("errorifexists").parquet(args.out)
+    else:
+        df.show(args.show, truncate=False)
+    failing = failing_tests(spark, args.source_dir, args.job)
+    if failing:
+        print(DataTestsFailed(failing), file=sys.stderr)
+    return 1 if failing else 0
 
 
 if __name__ == "__main__":

@@ -23,7 +23,7 @@ from tillroll.session import configure, table_root
 from tillroll.sources import csv_folder, landing
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import load_raw, read_table, table_path
-from tillroll.streaming import common, customer_history, daily_revenue, fact_upsert, ingest, refresh
+from tillroll.streaming import common, customer_history, daily_revenue, fact_build, fact_upsert, ingest, refresh
 from tillroll.streaming import monthly_revenue as monthly_revenue_stream
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
@@ -163,6 +163,17 @@ def build_clean_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- quality -------------------------------------------------------------------------------------
 
+# Jobs that write a data-test report, and where it lies.
+TESTED = {"run_data_tests": "quality", "run_batch_elt": "batch_elt"}
+
+
+def failing_tests(spark: SparkSession, source_dir: str, name: str) -> list:
+    """Data tests that failed in the last run of a job; none for jobs that run no tests."""
+    if name not in TESTED:
+        return []
+    return quality.failing_tests(job_store(spark, source_dir, TESTED[name]).read("data_tests"))
+
+
 @job
 def run_data_tests(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """Write the data-test report; with ``raise_on_failure`` a failing test raises afterwards."""
@@ -406,12 +417,22 @@ def stream_upsert_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start from the built fact, then apply the order-line change feed as a stream until it is consumed."""
     raw = load_raw(spark, source_dir)
     store = job_store(spark, source_dir, "stream_upsert_fact")
-    fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
+    fact_upsert.initialise(store, raw.order_items, raw.orders)
     _run_to_end(fact_upsert.start(store, table_path(source_dir, "order_item_changes"), lambda: raw.orders,
                                   _checkpoint(store, "fact_upsert")))
+    fact_upsert.settle_late_orders(store, raw.orders)
     return marts.read_fact(store)
 
 
+@job
+def stream_build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Join order lines and orders that both arrive as streams, in any order, into the fact."""
+    root = table_root(spark, source_dir, "stream_build_fact_orders")
+    _run_to_end(fact_build.start(spark, table_path(source_dir, "order_items"), table_path(source_dir, "orders"), f"{root}/fact_orders", f"{root}/checkpoint"))
+    fact_build.waiting_lines(spark, f"{root}/checkpoint").write.mode("overwrite").parquet(f"{root}/waiting_lines")
+    return fact_build.read_fact(spark, f"{root}/fact_orders")
+
+
 @job
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     store = job_store(spark, source_dir, "stream_daily_revenue")
@@ -434,7 +455,7 @@ def stream_snapshot_customers(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_ingest_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     store = job_store(spark, source_dir, "stream_ingest_order_items")
     _run_to_end(ingest.start(store, table_path(source_dir, "landing_lines"), _checkpoint(store, "ingest")))
-    ingest.drain(store)
+    ingest.load_new_lines(store)
     return ingest.read_raw(store)
 
 
@@ -443,7 +464,7 @@ def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run both change-feed streams into one lake and return their audit rows."""
     raw = load_raw(spark, source_dir)
     store = job_store(spark, source_dir, "load_audit_log")
-    fact_upsert.initialise(store, marts.fact_orders(raw.order_items, raw.orders))
+    fact_upsert.initialise(store, raw.order_items, raw.orders)
     _run_to_end(fact_upsert.start(store, table_path(source_dir, "order_item_changes"), lambda: raw.orders,
                                   _checkpoint(store, "fact_upsert")))
     _run_to_end(customer_history.start(store, table_path(source_dir, "customer_updates"),
@@ -453,7 +474,7 @@ def load_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def run_batch_elt(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the nightly batch; raises DataTestsFailed (after writing the report) when a data test fails."""
+    """Run the nightly batch and return the rows of each table written. Without a forecast among them, a data test has failed."""
     return elt.run_batch(job_store(spark, source_dir, "batch_elt"), load_raw(spark, source_dir))
 
 
@@ -464,6 +485,7 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     store = job_store(spark, source_dir, "stream_monthly_revenue")
     _run_to_end(monthly_revenue_stream.start(store, table_path(source_dir, "order_item_changes"), raw.orders,
                                              _checkpoint(store, "monthly_revenue")))
+    monthly_revenue_stream.settle_late_orders(store, raw.orders)
     if not store.exists(monthly_revenue_stream.MONTHLY.table):
         return spark.createDataFrame([], "month date, new_revenue double, orders_estimate bigint, new_lines bigint")
     return monthly_revenue_stream.MONTHLY.read(store)

@@ -4,8 +4,7 @@ Each mart is published as a new table version in dependency order and read
 back from storage by the next step, so lineage is cut at every mart (a lost
 executor re-reads a written table instead of recomputing the whole chain).
 The forecast runs only when every data test passes; otherwise the run ends
-with :class:`~tillroll.plans.quality.DataTestsFailed` after the test report
-is written.
+after the test report, and the marts stay in place.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from tillroll.sources.store import TableStore
 from tillroll.sources.tables import RawTables
 
 
+COUNTS = "table_name string, row_count bigint"
+
+
 def run_batch(store: TableStore, raw: RawTables, *, as_of: _dt.date | None = None,
               periods: int = forecast.FORECAST_PERIODS) -> DataFrame:
     """Run the batch and return (table_name, row_count) for every table written."""
@@ -39,9 +41,8 @@ def run_batch(store: TableStore, raw: RawTables, *, as_of: _dt.date | None = Non
     report = store.read("data_tests")
     counts.append(("data_tests", report.count()))
 
-    failing = quality.failing_tests(report)
-    if failing:
-        raise quality.DataTestsFailed(failing)
+    if quality.failing_tests(report):
+        return spark.createDataFrame(counts, COUNTS)
 
     history = forecast.history_from_summary(summary)
     predicted = forecast.forecast(forecast.fit_trend(history), periods)
@@ -53,4 +54,4 @@ def run_batch(store: TableStore, raw: RawTables, *, as_of: _dt.date | None = Non
                        ["MONTH", "predicted_revenue"])
     counts.append(("monthly_revenue", history_out.count()))
     counts.append(("revenue_forecast", predicted_out.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return spark.createDataFrame(counts, COUNTS)

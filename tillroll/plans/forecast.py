@@ -90,15 +90,16 @@ def backtest(history: DataFrame, periods: int = FORECAST_PERIODS) -> DataFrame:
     The line is refitted over the first 2, 3, ... months and extended by up to ``periods`` months. Fewer than
     two months of history raise an error when the plan runs.
     """
-    months = indexed(history)
+    # A global aggregate has a row whatever the history holds, so the check always runs.
+    whole = history.agg(F.array_sort(F.collect_list(F.struct("month", "revenue"))).alias("rows"))
+    too_short = F.raise_error(F.lit("a trend needs at least two history months")).cast("array<struct<month:date,revenue:double>>")
+    months = whole.select(F.posexplode(F.when(F.size("rows") < 2, too_short).otherwise(F.col("rows"))).alias("idx", "row"))
+    months = months.select(F.col("idx").cast("bigint").alias("idx"), "row.*")
     sofar = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = F.col("idx").cast("double")
     fits = months.select((F.col("idx") + 1).alias("training_months"), F.regr_slope("revenue", x).over(sofar).alias("slope"),
                          F.regr_intercept("revenue", x).over(sofar).alias("intercept"))
-    n_months = history.agg(F.count("*").alias("n"))
-    checked = n_months.select(F.when(F.col("n") < 2, F.raise_error(F.lit("a trend needs at least two history months")).cast("int"))
-                              .otherwise(F.lit(periods)).alias("periods"))
-    ahead = checked.join(fits.where("training_months >= 2"), F.lit(True), "left").withColumn("horizon", F.explode(F.sequence(F.lit(1), F.col("periods"))))
+    ahead = fits.where("training_months >= 2").withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(periods))))
     actual = months.select(F.col("idx"), "month", F.col("revenue").alias("actual_revenue"))
     found = ahead.withColumn("idx", F.col("training_months") + F.col("horizon") - 1).join(actual, "idx")
     found = found.withColumn("predicted_revenue", F.col("slope") * F.col("idx") + F.col("intercept"))

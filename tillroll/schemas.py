@@ -73,9 +73,13 @@ LANDING_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+FACT_ORDERS = T.StructType([
+    ORDER_ITEMS["order_item_id"], ORDERS["order_id"], ORDERS["order_date"], ORDERS["customer_id"], ORDER_ITEMS["product_id"],
+    ORDER_ITEMS["quantity"], ORDER_ITEMS["unit_price"], ORDER_ITEMS["discount_percent"], ORDER_ITEMS["line_total"],
+    ORDERS["status"], ORDERS["payment_method"],
+    T.StructField("gross_sales", T.DecimalType(21, 2)),
+    T.StructField("net_sales", MONEY),
+])
+
 # Columns of the order-line fact, in table order.
-FACT_COLUMNS = (
-    "order_item_id", "order_id", "order_date", "customer_id", "product_id", "quantity",
-    "unit_price", "discount_percent", "line_total", "status", "payment_method",
-    "gross_sales", "net_sales",
-)
+FACT_COLUMNS = tuple(FACT_ORDERS.names)

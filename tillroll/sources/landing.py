@@ -91,7 +91,8 @@ def _is_data() -> Column:
     return (F.col("line_number") > 1) & (F.col("line") != "")
 
 
-def load_dataset(lines: DataFrame, dataset: str) -> LoadResult:
+def load_dataset(lines: DataFrame, dataset: str, keep: list[str] | None = None) -> LoadResult:
+    """Load the files of a dataset; ``keep`` names columns of ``lines`` that its rows should keep."""
     schema = DATASET_SCHEMAS[dataset]
     typed, bad = _values(schema)
     parsed = _with_headers(lines.where(F.col("dataset") == dataset).select("file_path", "dataset", "line_number", "line"))
@@ -101,7 +102,7 @@ def load_dataset(lines: DataFrame, dataset: str) -> LoadResult:
     bad_files = (checked.groupBy("file_path")
                  .agg(F.min(F.when(F.col("_bad"), F.col("line_number"))).alias("_first_bad"))
                  .where(F.col("_first_bad").isNotNull()))
-    rows = checked.where(_is_data()).join(bad_files, "file_path", "left_anti").select(*[f.name for f in schema.fields])
+    rows = checked.where(_is_data()).join(bad_files, "file_path", "left_anti").select(*(keep or []), *[f.name for f in schema.fields])
     rejected = (checked.join(bad_files, "file_path", "inner")
                 .where(F.col("line_number") == F.col("_first_bad"))
                 .select("file_path", "dataset", F.col("line_number").alias("first_bad_line"),

@@ -28,8 +28,6 @@ from pyspark.sql import types as T
 
 WRITE_COLUMN = "tillroll_write"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Appending to a table of this many folders rewrites it as one.
-MOST_FOLDERS = 1000
 
 
 class ConcurrentWrite(RuntimeError):
@@ -46,6 +44,7 @@ class Commit:
     folders: list[str]
     streams: dict[str, int] = field(default_factory=dict)   # last batch of each stream in this version
     base: int | None = None                                 # the version that streams started from
+    layout: dict[str, int] = field(default_factory=dict)    # how many values a hashed partition column has
     meta: dict = field(default_factory=dict)
 
 
@@ -122,19 +121,19 @@ class TableStore:
     # -- writing -----------------------------------------------------------------------
     def publish(self, name: str, df: DataFrame, *, partition_by: list[str] | None = None,
                 replace_partitions: DataFrame | None = None, append: bool = False,
-                stream: tuple[str, int] | None = None, base: bool = False, meta: dict | None = None) -> int:
+                stream: tuple[str, int] | None = None, base: bool = False, layout: dict[str, int] | None = None,
+                meta: dict | None = None) -> int:
         """Write ``df`` as the next version and return its number.
 
         The new version replaces the whole table. With ``replace_partitions`` (a DataFrame of partition
         values, e.g. the months a batch touched) ``df`` has the new content of exactly these
-        partitions, and the others are kept; with ``append`` everything is kept and ``df`` is added.
+        partitions, and the others are kept; with ``append`` everything is kept and ``df`` is added. Neither rewrites
+        what is kept. To join the files of many small appends, publish the table as read.
         ``stream`` records the stream and batch that the version holds, and ``base`` marks it as the
-        version that streams start from.
+        version that streams start from. ``layout`` is kept by later versions.
         """
         partition_by = list(partition_by or [])
         before = self.latest(name)
-        if append and before is not None and len(before.folders) >= MOST_FOLDERS:
-            df, append = self._snapshot(name, before).unionByName(df), False
         folder = f"{WRITE_COLUMN}={uuid.uuid4().hex}"
         # Rebalancing merges small shuffle blocks and splits large ones, so a partition
         # folder gets a few well-sized files instead of one for each task.
@@ -157,7 +156,7 @@ class TableStore:
         started = version if base else before.base if before is not None else None
         self._commit(name, Commit(
             version=version, schema=df.schema.json(), partition_by=partition_by, folders=folders, streams=streams,
-            base=started, meta={**(meta or {}), "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}))
+            base=started, layout=layout or (before.layout if before is not None else {}), meta={**(meta or {}), "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}))
         return version
 
     def _commit(self, name: str, commit: Commit) -> None:

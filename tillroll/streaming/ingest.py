@@ -1,15 +1,12 @@
 """Ingest uploaded order-line CSV files continuously, with whole-file rejection.
 
-Landing lines arrive as a stream, and the lines of one file may arrive in several
-micro-batches, so they wait in a table. Nothing in a file says that its last line has
-arrived; files are decided when the stream is drained (the end of a catch-up run, or a
-scheduled cut-off), with the parsing and rules of the batch load.
-
-The decision comes first: one version of the decisions table says which files are loaded or
-rejected, under the next number. Rows and rejections follow from the decisions, and each of
-their tables records the last number it holds. A run that stops anywhere in between is
-completed by the next one, before any new decision, so no file is loaded twice or lost.
-Lines that arrive for a file after its decision are listed by :func:`late_lines`.
+Landing lines arrive as a stream. The lines of one file may arrive in several micro-batches or runs, and nothing says
+which one is its last. So all lines are kept, by the folder they were uploaded to, and at the end of a run the folders
+that have new lines are loaded again with the rules of the batch load. A file thus gains the rows of lines that come
+later, and loses all its rows if one of them is bad.
+
+Each table records the last micro-batch whose lines it holds, so a run that stops anywhere is completed by the next
+one, and no line is loaded twice.
 """
 
 from __future__ import annotations
@@ -21,74 +18,59 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.schemas import LANDING_LINES, ORDER_ITEMS
 from tillroll.sources import landing
 from tillroll.sources.store import TableStore
-from tillroll.streaming.common import applied, audit, run_stream
+from tillroll.streaming.common import applied, audit, replace_rows, rows_in, run_stream, values_of
 
 STREAM = "landing_lines"
-DECISIONS = "decisions"
-WAITING = "waiting_lines"
-DECIDED = "ingested_files"
+LINES = "uploaded_lines"
 RAW = "raw_order_items"
 REJECTED = "rejected_files"
 DATASET = "order_items"
+FOLDER = "upload_folder"
 
 
 def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Add the lines of a micro-batch to those that wait."""
-    if not applied(store, WAITING, STREAM, batch_id):
-        lines = batch.where(F.col("dataset") == DATASET).select(*LANDING_LINES.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        store.publish(WAITING, lines, append=True, stream=(STREAM, batch_id))
+    """Keep the lines of a micro-batch."""
+    if not applied(store, LINES, STREAM, batch_id):
+        lines = batch.where(F.col("dataset") == DATASET).select(*LANDING_LINES.names, F.lit(batch_id).cast("bigint").alias("batch_id"), _folder())
+        store.publish(LINES, lines, partition_by=[FOLDER], append=True, stream=(STREAM, batch_id))
+
+
+def _folder():
+    return F.regexp_replace("file_path", "/[^/]*$", "").alias(FOLDER)
 
 
-def _last(store: TableStore, name: str, stream: str) -> int:
+def _last(store: TableStore, name: str) -> int:
     latest = store.latest(name)
-    return latest.streams.get(stream, -1) if latest else -1
-
-
-def _complete(store: TableStore) -> None:
-    """Load and report all files that are decided but not yet in the raw and rejected tables."""
-    decided = _last(store, DECIDED, DECISIONS)
-    for name in (RAW, REJECTED):
-        done = _last(store, name, DECISIONS)
-        if done < decided:
-            files = store.read(DECIDED).where(F.col("decision") > done).select("file_path", "last_batch")
-            lines = store.read(WAITING).join(files, "file_path").where("batch_id <= last_batch")
-            result = landing.load_dataset(lines.select(*LANDING_LINES.names), DATASET)
-            store.publish(name, result.rows if name == RAW else result.rejected, append=True, stream=(DECISIONS, decided))
-    if _last(store, WAITING, DECISIONS) < decided:
-        files = store.read(DECIDED).select("file_path", "last_batch")
-        left = store.read(WAITING).join(files, "file_path", "left").where("last_batch is null or batch_id > last_batch")
-        store.publish(WAITING, left.select(*LANDING_LINES.names, "batch_id"), stream=(DECISIONS, decided))
-
-
-def drain(store: TableStore) -> None:
-    """Decide every file that waits (call once the stream has consumed everything)."""
-    if not store.exists(WAITING):
+    return latest.streams.get(STREAM, -1) if latest else -1
+
+
+def load_new_lines(store: TableStore) -> None:
+    """Load the files that have new lines (call once the stream has consumed everything)."""
+    newest, done = _last(store, LINES), min(_last(store, RAW), _last(store, REJECTED))
+    if done >= newest:
         return
-    if store.exists(DECIDED):
-        _complete(store)
-    lines = store.read(WAITING)
-    if store.exists(DECIDED):
-        lines = lines.join(store.read(DECIDED).select("file_path"), "file_path", "left_anti")
-    decision, last_batch = _last(store, DECIDED, DECISIONS) + 1, _last(store, WAITING, STREAM)
-    files = landing.validate_files(lines, DATASET).select(
-        "*", F.lit(decision).cast("bigint").alias("decision"), F.lit(last_batch).cast("bigint").alias("last_batch")).persist()
+    lines = store.read(LINES)
+    new = lines.where(F.col("batch_id") > done)
+    touched = values_of(new, FOLDER)
+    result = landing.load_dataset(rows_in(lines, FOLDER, touched), DATASET, keep=["file_path"])
+    result.checked.persist()
     try:
-        read, loaded, count = files.agg(F.sum("data_lines"), F.sum("loaded_rows"), F.count("*")).first()
-        if count:
-            store.publish(DECIDED, files, append=True, stream=(DECISIONS, decision))
-            _complete(store)
-            audit(store, source="landing_lines", target=RAW, batch_id=decision, rows_read=read, rows_applied=loaded, max_change_seq=None)
+        replace_rows(store, RAW, result.rows.select(*ORDER_ITEMS.names, _folder()), FOLDER, touched, (STREAM, newest))
+        replace_rows(store, REJECTED, result.rejected.select("*", _folder()), FOLDER, touched, (STREAM, newest))
+        files = result.files.join(new.select("file_path"), "file_path", "left_semi")
+        read, loaded = files.agg(F.coalesce(F.sum("data_lines"), F.lit(0)), F.coalesce(F.sum("loaded_rows"), F.lit(0))).first()
     finally:
-        files.unpersist()
+        result.checked.unpersist()
+    audit(store, source="landing_lines", target=RAW, batch_id=newest, rows_read=read, rows_applied=loaded, max_change_seq=None)
 
 
 def read_raw(store: TableStore) -> DataFrame:
-    return store.read(RAW) if store.exists(RAW) else store.spark.createDataFrame([], ORDER_ITEMS)
+    return store.read(RAW).select(*ORDER_ITEMS.names) if store.exists(RAW) else store.spark.createDataFrame([], ORDER_ITEMS)
 
 
-def late_lines(store: TableStore) -> DataFrame:
-    """Lines that arrived after their file was decided."""
-    return store.read(WAITING).join(store.read(DECIDED).select("file_path"), "file_path", "left_semi")
+def read_rejected(store: TableStore) -> DataFrame:
+    """Files that have no rows because of a bad line, those withdrawn later included."""
+    return store.read(REJECTED).drop(FOLDER)
 
 
 def start(store: TableStore, lines_path: str, checkpoint_dir: str, **options) -> StreamingQuery:

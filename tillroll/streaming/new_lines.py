@@ -43,8 +43,11 @@ class Totals:
         return store.read(self.table).select(self.period, *self.measures)
 
 
-def apply_batch(store: TableStore, totals: Totals, inserted: DataFrame, batch_id: int) -> None:
-    """Count the lines of a micro-batch: ``change_seq``, ``order_id``, ``line_total`` and the date column."""
+def apply_batch(store: TableStore, totals: Totals, inserted: DataFrame, batch_id: int | None) -> None:
+    """Count lines: ``change_seq``, ``order_id``, ``line_total`` and the date column. Those counted before are left out.
+
+    ``batch_id`` is that of the micro-batch, or None for lines that an earlier one has set aside.
+    """
     batch = inserted.select("change_seq", totals.date, "order_id", "line_total", month_start(totals.date).alias(MONTH)).persist()
     try:
         rows_read, max_seq = batch_stats(batch, "change_seq")
@@ -58,9 +61,11 @@ def apply_batch(store: TableStore, totals: Totals, inserted: DataFrame, batch_id
             fresh = fresh.join(known.select("change_seq"), "change_seq", "left_anti").select(*known.columns)
             lines = known.unionByName(fresh)
         rows_applied = fresh.count()
-        replace_rows(store, totals.table, totals.of(lines), MONTH, months, (totals.table, batch_id))
-        replace_rows(store, totals.lines, lines, MONTH, months, (totals.table, batch_id))
-        audit(store, source="order_item_changes", target=totals.table, batch_id=batch_id, rows_read=rows_read,
-              rows_applied=rows_applied, max_change_seq=max_seq)
+        stream = None if batch_id is None else (totals.table, batch_id)
+        replace_rows(store, totals.table, totals.of(lines), MONTH, months, stream)
+        replace_rows(store, totals.lines, lines, MONTH, months, stream)
+        if batch_id is not None:
+            audit(store, source="order_item_changes", target=totals.table, batch_id=batch_id, rows_read=rows_read,
+                  rows_applied=rows_applied, max_change_seq=max_seq)
     finally:
         batch.unpersist()
