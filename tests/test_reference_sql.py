@@ -7,7 +7,7 @@ import pytest
 from duck import assert_same
 from tillroll import jobs
 from tillroll.operators import changes_sql
-from tillroll.plans import clean_sql, dashboard_sql, forecast_sql, marts_sql, quality_sql, timeseries_sql
+from tillroll.plans import dashboard_sql, forecast_sql, insight_sql, marts_sql, quality_sql, timeseries_sql
 
 CASES = [
     (jobs.order_detail, dashboard_sql.ORDER_DETAIL_SQL),
@@ -80,6 +80,12 @@ CASES = [
     (jobs.stream_upsert_fact, changes_sql.STREAM_UPSERT_FACT_SQL),
     (jobs.stream_daily_revenue, changes_sql.STREAM_DAILY_REVENUE_SQL),
     (jobs.stream_snapshot_customers, changes_sql.STREAM_SNAPSHOT_CUSTOMERS_SQL),
+    (jobs.stream_build_fact_orders, marts_sql.FACT_ORDERS_SQL),
+    (jobs.sales_cube, insight_sql.SALES_CUBE_SQL),
+    (jobs.unusual_sales_days, insight_sql.UNUSUAL_SALES_DAYS_SQL),
+    (jobs.reorder_survival, insight_sql.REORDER_SURVIVAL_SQL),
+    (jobs.customer_rfm_scores, insight_sql.CUSTOMER_RFM_SCORES_SQL),
+    (jobs.run_incremental_elt, insight_sql.INCREMENTAL_ELT_SQL),
 ]
 
 

@@ -16,14 +16,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.filters import NO_FILTERS, Filters
 from tillroll.operators import changes, merge, scd2
-from tillroll.plans import baskets, clean, dashboard, elt, forecast, marts, quality, staging, timeseries
+from tillroll.plans import (activity, baskets, clean, cube, dashboard, elt, forecast, incremental, late_orders, marts, persons, quality, report,
+                            scores, seasonal, staging, survival, timeseries, unusual_days)
 from tillroll.plans.star import Star, star_rows
 from tillroll.session import configure, table_root
 from tillroll.sources import csv_folder, landing
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import load_raw, read_table, table_path
-from tillroll.streaming import common, customer_history, daily_revenue, fact_build, fact_upsert, ingest, refresh
+from tillroll.sources.tables import kept_in, load_raw, read_table, table_path
+from tillroll.streaming import best_sellers, common, customer_history, daily_revenue, fact_build, fact_upsert, ingest, refresh
 from tillroll.streaming import monthly_revenue as monthly_revenue_stream
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
@@ -299,6 +301,71 @@ def forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast(fit, group="category")
 
 
+@job
+def forecast_seasonal_revenue(spark: SparkSession, source_dir: str, periods: int = forecast.FORECAST_PERIODS) -> DataFrame:
+    """Each category's revenue in the next months, with its yearly season and a range for the error."""
+    return seasonal.forecast_seasonal(forecast.category_history(star_rows(_star(spark, source_dir))), periods)
+
+
+# --- customers and orders over time ----------------------------------------------------------------
+
+@job
+def match_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person behind each customer id, however often they registered."""
+    return find_duplicate_customers(spark, source_dir, load_raw(spark, source_dir).customers)
+
+
+def find_duplicate_customers(spark: SparkSession, source_dir: str, customers: DataFrame) -> DataFrame:
+    return persons.match_duplicate_customers(customers, kept_in(table_root(spark, source_dir, "match_duplicate_customers")))
+
+
+@job
+def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the daily summaries of customers, and answer the last 7, 30 and 365 days of every day from them."""
+    raw = load_raw(spark, source_dir)
+    daily = activity.daily_customers(marts.fact_orders(raw.order_items, raw.orders))
+    return activity.rolling_active_customers(_replaced(job_store(spark, source_dir, MARTS), "daily_customers", daily))
+
+
+@job
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _replaced(job_store(spark, source_dir, MARTS), "sales_cube", cube.sales_cube(star_rows(_star(spark, source_dir))))
+
+
+@job
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score customers from 1 to 5 by their last order, their number of orders and their revenue."""
+    raw = load_raw(spark, source_dir)
+    totals = scores.customer_totals(marts.fact_orders(raw.order_items, raw.orders))
+    return scores.rfm_scores(_replaced(job_store(spark, source_dir, MARTS), "customer_totals", totals))
+
+
+@job
+def overview_report(spark: SparkSession, source_dir: str, filters: Filters = NO_FILTERS, out_dir: str | None = None) -> DataFrame:
+    """All figures of the sales overview as display text; writes its two tables of recent order lines as CSV files."""
+    star = _star(spark, source_dir)
+    out = out_dir or f"{table_root(spark, source_dir, 'reports')}/{uuid.uuid4().hex}"
+    for name, table in (("recent_orders", report.recent_orders(star, filters)), ("all_orders", report.all_orders(star, filters))):
+        forecast.write_csv(table, f"{out}/{name}", table.columns)
+    return report.overview(star, filters)
+
+
+@job
+def late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_orders.late_orders(read_table(spark, source_dir, "order_status_changes"))
+
+
+@job
+def unusual_sales_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return unusual_days.unusual_sales_days(marts.fact_orders(raw.order_items, raw.orders))
+
+
+@job
+def reorder_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return survival.reorder_survival(load_raw(spark, source_dir).orders)
+
+
 # --- change feeds --------------------------------------------------------------------------------
 
 def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -443,6 +510,14 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_revenue.DAILY.read(store)
 
 
+@job
+def stream_best_sellers(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Products with at least ``share`` of the units sold in a month, from the feed of new lines."""
+    store = job_store(spark, source_dir, f"stream_best_sellers-{share}")
+    _run_to_end(best_sellers.start(store, table_path(source_dir, "order_item_changes"), _checkpoint(store, "best_sellers"), share=share))
+    return best_sellers.best_sellers(store, share)
+
+
 @job
 def stream_snapshot_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     store = job_store(spark, source_dir, "stream_snapshot_customers")
@@ -478,6 +553,13 @@ def run_batch_elt(spark: SparkSession, source_dir: str) -> DataFrame:
     return elt.run_batch(job_store(spark, source_dir, "batch_elt"), load_raw(spark, source_dir))
 
 
+@job
+def run_incremental_elt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the raw tables up to date from the change feeds and rebuild the marts; returns current sales by month, country and status."""
+    feeds = (read_table(spark, source_dir, name) for name in ("order_item_changes", "order_status_changes", "customer_updates"))
+    return incremental.run(job_store(spark, source_dir, "incremental_elt"), load_raw(spark, source_dir), *feeds)
+
+
 @job
 def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming revenue of newly inserted lines per order month."""

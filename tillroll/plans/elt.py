@@ -21,10 +21,8 @@ from tillroll.sources.tables import RawTables
 COUNTS = "table_name string, row_count bigint"
 
 
-def run_batch(store: TableStore, raw: RawTables, *, as_of: _dt.date | None = None,
-              periods: int = forecast.FORECAST_PERIODS) -> DataFrame:
-    """Run the batch and return (table_name, row_count) for every table written."""
-    spark = store.spark
+def write_marts(store: TableStore, raw: RawTables, as_of: _dt.date | None = None) -> list[tuple[str, int]]:
+    """Write the dimensions, the fact and the monthly summary; returns the rows of each."""
     counts: list[tuple[str, int]] = []
 
     store.publish("dim_customers", marts.dim_customers(raw.customers, as_of))
@@ -35,8 +33,15 @@ def run_batch(store: TableStore, raw: RawTables, *, as_of: _dt.date | None = Non
     fact = marts.read_fact(store)
     counts.append(("fact_orders", fact.count()))
     store.publish("sales_summary", marts.sales_summary(fact))
-    summary = store.read("sales_summary")
-    counts.append(("sales_summary", summary.count()))
+    counts.append(("sales_summary", store.read("sales_summary").count()))
+    return counts
+
+
+def run_batch(store: TableStore, raw: RawTables, *, as_of: _dt.date | None = None,
+              periods: int = forecast.FORECAST_PERIODS) -> DataFrame:
+    """Run the batch and return (table_name, row_count) for every table written."""
+    spark = store.spark
+    counts = write_marts(store, raw, as_of)
     store.publish("data_tests", quality.data_tests(raw))
     report = store.read("data_tests")
     counts.append(("data_tests", report.count()))
@@ -44,7 +49,7 @@ def run_batch(store: TableStore, raw: RawTables, *, as_of: _dt.date | None = Non
     if quality.failing_tests(report):
         return spark.createDataFrame(counts, COUNTS)
 
-    history = forecast.history_from_summary(summary)
+    history = forecast.history_from_summary(store.read("sales_summary"))
     predicted = forecast.forecast(forecast.fit_trend(history), periods)
     store.publish("monthly_revenue", history)
     version = store.publish("revenue_forecast", predicted)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def kept_in(folder: str):
+    """A function that writes an intermediate table under ``folder`` and returns it read back.
+
+    What follows starts from the files, so a lost executor never repeats the work behind them.
+    """
+    def stored(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return stored
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The four raw shop tables (lazy scans)."""
