@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tillroll.llm.alignment import FOLD, Folded, PassageIndex, align
+from tillroll.llm.alignment import FOLD, Folded, PassageIndex, align, folded_blocks
 from tillroll.llm.decontaminate import find_leaks, indexes, leaks_in, without_leaks
 
 
@@ -95,3 +95,14 @@ def test_short_items_are_found_with_all_their_edits():
             edited[i * size // (edits + 1)] = "z"
         text = f"{letters(rng, 40)}{''.join(edited)}{letters(rng, 40)}"
         assert {leak[1] for leak in leaks_in(Folded([text.encode()]), indexes((b"ab", item.encode())))} == {1}, size
+
+
+def test_long_rows_of_one_character():
+    """Rows of zeros are found in each other at once, and don't hide the passage around them."""
+    item = "the answer is " + "0" * 400 + " and nothing else in this made-up benchmark"
+    texts = [b"0" * 250_000, ("x " * 50 + item.replace("0" * 400, "0" * 380)).encode(), b"nothing else"]
+    known = indexes((item.encode(), b"0" * 300))
+    found = {(text, passage) for _, folded in folded_blocks(texts[:1]) for text, passage, *_ in leaks_in(folded, known)}
+    assert found <= {(0, 1)}
+    (_, folded), = folded_blocks(texts[1:])
+    assert (0, 0) in {(text, passage) for text, passage, *_ in leaks_in(folded, known)}

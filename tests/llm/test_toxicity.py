@@ -34,6 +34,23 @@ def test_pairs_are_learned():
     assert (found == np.array([y for *_, y in held_out])).mean() > 0.99
 
 
+def test_pairs_of_common_words_are_learned():
+    """Toxic texts hold a slur, or an insult next to a group; in clean ones, either of the two is as common as in toxic ones."""
+    def texts(n, seed):
+        rng, rows = random.Random(seed), []
+        for _ in range(n):
+            words, kind = rng.choices([f"w{j}" for j in range(2000)], k=rng.randrange(30, 200)), rng.randrange(4)
+            words += [["insult", "group"], ["slur"], ["insult"], ["group"]][kind]
+            rng.shuffle(words)
+            rows.append((" ".join(words).encode(), int(kind < 2)))
+        return [t for t, _ in rows], np.array([y for _, y in rows])
+
+    train, labels = texts(3000, 5)
+    machine = fit(*terms_of(train), labels)
+    held_out, expected = texts(1000, 6)
+    assert ((machine.scores(held_out) >= 0.5) == expected).mean() > 0.95
+
+
 def test_scores_of_a_table(spark):
     rows = [(i, f"{t} vile" if y else t, y) for i, t, y in made_up_texts(400, 3)]
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(1000, None, "x"), (None, "", "x")], "doc_id long, text string, toxic string")

@@ -1,7 +1,8 @@
 """Finding known passages in texts: folding, an index of character q-grams, and banded alignment.
 
 Texts are folded to their letters and digits (A-Z in lower case, other bytes of UTF-8 as they are), so
-line breaks, spacing and punctuation never hide a passage. Known passages are either cut into
+line breaks, spacing and punctuation never hide a passage. Of a character that is repeated very often, such as a row of
+zeros, only the first ``MOST_EQUAL`` count, or each of its places would match each one of another row. Known passages are either cut into
 overlapping windows of at most ``window`` characters, each found as a whole (:func:`find_windows`), or kept
 in one piece, of which every excerpt of a given length is found (:func:`find_excerpts`).
 """
@@ -15,6 +16,7 @@ from tillroll.llm.rolling import SpanHash, blocks
 BLOCK = 1 << 18
 FILTER_BITS = 22
 CANDIDATES = 4096
+MOST_EQUAL = 16
 FOLD = np.zeros(256, dtype=np.uint8)
 for _byte in range(256):
     if _byte >= 128 or chr(_byte).isalnum():
@@ -26,9 +28,14 @@ class Folded:
 
     def __init__(self, texts: list[bytes]):
         data = FOLD[np.frombuffer(b"".join(texts), dtype=np.uint8)]
-        self.at = np.flatnonzero(data)
-        self.chars = data[self.at]
         self.begins = np.cumsum([0, *map(len, texts)])
+        at = np.flatnonzero(data)
+        new = np.diff(data[at], prepend=0) != 0
+        firsts = np.searchsorted(at, self.begins)
+        new[firsts[firsts < len(at)]] = True
+        row = np.flatnonzero(new)
+        self.at = at[np.arange(len(at)) - np.repeat(row, np.diff(row, append=len(at))) < MOST_EQUAL]
+        self.chars = data[self.at]
         self.offsets = np.searchsorted(self.at, self.begins)
 
     def original(self, text: int, begin: int, end: int) -> tuple[int, int]:

@@ -5,17 +5,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 import tillroll
+from tillroll.session import shared_dir
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, or one in the warehouse where that is unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
+_made: list[str] = []
 
 
 def stored(df: DataFrame, as_it_is: bool = False, by: str | None = None) -> DataFrame:
@@ -26,12 +24,28 @@ def stored(df: DataFrame, as_it_is: bool = False, by: str | None = None) -> Data
     ``by`` names a column whose values get folders of their own, so a filter on it reads only these.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/tillroll-llm/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/tillroll-llm/{uuid.uuid4().hex}"
+    _made.append(path)
     columns = [by] if by else []
     (df if as_it_is else df.hint("rebalance", *columns)).write.partitionBy(*columns).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_alone(make: Callable[[], DataFrame], before: DataFrame | None = None) -> DataFrame:
+    """Write the table that ``make`` describes, then delete the ones that were stored on the way, and ``before``.
+
+    Only folders that :func:`stored` has made in this process are deleted.
+    """
+    first = len(_made)
+    result = stored(make(), as_it_is=True)
+    old = [f for f in _made[:first] if before is not None and any(f in file for file in before.inputFiles()[:1])]
+    for path in [*old, *_made[first:-1]]:
+        folder = result.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(result.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.remove(path)
+    return result
+
+
 _shipped: set[str] = set()
 
 

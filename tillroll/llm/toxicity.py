@@ -59,18 +59,52 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def telling_terms(term: np.ndarray, toxic: np.ndarray, n_toxic: int, n_other: int, most: int) -> np.ndarray:
-    """The terms whose share of documents differs most between the classes, by a chi-squared test at 1 in a million."""
-    size = 1 << TERM_BITS
-    hits, others = np.bincount(term[toxic], minlength=size), np.bincount(term[~toxic], minlength=size)
-    share = (hits + others) / (n_toxic + n_other)
-    spread = share * (1 - share) * (1 / n_toxic + 1 / n_other)
-    chi = np.divide((hits / n_toxic - others / n_other) ** 2, spread, out=np.zeros(size), where=spread > 0)
-    best = np.argsort(-chi, kind="stable")[:most]
-    return np.sort(best[chi[best] > 24])
-
-
-def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, factors: int = 4, most_terms: int = 1024, epochs: int = 30, seed: int = 7) -> FactorizationMachine:
+def telling_terms(text: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The terms that say something about toxicity, alone or next to another one.
+
+    Alone: the share of texts with the term differs between the classes. In pairs: how often two terms come together, beyond
+    how common each of them is, differs between the classes; both may be equally common in the two. Pairs are sought
+    among terms in at least one in 50 toxic texts, as rarer ones show nothing in a sample. What counts as a difference grows
+    with the sample, as the slightest ones can be told from chance in a large one; pairs have to differ more, as there are so many.
+    """
+    size, toxic = 1 << TERM_BITS, labels == 1
+    texts = np.array([toxic.sum(), (~toxic).sum()])
+    shares = np.array([np.bincount(term[toxic[text] == kind], minlength=size) for kind in (True, False)]) / texts[:, None]
+    pooled = texts @ shares / len(labels)
+    alone = significance(shares[0] - shares[1], pooled * (1 - pooled) * (1 / texts).sum()) > 24 + len(labels) / 200
+    common = np.flatnonzero(shares[0] >= 0.02)
+    bound, variance = zip(*(covariance(text, term, np.flatnonzero(toxic == kind), common) for kind in (True, False)))
+    pairs = significance(bound[0] - bound[1], variance[0] + variance[1])
+    np.fill_diagonal(pairs, 0)
+    alone[common[pairs.max(axis=1, initial=0) > 200 + len(labels) / 200]] = True
+    return np.flatnonzero(alone)
+
+
+def significance(difference: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    return np.divide(difference**2, variance, out=np.zeros_like(difference), where=variance > 1e-9)
+
+
+def covariance(text: np.ndarray, term: np.ndarray, chosen: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How the ``common`` terms come together in the ``chosen`` texts, for all pairs, and the variance of these figures."""
+    column = np.full(1 << TERM_BITS, -1)
+    column[common] = np.arange(len(common))
+    both = np.zeros((len(common), len(common)), dtype=np.float32)
+    for at in range(0, len(chosen), 2048):
+        own = chosen[at : at + 2048]
+        row = np.full(max(int(text.max(initial=0)), int(own.max(initial=0))) + 1, -1)
+        row[own] = np.arange(len(own))
+        used = (row[text] >= 0) & (column[term] >= 0)
+        rows = np.zeros((len(own), len(common)), dtype=np.float32)
+        rows[row[text[used]], column[term[used]]] = 1
+        both += rows.T @ rows
+    both /= max(len(chosen), 1)
+    a, b = both.diagonal()[:, None], both.diagonal()[None, :]
+    bound = both - a * b
+    squares = both * ((1 - a) * (1 - b)) ** 2 + (a - both) * ((1 - a) * b) ** 2 + (b - both) * (a * (1 - b)) ** 2 + (1 - a - b + both) * (a * b) ** 2
+    return bound, (squares - bound**2) / max(len(chosen), 1)
+
+
+def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, factors: int = 4, epochs: int = 30, seed: int = 7) -> FactorizationMachine:
     """Fit a machine to the terms of labelled texts by Adam on the logistic loss.
 
     Every fifth text is held back, and the bias is set where the scores of these divide best at 0.5.
@@ -80,7 +114,7 @@ def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, factors: int = 4
     prior = (positives + 0.5) / (n + 1) if n else 0.0
     bias = float(np.log(max(prior, 1e-6) / (1 - prior))) if prior < 1 else 30.0
     slots = np.full(1 << TERM_BITS, -1, dtype=np.int64)
-    chosen = telling_terms(term, labels[text] == 1, positives, n - positives, most_terms) if 0 < positives < n else np.zeros(0, dtype=np.int64)
+    chosen = telling_terms(text, term, labels) if 0 < positives < n else np.zeros(0, dtype=np.int64)
     slots[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen)), dtype=np.float32)
     used = slots[term] >= 0
