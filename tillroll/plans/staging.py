@@ -28,7 +28,8 @@ def stg_order_items(order_items: DataFrame) -> DataFrame:
     return order_items.select(*ORDER_ITEM_COLUMNS)
 
 
-WHITE_SPACE = " \t\n\r\f\x0b\u00a0"
+# All white space of Unicode, such as the no-break space and the wide space of East Asian keyboards.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def standardise_customers(customers: DataFrame) -> DataFrame:
