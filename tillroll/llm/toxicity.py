@@ -20,6 +20,7 @@ from tillroll.llm.storage import ready_for_python
 
 TERM_BITS = 18
 BLOCK = 1 << 18
+PAIRS = 512
 
 
 def terms_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +65,7 @@ def telling_terms(text: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.
 
     Alone: the share of texts with the term differs between the classes. In pairs: how often two terms come together, beyond
     how common each of them is, differs between the classes; both may be equally common in the two. Pairs are sought
-    among terms in at least one in 50 toxic texts, as rarer ones show nothing in a sample. What counts as a difference grows
+    among terms in at least 10 toxic texts and one in 50 of them, as rarer ones show nothing in a sample. What counts as a difference grows
     with the sample, as the slightest ones can be told from chance in a large one; pairs have to differ more, as there are so many.
     """
     size, toxic = 1 << TERM_BITS, labels == 1
@@ -72,11 +73,17 @@ def telling_terms(text: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.
     shares = np.array([np.bincount(term[toxic[text] == kind], minlength=size) for kind in (True, False)]) / texts[:, None]
     pooled = texts @ shares / len(labels)
     alone = significance(shares[0] - shares[1], pooled * (1 - pooled) * (1 / texts).sum()) > 24 + len(labels) / 200
-    common = np.flatnonzero(shares[0] >= 0.02)
-    bound, variance = zip(*(covariance(text, term, np.flatnonzero(toxic == kind), common) for kind in (True, False)))
-    pairs = significance(bound[0] - bound[1], variance[0] + variance[1])
-    np.fill_diagonal(pairs, 0)
-    alone[common[pairs.max(axis=1, initial=0) > 200 + len(labels) / 200]] = True
+    common = np.flatnonzero(shares[0] >= max(0.02, 10 / texts[0]))
+    column = np.full(size, -1)
+    column[common] = np.arange(len(common))
+    used = column[term] >= 0
+    text, column = text[used], column[term[used]]
+    least = 200 + len(labels) / 200
+    for first in range(0, len(common), PAIRS):
+        bound, variance = zip(*(covariance(text, column, np.flatnonzero(toxic == kind), first, len(common)) for kind in (True, False)))
+        pairs = significance(bound[0] - bound[1], variance[0] + variance[1])
+        pairs[np.arange(len(pairs)), first + np.arange(len(pairs))] = 0
+        alone[common[first : first + PAIRS][pairs.max(axis=1) > least]] = True
     return np.flatnonzero(alone)
 
 
@@ -84,24 +91,25 @@ def significance(difference: np.ndarray, variance: np.ndarray) -> np.ndarray:
     return np.divide(difference**2, variance, out=np.zeros_like(difference), where=variance > 1e-9)
 
 
-def covariance(text: np.ndarray, term: np.ndarray, chosen: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How the ``common`` terms come together in the ``chosen`` texts, for all pairs, and the variance of these figures."""
-    column = np.full(1 << TERM_BITS, -1)
-    column[common] = np.arange(len(common))
-    both = np.zeros((len(common), len(common)), dtype=np.float32)
-    for at in range(0, len(chosen), 2048):
-        own = chosen[at : at + 2048]
-        row = np.full(max(int(text.max(initial=0)), int(own.max(initial=0))) + 1, -1)
+def covariance(text: np.ndarray, column: np.ndarray, chosen: np.ndarray, first: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """How ``PAIRS`` terms from ``first`` on come together with all terms in the ``chosen`` texts, and the variance of that."""
+    both = np.zeros((min(PAIRS, columns - first), columns), dtype=np.float32)
+    share = np.zeros(columns, dtype=np.float32)
+    row = np.full(max(int(text.max(initial=0)), int(chosen.max(initial=0))) + 1, -1)
+    for at in range(0, len(chosen), 1024):
+        own = chosen[at : at + 1024]
+        row[:] = -1
         row[own] = np.arange(len(own))
-        used = (row[text] >= 0) & (column[term] >= 0)
-        rows = np.zeros((len(own), len(common)), dtype=np.float32)
-        rows[row[text[used]], column[term[used]]] = 1
-        both += rows.T @ rows
-    both /= max(len(chosen), 1)
-    a, b = both.diagonal()[:, None], both.diagonal()[None, :]
+        used = row[text] >= 0
+        rows = np.zeros((len(own), columns), dtype=np.float32)
+        rows[row[text[used]], column[used]] = 1
+        both += rows[:, first : first + PAIRS].T @ rows
+        share += rows.sum(axis=0)
+    both /= len(chosen)
+    a, b = share[first : first + PAIRS, None] / len(chosen), share[None, :] / len(chosen)
     bound = both - a * b
     squares = both * ((1 - a) * (1 - b)) ** 2 + (a - both) * ((1 - a) * b) ** 2 + (b - both) * (a * (1 - b)) ** 2 + (1 - a - b + both) * (a * b) ** 2
-    return bound, (squares - bound**2) / max(len(chosen), 1)
+    return bound, (squares - bound**2) / len(chosen)
 
 
 def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, factors: int = 4, epochs: int = 30, seed: int = 7) -> FactorizationMachine:
