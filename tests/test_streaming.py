@@ -103,6 +103,31 @@ def test_customer_history_stream_with_late_changes(spark, sf001, scratch):
     assert_same(customer_history.read_history(store), sf001, changes_sql.SNAPSHOT_CUSTOMERS_SQL)
 
 
+def test_history_gets_more_buckets_as_it_grows(spark, sf001, scratch):
+    store = TableStore(spark, f"{scratch}/lake")
+    parts = read_table(spark, sf001, "customer_updates").randomSplit([1.0] * 3, seed=5)
+    for number, part in enumerate(parts):
+        customer_history.apply_batch(store, part, number, rows_per_bucket=2)
+    buckets = common.bucket_count(store, customer_history.CHANGES)
+    assert buckets > common.BUCKETS and common.bucket_count(store, customer_history.HISTORY) == buckets
+    assert_same(customer_history.read_history(store), sf001, changes_sql.SNAPSHOT_CUSTOMERS_SQL)
+    before = set(store.latest(customer_history.HISTORY).folders)
+    customer_history.apply_batch(store, parts[0].limit(3), 3, rows_per_bucket=2)
+    assert len(before - set(store.latest(customer_history.HISTORY).folders)) <= 3
+
+
+def test_added_rows_leave_the_others_in_place(spark, scratch):
+    store = TableStore(spark, f"{scratch}/lake")
+    for number in range(5):
+        rows = spark.createDataFrame([(number, "a"), (number, None), *([(number, "b")] if number == 0 else [])], "n int, part string")
+        before = set(store.latest("t").folders) if number else set()
+        common.add_rows(store, "t", rows, "part", ["a", None, "b"], most_writes=3)
+        gone = before - set(store.latest("t").folders)
+        assert len(gone) == (6 if number == 3 else 0)  # three writes of "a" and of null are joined
+    assert store.writes("t") == {("a",): 2, (None,): 2, ("b",): 1}
+    assert sorted(r.n for r in store.read("t").where("part is null").collect()) == [*range(5)]
+
+
 def test_ingest_stream_lines_of_a_file_in_several_batches(spark, sf001, scratch):
     store = TableStore(spark, f"{scratch}/lake")
     files = split_feed(spark, table_path(sf001, "landing_lines"), 4, scratch)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from collections import Counter
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -103,6 +104,10 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
         return commit
 
+    def writes(self, name: str) -> Counter[tuple]:
+        """How many writes each partition is made of, by its values as text."""
+        return Counter(map(self._values, self._existing(name).folders))
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest)."""
         return self._snapshot(name, self._existing(name) if version is None else self._record(name, version))

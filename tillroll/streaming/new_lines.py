@@ -2,8 +2,8 @@
 
 Distinct counts cannot be merged from partial aggregates, and late rows must count in the
 period they belong to however late they arrive. So the stream keeps the inserted lines, one row
-for each change, partitioned by month. A micro-batch adds to the months that it has lines of and
-recomputes the totals of these months alone. Replays rewrite the same content.
+for each change, partitioned by month. A micro-batch appends its lines and recomputes the
+totals of its months alone. A replay finds its lines there and adds nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.sources.store import TableStore
-from tillroll.streaming.common import audit, batch_stats, replace_rows, rows_in, values_of
+from tillroll.streaming.common import add_rows, audit, batch_stats, replace_rows, rows_in, values_of
 
 MONTH = "line_month"
 
@@ -63,7 +63,8 @@ def apply_batch(store: TableStore, totals: Totals, inserted: DataFrame, batch_id
         rows_applied = fresh.count()
         stream = None if batch_id is None else (totals.table, batch_id)
         replace_rows(store, totals.table, totals.of(lines), MONTH, months, stream)
-        replace_rows(store, totals.lines, lines, MONTH, months, stream)
+        if rows_applied:
+            add_rows(store, totals.lines, fresh, MONTH, months)
         if batch_id is not None:
             audit(store, source="order_item_changes", target=totals.table, batch_id=batch_id, rows_read=rows_read,
                   rows_applied=rows_applied, max_change_seq=max_seq)
