@@ -1,32 +1,107 @@
-"""Texts by which licenses are granted or named in documents."""
+"""Texts by which licenses are granted or named in documents.
+
+Short licenses stand here as a whole, without their list numbers. Of long ones there are the notice that they ask for and
+their heading; :func:`read_templates` adds whole texts from files.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+
+BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+
+BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
+
+APACHE_1_1_TERMS = """The end-user documentation included with the redistribution, if any, must include the following
+acknowledgment: "This product includes software developed by the Apache Software Foundation (http://www.apache.org/)."
+Alternately, this acknowledgment may appear in the software itself, if and wherever such third-party acknowledgments normally
+appear. The names "Apache" and "Apache Software Foundation" must not be used to endorse or promote products derived from this
+software without prior written permission. For written permission, please contact apache@apache.org. Products derived from this
+software may not be called "Apache", nor may "Apache" appear in their name, without prior written permission of the Apache
+Software Foundation."""
 
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-        "permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright "
-        "notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+        this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED
+        "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+        HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
+        PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+        NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     ],
+    "BSD-2-Clause": [f"{BSD_GRANT} {BSD_WARRANTY}"],
+    "BSD-3-Clause": [f"{BSD_GRANT} {BSD_NAMES} {BSD_WARRANTY}"],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1", f"{BSD_GRANT} {APACHE_1_1_TERMS} {BSD_WARRANTY}"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
-        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
-        "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
-        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+        the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+        applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+        "Licensed under the Mozilla Public License, Version 2.0",
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer.",
-    ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0."],
 }
+
+# The GNU licenses by identifier: name, version and date of publication.
+GNU = {
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+}
+for _license, (_name, _version, _date) in GNU.items():
+    TEMPLATES[_license] = [
+        f"This work is licensed under the {_name}, version {_version}.",
+        f"you can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software Foundation, "
+        f"either version {_version} of the License, or (at your option) any later version.",
+        f"{_name} Version {_version}, {_date}",
+    ]
+
+# Creative Commons licenses: the conditions in their names, and what follows the number of each version.
+CONDITIONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+for _short, _long in CONDITIONS.items():
+    for _version, _reach in VERSIONS.items():
+        TEMPLATES[f"CC-{_short}-{_version}"] = [
+            f"This work is licensed under a Creative Commons {_long} {_version} {_reach} License.",
+            f"Licensed under CC {_short} {_version}.",
+        ]
+
+
+def read_templates(folder: str) -> dict[str, list[str]]:
+    """One template from each file of a folder on the caller's machine, named like the file without its ``.txt``."""
+    return {path.name.removesuffix(".txt"): [path.read_text(encoding="utf-8")] for path in sorted(Path(folder).iterdir()) if path.is_file()}
