@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 
@@ -55,16 +56,27 @@ def test_leaks(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(*i, 1.0) for i in items], "item_id long, text string, begin double")
     found = find_leaks(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(100, 2), (101, 3), (102, 4), (103, 6), (None, 7), (106, 50)}
+    with_ab = {i for i, text in rows if "ab" in re.findall(r"\w+", (text or "").lower())}
+    assert {(r.doc_id, r.item_id) for r in found} == {(100, 2), (101, 3), (102, 4), (103, 6), (None, 7), (106, 50), *((i, 52) for i in with_ab)}
     whole = next(r for r in found if r.doc_id == 100)
     assert dict(rows)[100].encode()[whole.begin : whole.end].decode() == items[2][1]
     kept = without_leaks(docs, benchmark)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {*range(30), 104, 105}
+    assert {r.doc_id for r in kept.collect()} == {*range(30), 104, 105} - with_ab
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert without_leaks(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_items_of_a_few_letters_are_whole_words(spark):
+    rows = [(1, "The answer is 42."), (2, "Room 421, or 142"), (3, "New\n York, new-york"), (4, "newyork"), (5, None), (6, "renew York"), (7, "Été 42")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, "42"), (2, "new york"), (3, "Été"), (4, "..."), (5, "42!")], "item_id long, text string")
+    found = find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.begin, r.end) for r in found) == [
+        (1, 1, 14, 16), (1, 5, 14, 16), (3, 2, 0, 9), (3, 2, 11, 19), (7, 1, 6, 8), (7, 3, 0, 5), (7, 5, 6, 8)]
+    assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {2, 4, 5, 6}
+
+
 def letters(rng, count):
     return "".join(rng.choices("abcdefghijklmnoprstuvw", k=count))
 

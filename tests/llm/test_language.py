@@ -57,3 +57,12 @@ def test_copies_leave_a_language_its_sample(spark):
     docs = spark.createDataFrame(texts, "text string, lang string")
     copied = docs.join(spark.range(400), F.expr("lang = 'aa' or id = 0")).select("text", "lang")
     assert learn_languages(copied).moves.tolist() == learn_languages(docs).moves.tolist()
+
+
+def test_a_language_with_little_text_is_found_as_well():
+    rng = random.Random(4)
+    samples = {name: sentence(rng, name, 12 if name == "aa" else 3000) for name in SYLLABLES}
+    model = LanguageModel.of(samples)
+    counts = model.phrases([sentence(rng, "aa", 12).encode() for _ in range(300)])
+    plain, normalised = ((c.argmin(axis=0) == 0).mean() for c in (counts, counts * model.bits[:, None]))
+    assert normalised > 0.97 and normalised >= plain

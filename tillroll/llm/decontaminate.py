@@ -4,11 +4,12 @@ By the q-gram lemma, a text that holds an excerpt of ``n`` characters with at mo
 at least ``n - q + 1 - k q`` q-grams with it, all within ``k + 1`` neighbouring diagonals. Shared q-grams
 are counted in overlapping diagonal bands; excerpts that reach the bound are aligned, wherever in their
 passage they begin, and those within the edit budget are leaks. Short passages have shorter q-grams, so the
-bound is never below one.
+bound is never below one. Passages of a few letters, such as one-word answers, are found only as whole words without edits.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -46,6 +47,30 @@ def leaks_in(texts: Folded, known: list[PassageIndex]) -> list[tuple[int, int, i
     return [(text, int(index.owner[window]), begin, end, edits) for index, text, window, begin, end, edits in found]
 
 
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
+
+@lru_cache(maxsize=1)
+def short_passages(passages: tuple[bytes, ...]) -> dict[bytes, dict[tuple[bytes, ...], list[int]]]:
+    """Passages of fewer than ``LEAST`` letters as words in lower case, by their first word."""
+    found: dict[bytes, dict[tuple[bytes, ...], list[int]]] = {}
+    for number, passage in enumerate(passages):
+        words = tuple(WORD.findall(passage.lower()))
+        if words and sum(map(len, words)) < LEAST:
+            found.setdefault(words[0], {}).setdefault(words, []).append(number)
+    return found
+
+
+def short_leaks(text: bytes, short: dict[bytes, dict[tuple[bytes, ...], list[int]]]) -> list[tuple[int, int, int, int, int]]:
+    """Where short passages stand word for word, in the form of :func:`leaks_in`."""
+    spans = [m.span() for m in WORD.finditer(text)] if short else []
+    words = [text[begin:end].lower() for begin, end in spans]
+    return [(0, number, spans[i][0], spans[i + len(passage) - 1][1], 0)
+            for i, word in enumerate(words) if word in short
+            for passage, numbers in short[word].items() if tuple(words[i : i + len(passage)]) == passage
+            for number in numbers]
+
+
 def _joined(found: list[tuple[int, int, int, int, int]], ids: list) -> list[dict]:
     """Overlapping excerpts of one passage as one leak, with the edits of its worst excerpt."""
     out: list[dict] = []
@@ -63,9 +88,10 @@ def leaks_column(text: Column, items: list[tuple[int | None, str]]) -> Column:
 
     @F.pandas_udf(LEAKS)
     def leaks(texts: pd.Series) -> pd.Series:
-        known, found = indexes(passages), [[] for _ in range(len(texts))]
-        for first, folded in folded_blocks([bytes(t) for t in texts]):
-            by_text: dict[int, list] = {}
+        known, short, found = indexes(passages), short_passages(passages), [[] for _ in range(len(texts))]
+        texts = [bytes(t) for t in texts]
+        for first, folded in folded_blocks(texts):
+            by_text = {i: hits for i in range(len(folded.begins) - 1) if short and (hits := short_leaks(texts[first + i], short))}
             for leak in leaks_in(folded, known):
                 by_text.setdefault(leak[0], []).append(leak)
             for own, hits in by_text.items():
@@ -89,8 +115,8 @@ def _blocks(benchmark: DataFrame):
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each passage of ``benchmark`` (``item_id``, ``text``) found in ``docs`` (``doc_id``, ``text``).
 
-    A leak is any run of 100 letters and digits of an item, or a whole shorter item of 10 at least, with at most
-    8 edits in 100. Returns ``doc_id``, ``item_id``, ``begin``, ``end`` (bytes of the text) and ``edits``, one
+    A leak is any run of 100 letters and digits of an item, or a whole shorter item, with at most 8 edits in 100.
+    Items with fewer than 10 letters and digits must stand there as whole words. Leave out those that any text may hold. Returns ``doc_id``, ``item_id``, ``begin``, ``end`` (bytes of the text) and ``edits``, one
     row for each place. Null and empty texts have no leaks, repeated documents have the same ones.
     """
     found = None

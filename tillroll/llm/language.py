@@ -2,7 +2,8 @@
 
 For each language a suffix automaton holds all substrings of a sample of its text. A document is parsed
 into phrases, each the longest match that the automaton has from there on. Text in the same language
-falls into fewer, longer phrases; the language that needs the fewest wins.
+falls into fewer, longer phrases. Phrases also grow with the logarithm of the sample's length, so their number is
+multiplied by it; the language that needs the fewest normalised phrases wins.
 """
 
 from __future__ import annotations
@@ -69,6 +70,7 @@ class LanguageModel:
     starts: np.ndarray
     codes: np.ndarray
     moves: np.ndarray
+    bits: np.ndarray   # logarithm of the length of each language's sample
 
     @classmethod
     def of(cls, samples: dict[str, str]) -> LanguageModel:
@@ -94,7 +96,7 @@ class LanguageModel:
             tables.append(table)
             first += len(table)
         moves = np.concatenate(tables) if tables else np.zeros((0, 0), dtype=np.uint32)
-        return cls(languages, np.array(starts, dtype=np.uint32), codes, moves)
+        return cls(languages, np.array(starts, dtype=np.uint32), codes, moves, np.log2([len(text) + 2 for text in texts]))
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
         """Number of phrases of each text in each language. Parsing starts anew every ``ROW`` bytes."""
@@ -154,14 +156,14 @@ def learn_languages(docs: DataFrame, texts: int = 60, characters: int = 250) ->
 def language_column(text: Column, model: LanguageModel) -> Column:
     """Struct ``lang_pred``, ``score`` of a text.
 
-    Null texts and texts without a letter are ``und`` with score 0. The score is the share of phrases that the
+    Null texts and texts without a letter are ``und`` with score 0. The score is the share of normalised phrases that the
     best language saves against the second best. Of equal languages the first by name wins, with score 0.
     """
     shared = None
 
     @F.pandas_udf("lang_pred string, score double")
     def languages(texts: pd.Series) -> pd.DataFrame:
-        counts = shared.value.phrases([bytes(t) for t in texts])
+        counts = shared.value.phrases([bytes(t) for t in texts]) * shared.value.bits[:, None]
         ranked = np.sort(counts, axis=0)
         score = 1 - ranked[0] / ranked[1] if len(ranked) > 1 else np.ones(len(texts))
         return pd.DataFrame({"lang_pred": np.array(shared.value.languages, dtype=object)[counts.argmin(axis=0)], "score": score})
