@@ -70,6 +70,19 @@ def test_a_common_name_lists_no_pairs(spark, tmp_path):
     assert found.select("person_id", "registrations").distinct().collect() == [(0, 3_000)]
 
 
+def test_matching_passes_no_names_through_the_driver(spark, tmp_path):
+    rows = [(i, "Ada", f"Lane{i % 3}", f"{i % 7}@x", "Rome", "Italy") for i in range(30)]
+    customers = spark.createDataFrame(rows, "customer_id long, first_name string, last_name string, email string, city string, country string")
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept_in(str(tmp_path))(df)
+
+    stored(persons.match_duplicate_customers(customers, stored))
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
+
+
 def months(n, start=dt.date(2022, 1, 1)):
     return [dt.date(start.year + (start.month - 1 + i) // 12, (start.month - 1 + i) % 12 + 1, 1) for i in range(n)]
 
