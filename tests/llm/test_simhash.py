@@ -72,3 +72,10 @@ def test_balls_are_spread(spark, capsys):
     """Fingerprints are dealt anew just before each grows to a ball."""
     links(spark.range(1000).selectExpr("xxhash64(id) as print"), 3).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_joins_pass_nothing_through_the_driver(spark):
+    docs = spark.createDataFrame([(i, f"one two three {i % 5}") for i in range(20)], "doc_id long, text string")
+    for found in (near_duplicates(docs), links(spark.range(9).withColumnRenamed("id", "print"), 3)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,9 @@ half the distance of one and within the rest of the distance of the other. So ev
 is sent to the values in the ball around it, and those that meet at a value are linked to the
 smallest one near it. All these links hold by the triangle inequality, so a value needs no
 comparison of all its pairs, and a group of thousands of near copies costs a few rows for each.
+
+All joins are merge joins. Tables of fingerprints are small enough for Spark to broadcast them up to
+millions of rows, and would take a multiple of their size in the driver's memory.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def _with_company(prints: DataFrame, near: int) -> DataFrame:
     flips = F.array(*(F.lit(m) for m in _masks(range(near + 1), BITS // 2)))
     probes = halves.select("print", F.explode(flips).alias("flip"), "half")
     probes = probes.select("print", F.col("half").bitwiseXOR(F.col("flip")).alias("half"), (F.col("flip") == 0).cast("int").alias("own"))
-    return probes.join(present, "half").where("n > own").select("print").distinct()
+    return probes.join(present.hint("merge"), "half").where("n > own").select("print").distinct()
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -111,10 +114,10 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     prints = stored(keyed.select("doc.doc_id", "place", "tag", fingerprint_column(F.col("bytes"), words).alias("fingerprint")))
     classes = stored(prints.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("least")))
     roots = components(links(classes.select("print"), max_bits)).select(F.col("a").alias("print"), F.col("b").alias("root"))
-    rooted = classes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = classes.join(roots.hint("merge"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    member = rooted.join(groups, "root").select(F.col("print").alias("fingerprint"), "root", "component_id")
-    return prints.join(member, "fingerprint").select("doc_id", "place", "tag", "fingerprint", "root", "component_id")
+    member = rooted.join(groups.hint("merge"), "root").select(F.col("print").alias("fingerprint"), "root", "component_id")
+    return prints.join(member.hint("merge"), "fingerprint").select("doc_id", "place", "tag", "fingerprint", "root", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
