@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tillroll.llm.components import components
-from tillroll.llm.simhash import fingerprint, links, near_duplicates
+from tillroll.llm.simhash import fingerprint, links, near_duplicates, without_near_duplicates
 
 
 def plain_fingerprint(text, n=3):
@@ -76,6 +76,6 @@ def test_balls_are_spread(spark, capsys):
 
 def test_joins_pass_nothing_through_the_driver(spark):
     docs = spark.createDataFrame([(i, f"one two three {i % 5}") for i in range(20)], "doc_id long, text string")
-    for found in (near_duplicates(docs), links(spark.range(9).withColumnRenamed("id", "print"), 3)):
+    for found in (near_duplicates(docs), without_near_duplicates(docs), links(spark.range(9).withColumnRenamed("id", "print"), 3)):
         found.collect()
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -124,4 +124,4 @@ def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3)
     """One row of each group of near-duplicate documents: that of the smallest ``doc_id``, with all its columns."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "place", "tag")).alias("first")
     kept = near_duplicates(docs, words, max_bits).groupBy("root").agg(first).select("first.place", "first.tag")
-    return spans.keyed(docs).join(kept, ["place", "tag"]).dropDuplicates(["place", "tag"]).select("doc.*")
+    return spans.keyed(docs).join(kept.hint("merge"), ["place", "tag"]).dropDuplicates(["place", "tag"]).select("doc.*")
