@@ -30,16 +30,19 @@ def dim_products(products: DataFrame) -> DataFrame:
     return stg.select(*staging.PRODUCT_COLUMNS, price_segment(F.col("price")).alias("price_segment"))
 
 
-def fact_rows(lines: DataFrame, orders: DataFrame, *, keep_orphan_lines: bool = False) -> DataFrame:
+def fact_rows(lines: DataFrame, orders: DataFrame, *, keep_orphan_lines: bool = False, customers: DataFrame | None = None) -> DataFrame:
     """Order lines joined to their orders with gross and net sales per line.
 
     An inner equi-join on order_id: both sides are large, so Spark shuffles
     both on order_id (no hot key: an order has at most a few lines). NULL ids
     never match; repeated rows on either side repeat the pair. With
     ``keep_orphan_lines`` it is a left join instead: lines whose order is
-    missing stay, with NULL order attributes.
+    missing stay, with NULL order attributes. The columns of ``customers`` (its id is ``dim_customer_id``)
+    are left-joined to the orders first, so the lines, which are many more, are not shuffled again for them.
     """
     o = staging.stg_orders(orders).where(F.col("order_id").isNotNull())
+    if customers is not None:
+        o = o.join(customers, F.col("customer_id") == F.col("dim_customer_id"), "left")
     li = staging.stg_order_items(lines)
     if keep_orphan_lines:
         joined = li.join(o.withColumnRenamed("order_id", "_oid"), F.col("order_id") == F.col("_oid"), "left")
@@ -50,6 +53,7 @@ def fact_rows(lines: DataFrame, orders: DataFrame, *, keep_orphan_lines: bool =
         "unit_price", "discount_percent", "line_total", "status", "payment_method",
         (F.col("quantity") * F.col("unit_price")).alias("gross_sales"),
         F.col("line_total").alias("net_sales"),
+        *(customers.columns if customers is not None else []),
     )
 
 

@@ -36,21 +36,24 @@ class Star:
     ``rows`` optionally holds the already joined star rows, e.g. a reporting
     table written once per load by :func:`write_star_rows`. Dashboard answers
     then scan it (pruning order months for date filters) instead of joining the
-    fact to both dimensions for every question.
+    fact to both dimensions for every question. ``sold`` optionally holds the
+    fact with its customers' attributes.
     """
 
     fact: DataFrame
     products: DataFrame
     customers: DataFrame
     rows: DataFrame | None = None
+    sold: DataFrame | None = None
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "Star":
         return cls(fact=marts.fact_orders(raw.order_items, raw.orders),
-                   products=raw.products, customers=raw.customers)
+                   products=raw.products, customers=raw.customers,
+                   sold=marts.fact_rows(raw.order_items, raw.orders, customers=customer_side(raw.customers)))
 
     def with_rows(self, rows: DataFrame) -> "Star":
-        return Star(self.fact, self.products, self.customers, rows)
+        return Star(self.fact, self.products, self.customers, rows, self.sold)
 
 
 def product_side(products: DataFrame) -> DataFrame:
@@ -65,6 +68,14 @@ def customer_side(customers: DataFrame) -> DataFrame:
         "city", "country", "signup_date")
 
 
+def sold_rows(star: Star) -> DataFrame:
+    """Every fact line left-joined to customers."""
+    if star.sold is not None:
+        return star.sold
+    c = customer_side(star.customers)
+    return star.fact.join(c, F.col("customer_id") == c["dim_customer_id"], "left")
+
+
 def star_rows(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     """Every fact line left-joined to products and customers, then filtered.
 
@@ -76,11 +87,7 @@ def star_rows(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
     if star.rows is not None:
         rows = star.rows.select(*STAR_COLUMNS)
     else:
-        p = product_side(star.products)
-        c = customer_side(star.customers)
-        rows = (star.fact
-                .join(p, star.fact["product_id"] == p["dim_product_id"], "left")
-                .join(c, F.col("customer_id") == c["dim_customer_id"], "left"))
+        rows = sold_rows(star).join(product_side(star.products), F.col("product_id") == F.col("dim_product_id"), "left")
     pred = filters.predicate()
     if pred is not None:
         rows = rows.where(pred)
