@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -77,3 +78,15 @@ def test_fact_join_is_an_equi_join_on_order_id(spark, sf001):
     raw = load_raw(spark, sf001)
     text = plan(marts.fact_orders(raw.order_items, raw.orders))
     assert "Inner" in text and "order_id" in text and "CartesianProduct" not in text
+
+
+def test_order_lines_are_not_shuffled_again_for_customers(star):
+    """Customers join the orders, below the join with the many more lines."""
+    text = dashboard.order_detail(star)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Join Inner") < text.index("= dim_customer_id")
+
+
+def test_lines_are_added_up_before_they_meet_the_catalog(star):
+    for answer in (dashboard.top_products, dashboard.revenue_by_product, dashboard.average_selling_price, dashboard.search_products, dashboard.top_product_revenue, dashboard.discount_analysis):
+        text = answer(star)._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"Join LeftOuter, \(product_id#\d+L = dim_product_id#\d+L\)\n[ :+|]*- Aggregate \[product_id", text), text

@@ -11,6 +11,8 @@ per-partition top-k (TakeOrderedAndProject) instead of a global sort.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tillroll.filters import NO_FILTERS, Filters
 from tillroll.functions.calendar import month_start
 from tillroll.functions.money import as_double, exact_ratio
 from tillroll.functions.text import full_name, literal_match_any, normalise_query, regex_match_any
-from tillroll.plans.star import Star, customer_side, star_rows
+from tillroll.plans.star import Star, customer_side, product_side, sold_rows, star_rows
 
 PRODUCT_GROUP = ("product_name", "category", "brand")
 
@@ -163,11 +165,28 @@ def revenue_by_price_segment(star: Star, filters: Filters = NO_FILTERS) -> DataF
             .orderBy(F.col("net_revenue").desc_nulls_first(), F.col("price_segment").asc_nulls_first()))
 
 
+def _sums_by_product(star: Star, filters: Filters, keys: tuple[str, ...], **sums: Column) -> DataFrame:
+    """``sums`` (sums or counts over sold lines) for each value of ``keys``, which are product attributes.
+
+    Lines are added up by product id before they meet the catalog, so one row for each product is shuffled
+    instead of every line. A product id stored twice still counts once for each of its rows.
+    """
+    named = [value.alias(name) for name, value in sums.items()]
+    if star.rows is not None:
+        return star_rows(star, filters).groupBy(*keys).agg(*named)
+    of_lines = replace(filters, categories=(), brands=()).predicate()
+    of_products = Filters(categories=filters.categories, brands=filters.brands).predicate()
+    lines = sold_rows(star) if of_lines is None else sold_rows(star).where(of_lines)
+    sold = lines.groupBy("product_id").agg(*named)
+    rows = sold.join(product_side(star.products), F.col("product_id") == F.col("dim_product_id"), "left")
+    rows = rows if of_products is None else rows.where(of_products)
+    return rows.groupBy(*keys).agg(*(F.sum(name).cast(sold.schema[name].dataType).alias(name) for name in sums))
+
+
 def discount_analysis(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
-    agg = (star_rows(star, filters).groupBy("category")
-           .agg(F.sum("discount_percent").alias("_dsum"), F.count("discount_percent").alias("_dn"),
-                F.sum("quantity").cast("bigint").alias("total_items"),
-                F.sum(F.col("gross_sales") - F.col("net_sales")).alias("_dval")))
+    agg = _sums_by_product(
+        star, filters, ("category",), _dsum=F.sum("discount_percent"), _dn=F.count("discount_percent"),
+        total_items=F.sum("quantity"), _dval=F.sum(F.col("gross_sales") - F.col("net_sales")))
     return (agg.select(
         "category",
         as_double(F.when(F.col("_dn") > 0, F.col("_dsum") / F.col("_dn").cast("decimal(20,0)"))).alias("average_discount"),
@@ -179,9 +198,8 @@ def discount_analysis(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
 # --- products -------------------------------------------------------------------------------
 
 def _product_groups(star: Star, filters: Filters) -> DataFrame:
-    return (star_rows(star, filters).groupBy(*PRODUCT_GROUP)
-            .agg(F.sum("quantity").cast("bigint").alias("items_sold"),
-                 F.sum("net_sales").alias("_net")))
+    """Units and net revenue of each product group."""
+    return _sums_by_product(star, filters, PRODUCT_GROUP, items_sold=F.sum("quantity"), _net=F.sum("net_sales"))
 
 
 def top_products(star: Star, filters: Filters = NO_FILTERS, n: int | None = 10) -> DataFrame:
