@@ -18,15 +18,19 @@ from tillroll.llm.queries import read, wanted_mix
 from tillroll.llm.simhash import without_near_duplicates
 from tillroll.llm.storage import written_alone
 
+CLEAR = 0.3  # a language that saves this share of phrases against the second best outweighs the given one
+
 
 def with_a_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents with letters, those that lack a language with the one identified; the others go.
+    """Documents with letters, each with the language identified from its text; the others go.
 
-    A given language stays as it is. If no document has one, there is nothing to learn from and all stay without.
+    A given language is replaced only where the text is clearly in another one. If no document has a language, there is
+    nothing to learn from and all stay without.
     """
-    unnamed = F.when(F.col("lang").isNull(), F.col("text"))
-    found = F.nullif(language_column(unnamed, learn_languages(docs))["lang_pred"], F.lit(UNKNOWN))
-    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", found))
+    named = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("found language", language_column(F.col("text"), learn_languages(docs)))
+    found = F.nullif(F.col("found language.lang_pred"), F.lit(UNKNOWN))
+    lang = F.when(F.col("found language.score") >= CLEAR, found)
+    return named.withColumn("lang", F.coalesce(lang, "lang", found)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

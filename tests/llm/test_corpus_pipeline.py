@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tillroll.llm.language import LanguageModel
 from tillroll.session import shared_dir
 
 
@@ -55,3 +56,11 @@ def test_languages_are_filled_in(spark):
     assert {(r.doc_id, r.lang) for r in named.collect()} == {(i, name) for i, _, _, name in rows if name}
     unlabelled = stage(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert {(r.doc_id, r.lang) for r in unlabelled.collect()} == {(i, None) for i, _, _, name in rows if name}
+
+
+def test_documents_with_a_language_are_identified_too(spark, monkeypatch):
+    words = {"aa": "kalo mitan lomi tanka ", "bb": "stra ungel restu gelst "}
+    monkeypatch.setattr(corpus_pipeline, "learn_languages", lambda docs: LanguageModel.of({name: text * 5 for name, text in words.items()}))
+    rows = [(1, words["aa"] * 3, "aa"), (2, words["aa"] * 3, "bb")]  # made up for the test: the second has the wrong language
+    named = dict(corpus_pipeline.STAGES)["language"](spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {(r.doc_id, r.lang) for r in named.collect()} == {(1, "aa"), (2, "aa")}
