@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from conftest import D, day, write_tables
 from test_streaming import arrive, split_feed
 from tillroll import jobs
-from tillroll.plans import activity, forecast, late_orders, marts, persons, scores, seasonal
+from tillroll.plans import activity, cube, forecast, late_orders, marts, persons, scores, seasonal
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import kept_in, load_raw, read_table, table_path
 from tillroll.streaming import best_sellers
@@ -216,3 +216,33 @@ def test_second_refresh_changes_nothing(spark, sf0001):
     audit = store.read("load_audit").collect()
     assert sorted(map(str, jobs.run_incremental_elt(spark, sf0001).collect())) == first
     assert store.read("load_audit").collect() == audit and len(audit) == 3
+
+
+def test_cube_counts_keys_without_multiplying_lines(spark):
+    """Orders and customers with lines in several combinations count once in each subset; batches of two rows part them."""
+    rng = random.Random(5)
+    some = lambda *values: rng.choice([None, *values])
+    lines = [(some(day("2024-01-05"), day("2024-02-01")), some("Toys", "Books"), some("DE", "FR"), some("PayPal"), some(*range(9)), some(*range(5)), 1, D("2.50"))
+             for _ in range(200)]
+    rows = spark.createDataFrame(lines, "order_date date, category string, country string, payment_method string, order_id long, customer_id long, "
+                                        "quantity int, net_sales decimal(10,2)")
+    wanted = defaultdict(lambda: (set(), set(), []))
+    for date, *values, order, customer, _, _ in lines:
+        values = [date and date.replace(day=1), *values]
+        for subset in range(16):
+            names = ",".join(d for i, d in enumerate(cube.DIMENSIONS) if subset >> i & 1)
+            orders, customers, all_lines = wanted[names, *(v if subset >> i & 1 else None for i, v in enumerate(values))]
+            orders.add(order)
+            customers.add(customer)
+            all_lines.append(1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        found = cube.sales_cube(rows)
+        counted = {tuple(r)[:5]: tuple(r)[5:] for r in found.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert counted == {k: (len(o - {None}), len(c - {None}), len(n), 2.5 * len(n)) for k, (o, c, n) in wanted.items()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Expand" in step and ("order_id" in step or "customer_id" in step)]
