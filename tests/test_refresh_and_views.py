@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from duck import assert_same, bag
+from tillroll import jobs
 from tillroll.operators import changes_sql
 from tillroll.plans import marts, staging
 from tillroll.sources import landing
@@ -43,3 +44,11 @@ def test_staging_views_answer_sql(spark, sf001):
     assert "t_stg_orders" in names
     n = spark.sql("SELECT COUNT(*) FROM t_stg_order_items i JOIN t_stg_orders o ON i.order_id = o.order_id").first()[0]
     assert n == load_raw(spark, sf001).order_items.join(load_raw(spark, sf001).orders, "order_id").count()
+
+
+def test_repeated_tick_rewrites_nothing(spark, sf0001):
+    """The second tick finds the values of the first one, so its version is made of the same files."""
+    jobs.scheduled_refresh_fact(spark, sf0001)
+    *_, start, first, second = jobs.job_store(spark, sf0001, "scheduled_refresh_fact").commits("fact_orders")
+    assert first.folders != start.folders
+    assert second.folders == first.folders

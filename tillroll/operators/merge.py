@@ -1,7 +1,7 @@
 """Keyed upserts into the order-line fact, published as new table versions.
 
 The fact is partitioned by order month. An upsert first finds the months it
-touches (months of the target rows whose key is in the source, and months of
+touches (months of the target rows whose values change, and months of
 the rows it inserts) and rewrites only those partitions; the other months are
 carried over unchanged by the new version's file list. The months are a small
 set (bounded by the calendar, not by the data), so they are collected to the
@@ -10,6 +10,8 @@ driver and turned into a partition filter on the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,13 +76,18 @@ def merge_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     return updated.unionByName(inserted.select(*FACT_COLUMNS))
 
 
-def touched_months(target: DataFrame, source: DataFrame) -> list:
-    """Order months an upsert of ``source`` into ``target`` rewrites."""
-    keys = source.select(F.col("order_item_id").alias("_k")).distinct()
-    matched = (target.select("order_item_id", FACT_PARTITION)
-               .join(keys, F.col("order_item_id") == F.col("_k"), "left_semi").select(FACT_PARTITION))
-    inserted = source.select(month_start("order_date").alias(FACT_PARTITION))
-    return [r[0] for r in matched.union(inserted).distinct().collect()]
+def effective_rows(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The source rows that an upsert into ``target`` inserts or that change a target row, with the order month they touch.
+
+    A row that changes target rows of several months comes once for each. Rows whose values the target already holds are
+    left out, so an upsert that is repeated touches nothing.
+    """
+    held = target.select(F.col("order_item_id").alias("_k"), F.col(FACT_PARTITION).alias("_month"), *[F.col(c).alias(f"_t_{c}") for c in UPDATED_ON_MATCH])
+    joined = source.join(held, F.col("order_item_id") == F.col("_k"), "left")
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in UPDATED_ON_MATCH))
+    is_new = F.col("_k").isNull()
+    month = F.when(is_new, month_start("order_date")).otherwise(F.col("_month"))
+    return joined.where(is_new | ~same).select(*FACT_COLUMNS, month.alias(FACT_PARTITION)).distinct()
 
 
 def month_filter(months: list) -> Column:
@@ -92,23 +99,23 @@ def month_filter(months: list) -> Column:
 
 
 def upsert_fact(store: TableStore, source: DataFrame, *, name: str = "fact_orders", meta: dict | None = None) -> int:
-    """Merge fact-shaped ``source`` rows into the fact table, rewriting only the touched months.
+    """Merge fact-shaped ``source`` rows into the fact table, rewriting only the months in which something changes.
 
-    The source (one row per changed key, far smaller than the fact) is used
-    twice, to find the touched months and to merge, so it is persisted for the
+    The effective source rows (far fewer than the fact) are used
+    twice, to find the touched months and to merge, so they are persisted for the
     duration of the upsert; a lost block is recomputed from its lineage.
     """
     spark = store.spark
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    target = store.read(name)
+    effective = effective_rows(target, source).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        target = store.read(name)
-        months = touched_months(target, source)
+        months = [r[0] for r in effective.select(FACT_PARTITION).distinct().collect()]
         scoped = target.where(month_filter(months))
-        merged = merge_rows(scoped, source).withColumn(FACT_PARTITION, month_start("order_date"))
+        merged = merge_rows(scoped, effective.select(*FACT_COLUMNS).distinct()).withColumn(FACT_PARTITION, month_start("order_date"))
         months_df = spark.createDataFrame([(m,) for m in months], f"{FACT_PARTITION} date")
         return store.publish(name, merged, partition_by=[FACT_PARTITION], replace_partitions=months_df, meta=meta)
     finally:
-        source.unpersist()
+        effective.unpersist()
 
 
 def append_after_latest(store: TableStore, inserted_lines: DataFrame, orders: DataFrame, *,
