@@ -246,3 +246,9 @@ def test_cube_counts_keys_without_multiplying_lines(spark):
     assert counted == {k: (len(o - {None}), len(c - {None}), len(n), 2.5 * len(n)) for k, (o, c, n) in wanted.items()}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [step for step in plan.splitlines() if "Expand" in step and ("order_id" in step or "customer_id" in step)]
+
+
+def test_late_orders_deal_changes_by_order_alone(spark, sf0001):
+    late = late_orders.late_orders(read_table(spark, sf0001, "order_status_changes"))
+    dealt = [step for step in late._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(order_id" in step]
+    assert dealt and not [step for step in dealt if "change_id" in step.partition("hashpartitioning(")[2].partition(")")[0]]

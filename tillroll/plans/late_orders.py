@@ -14,7 +14,8 @@ def late_orders(changes: DataFrame, usual: float = 0.95) -> DataFrame:
     Changes follow each other by ``change_id``, and none takes effect before an earlier one. An open stay lasts until the latest change of
     all. The usual time comes from a quantile sketch for each status, within a thousandth of the ranks.
     """
-    once = changes.groupBy("order_id", "change_id").agg(F.max(F.struct("changed_at", F.lower(F.trim("status")).alias("status"))).alias("c"))
+    # Dealt by order first: copies are removed where the windows need the rows, and no task sorts a whole file of changes.
+    once = changes.repartition("order_id").groupBy("order_id", "change_id").agg(F.max(F.struct("changed_at", F.lower(F.trim("status")).alias("status"))).alias("c"))
     order = Window.partitionBy("order_id").orderBy("change_id")
     placed = once.select("order_id", "change_id", "c.status", F.max("c.changed_at").over(order).alias("entered_at"),
                          F.lag("c.status").over(order).alias("_before"), F.row_number().over(order).alias("_n"))
@@ -26,5 +27,5 @@ def late_orders(changes: DataFrame, usual: float = 0.95) -> DataFrame:
     stays = stays.crossJoin(end).withColumn("hours", hours)
     # There are as many rows as statuses.
     times = stays.where("left_at is not null").groupBy("status").agg(F.percentile_approx("hours", usual, 1000).alias("usual_hours"))
-    late = stays.join(times, "status").where("hours > usual_hours")
+    late = stays.join(F.broadcast(times), "status").where("hours > usual_hours")
     return late.select("change_id", "order_id", "status", "entered_at", "left_at", "hours", "usual_hours")
