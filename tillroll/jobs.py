@@ -21,7 +21,7 @@ from tillroll.operators import changes, merge, scd2
 from tillroll.plans import (activity, baskets, clean, cube, dashboard, elt, forecast, incremental, late_orders, marts, persons, quality, report,
                             scores, seasonal, staging, survival, timeseries, unusual_days)
 from tillroll.plans.star import Star, star_rows
-from tillroll.session import configure, table_root
+from tillroll.session import configure, size_partitions, table_root
 from tillroll.sources import csv_folder, landing
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import kept_in, load_raw, read_table, table_path
@@ -35,7 +35,8 @@ def job(fn):
     """Register a job; it applies the session settings it relies on before planning."""
     @functools.wraps(fn)
     def run(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
-        return fn(configure(spark), source_dir, *args, **kwargs)
+        size_partitions(configure(spark), source_dir)
+        return fn(spark, source_dir, *args, **kwargs)
 
     JOBS[fn.__name__] = run
     return run
