@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -22,6 +23,19 @@ def test_gear_hash_rolls():
     assert gear_hashes(data).tolist() == rolled
 
 
+def test_boundaries_cost_little_more_than_hashing():
+    data = np.random.default_rng(4).integers(97, 123, 8_000_000, dtype=np.uint8)
+    offsets = np.arange(0, len(data) + 1, 4_000)
+
+    def seconds(run):
+        begin = time.process_time()
+        run()
+        return time.process_time() - begin
+
+    hashing = min(seconds(lambda: [gear_hashes(data[at : at + (1 << 17)]) for at in range(0, len(data), 1 << 17)]) for _ in range(3))
+    assert min(seconds(lambda: boundaries(data, offsets, 24, 8)) for _ in range(3)) < 6 * hashing
+
+
 def test_boundaries_resist_insertions():
     text = prose(random.Random(2), 3000).encode()
     cut = lambda t: set(boundaries(np.frombuffer(t, dtype=np.uint8), np.array([0, len(t)]), 32, 12).tolist())

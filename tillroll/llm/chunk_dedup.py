@@ -41,6 +41,12 @@ def spread(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(values - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def in_order(*places: np.ndarray) -> np.ndarray:
+    """All different places, in order. They come as a few sorted runs, which a stable sort merges; ``np.unique`` hashes them, which is many times slower."""
+    places = np.sort(np.concatenate(places), kind="stable")
+    return places[np.diff(places, prepend=-1) != 0]
+
+
 def boundaries(data: np.ndarray, offsets: np.ndarray, average: int, smallest: int) -> np.ndarray:
     """Where chunks begin and end in texts laid end to end (``offsets`` has the ends of the texts)."""
     limit, cuts = np.uint32((1 << 32) // average), [offsets[:0]]
@@ -52,7 +58,7 @@ def boundaries(data: np.ndarray, offsets: np.ndarray, average: int, smallest: in
     begins = offsets[np.searchsorted(offsets, cuts, side="left") - 1]
     cuts = cuts[cuts - begins >= REACH]  # before that, the hash still holds bytes of the text before
     cuts = cuts[np.diff(cuts, prepend=-smallest) >= smallest]
-    return shortened(data, offsets, np.unique(np.concatenate([offsets, cuts])), int(limit), smallest)
+    return shortened(data, offsets, in_order(offsets, cuts), int(limit), smallest)
 
 
 def shortened(data: np.ndarray, offsets: np.ndarray, edges: np.ndarray, limit: int, smallest: int) -> np.ndarray:
@@ -69,7 +75,7 @@ def shortened(data: np.ndarray, offsets: np.ndarray, edges: np.ndarray, limit: i
         more = more[np.diff(more, prepend=-smallest) >= smallest]
         after = np.searchsorted(edges, more, side="right")
         room = edges[np.minimum(after, len(edges) - 1)] - edges[after - 1]
-        edges = np.unique(np.concatenate([edges, more[room > GREATEST]]))
+        edges = in_order(edges, more[room > GREATEST])
     # Only text that repeats a few bytes over and over has equal hashes throughout. It is cut at equal distances.
     pieces = -(-np.diff(edges) // GREATEST)
     return np.append(np.repeat(edges[:-1], pieces) + spread(np.zeros_like(pieces), pieces) * GREATEST, edges[-1:])

@@ -21,6 +21,11 @@ PIECES = "key long, check long, place long, tag int, at int, begin int, end int,
 ASK, MANY, OPEN, SETTLED = range(4)
 
 
+def text_bytes(column: str) -> Column:
+    """UTF-8 bytes of a text; null is empty."""
+    return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Columns ``doc`` (the whole row), ``place`` and ``tag`` (its identity), ``at`` (0) and ``bytes`` (UTF-8; null is empty).
 
@@ -36,7 +41,7 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), nameless).alias("place"),
         text_hash.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("tag"),
         F.lit(0).alias("at"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"),
+        text_bytes("text").alias("bytes"),
     )
 
 
@@ -161,7 +166,8 @@ def cut(docs: DataFrame, pieces: DataFrame, least: int = 1, on_characters: bool
             removed.append(runs)
         return pd.DataFrame({"kept": kept, "removed": removed})
 
-    found = docs.join(by_text(pieces, "place", "tag"), ["place", "tag"], "left")
+    # The row holds the text already, so its bytes are not shuffled beside it.
+    found = docs.drop("bytes").join(by_text(pieces, "place", "tag"), ["place", "tag"], "left").withColumn("bytes", text_bytes("doc.text"))
     found = found.withColumn("cut", without(F.when(F.col("spans").isNotNull(), F.col("bytes")), F.col("spans")))
     n_bytes = F.length("bytes").cast("long")
     kept = F.coalesce("cut.kept", "bytes")
