@@ -90,3 +90,12 @@ def test_lines_are_added_up_before_they_meet_the_catalog(star):
     for answer in (dashboard.top_products, dashboard.revenue_by_product, dashboard.average_selling_price, dashboard.search_products, dashboard.top_product_revenue, dashboard.discount_analysis):
         text = answer(star)._jdf.queryExecution().optimizedPlan().toString()
         assert re.search(r"Join LeftOuter, \(product_id#\d+L = dim_product_id#\d+L\)\n[ :+|]*- Aggregate \[product_id", text), text
+
+
+def test_a_limited_list_reads_only_the_orders_it_shows(star):
+    newest = dashboard.order_detail(star, limit=9)
+    assert len(re.findall(r"PushedFilters: \[[^\n]*In\(order_id, ", plan(newest))) == 2  # lines and orders
+    everything = [(r.order_date, r.order_id) for r in dashboard.order_detail(star).select("order_date", "order_id").collect()]
+    everything.sort(key=lambda line: (line[0] is None, str(line[0]), line[1]), reverse=True)  # undated orders come first
+    assert [(r.order_date, r.order_id) for r in newest.collect()] == everything[:9]
+    assert dashboard.order_detail(star, Filters(countries="Nowhere"), limit=9).count() == 0

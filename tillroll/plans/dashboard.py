@@ -44,15 +44,25 @@ def _top(df: DataFrame, measure: str, keys: tuple[str, ...] | list[str], n: int
 # --- order listing and headline figures -------------------------------------------------
 
 def order_detail(star: Star, filters: Filters = NO_FILTERS, limit: int | None = None) -> DataFrame:
-    """Order lines with customer and product attributes; newest first when limited."""
-    rows = star_rows(star, filters).select(
+    """Order lines with customer and product attributes; newest first when limited.
+
+    A limited list first finds the orders it shows, by number and date alone. There are at most ``limit`` of them, so
+    the tables are then read for these orders only, and no other line is joined with all its attributes.
+    """
+    rows = star_rows(star, filters)
+    newest = [F.col("order_date").desc_nulls_first(), F.col("order_id").desc()]
+    if limit is not None:
+        shown = {r.order_id for r in rows.select("order_date", "order_id").orderBy(*newest).limit(limit).collect()}
+        known = F.col("order_id").isin(*(shown - {None}))
+        rows = rows.where(known | F.col("order_id").isNull() if None in shown else known)
+    rows = rows.select(
         "order_id", "order_date", "customer_id",
         full_name("first_name", "last_name").alias("customer_name"),
         "email", "city", "country", "product_id", "product_name", "category", "brand", "product_price",
         "quantity", "discount_percent", "line_total", "gross_sales", "net_sales", "status", "payment_method")
     if limit is None:
         return rows
-    return rows.orderBy(F.col("order_date").desc_nulls_first(), F.col("order_id").desc()).limit(limit)
+    return rows.orderBy(*newest).limit(limit)
 
 
 def kpi_overview(star: Star, filters: Filters = NO_FILTERS) -> DataFrame:
