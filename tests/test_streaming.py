@@ -212,6 +212,13 @@ def test_fact_of_two_streams(spark, sf0001, scratch):
         assert bag(fact_build.waiting_lines(spark, checkpoint).collect()) == bag(waiting.select(*ORDER_ITEMS.names).collect())
 
 
+def test_state_of_two_streams_is_written_without_counting_its_rows(spark, sf0001, scratch):
+    query = fact_build.start(spark, table_path(sf0001, "order_items"), table_path(sf0001, "orders"), f"{scratch}/fact", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert fact_build.read_fact(spark, f"{scratch}/fact").count() > 0
+    assert {state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"]} == {0}
+
+
 def test_jobs_go_on_where_they_stopped(spark, sf0001, scratch):
     changes = split_feed(spark, table_path(sf0001, "order_item_changes"), 3, scratch)
     for name in ("shop_orders", "order_items", "customers", "products"):
