@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
+from tillroll.operators.touched import may_match, part_stored
 from tillroll.plans.marts import FACT_PARTITION, fact_rows
 from tillroll.schemas import FACT_COLUMNS
 from tillroll.sources.store import TableStore
@@ -101,21 +102,25 @@ def month_filter(months: list) -> Column:
 def upsert_fact(store: TableStore, source: DataFrame, *, name: str = "fact_orders", meta: dict | None = None) -> int:
     """Merge fact-shaped ``source`` rows into the fact table, rewriting only the months in which something changes.
 
-    The effective source rows (far fewer than the fact) are used
-    twice, to find the touched months and to merge, so they are persisted for the
-    duration of the upsert; a lost block is recomputed from its lineage.
+    The source and its effective rows (far fewer than the fact) are used
+    several times, to find the touched months and to merge, so they are persisted for the
+    duration of the upsert; a lost block is recomputed from its lineage. Only fact rows that may match are
+    joined and moved; the others are copied by the tasks that read them.
     """
     spark = store.spark
     target = store.read(name)
-    effective = effective_rows(target, source).persist(StorageLevel.MEMORY_AND_DISK)
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    effective = effective_rows(may_match(target, source, "order_item_id"), source).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = [r[0] for r in effective.select(FACT_PARTITION).distinct().collect()]
-        scoped = target.where(month_filter(months))
+        scoped, untouched = part_stored(target.where(month_filter(months)), effective, "order_item_id")
         merged = merge_rows(scoped, effective.select(*FACT_COLUMNS).distinct()).withColumn(FACT_PARTITION, month_start("order_date"))
+        content = merged.hint("rebalance", FACT_PARTITION).unionByName(untouched)
         months_df = spark.createDataFrame([(m,) for m in months], f"{FACT_PARTITION} date")
-        return store.publish(name, merged, partition_by=[FACT_PARTITION], replace_partitions=months_df, meta=meta)
+        return store.publish(name, content, partition_by=[FACT_PARTITION], replace_partitions=months_df, meta=meta, arranged=True)
     finally:
         effective.unpersist()
+        source.unpersist()
 
 
 def append_after_latest(store: TableStore, inserted_lines: DataFrame, orders: DataFrame, *,

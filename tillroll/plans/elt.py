@@ -29,7 +29,7 @@ def write_marts(store: TableStore, raw: RawTables, as_of: _dt.date | None = None
     counts.append(("dim_customers", store.read("dim_customers").count()))
     store.publish("dim_products", marts.dim_products(raw.products))
     counts.append(("dim_products", store.read("dim_products").count()))
-    marts.write_fact(store, marts.fact_orders(raw.order_items, raw.orders))
+    marts.build_fact(store, raw.order_items, raw.orders)
     fact = marts.read_fact(store)
     counts.append(("fact_orders", fact.count()))
     store.publish("sales_summary", marts.sales_summary(fact))
