@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.operators.changes import latest_item_images
+from tillroll.operators.touched import part_rows
 from tillroll.plans import elt
 from tillroll.plans.staging import CUSTOMER_COLUMNS, ORDER_COLUMNS, ORDER_ITEM_COLUMNS
 from tillroll.plans.star import Star, star_rows
@@ -17,7 +18,8 @@ from tillroll.streaming.common import audit
 
 def current_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Lines whose key is in the feed are replaced by the image of its last change, or removed if that is a deletion."""
-    kept = lines.join(changes.select("order_item_id").distinct(), "order_item_id", "left_anti")
+    near, others = part_rows(lines, changes, "order_item_id")
+    kept = near.join(changes.select("order_item_id").distinct(), "order_item_id", "left_anti").unionByName(others)
     return kept.select(*ORDER_ITEM_COLUMNS).unionByName(latest_item_images(changes).select(*ORDER_ITEM_COLUMNS))
 
 
