@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillroll.session import PARTITION_BYTES, size_partitions
 from tillroll import session
 
 
@@ -20,3 +21,13 @@ def test_larger_input_gets_more_partitions(spark, sf0001, monkeypatch):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_scans_are_split_like_shuffles(spark, tmp_path):
+    """A task that reads a file gets no more of it when the file grows; a size set for the session is kept."""
+    session = spark.newSession()
+    size_partitions(session, str(tmp_path))
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(PARTITION_BYTES)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000000")
+    size_partitions(session, str(tmp_path))
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1000000"

@@ -53,12 +53,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-# A shuffle partition gets about this many compressed bytes, which grow several times over when a task sorts them.
+# A task reads about this many compressed bytes of a file or shuffle, which grow several times over when it sorts or groups them.
 PARTITION_BYTES = 16 << 20
 
 
 def size_partitions(spark: SparkSession, source_dir: str) -> None:
-    """Let shuffles have more partitions for larger input, so a task's memory doesn't grow with the tables.
+    """Let scans and shuffles have more partitions for larger input, so a task's memory doesn't grow with the tables.
 
     Adaptive execution joins small partitions but never splits the fixed number of them. A partition size set for the session is kept.
     """
@@ -67,8 +67,9 @@ def size_partitions(spark: SparkSession, source_dir: str) -> None:
     size = files.getContentSummary(path).getLength() if files.exists(path) else 0
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * size // PARTITION_BYTES)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
-    if spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
+    for setting in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"):
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, str(PARTITION_BYTES))
 
 
 def shared_dir(spark: SparkSession) -> str:
